@@ -1,7 +1,7 @@
 """DataFrame operators shared by the suites."""
 
-from bizlens.operators.lookup import fits_in_map, map_value
+from bizlens.operators.lookup import fits_in_map, map_value, with_list_names
 from bizlens.operators.ordering import best_per_group, counted, expand_copies, positions
 
 __all__ = ["best_per_group", "counted", "expand_copies", "fits_in_map", "map_value",
-           "positions"]
+           "positions", "with_list_names"]
