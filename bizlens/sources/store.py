@@ -21,14 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared working folder: ``spark.checkpoint.dir`` if set, else the
+    context's checkpoint folder, else a ``bizlens`` folder in the SQL warehouse."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(or pass an explicit folder) before storing tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(or pass an explicit folder) before storing tables")
+        value = f"{warehouse.rstrip('/')}/bizlens"
     return value.rstrip("/")
 
 
