@@ -34,6 +34,24 @@ def best_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .select(*keys, *[F.col(f"{name}.{c}").alias(c) for c in [*order, *carry]]))
 
 
+def latest_by_date(df: DataFrame, keys: Sequence[str], date_col: str,
+                   tie_col: str) -> DataFrame:
+    """One row per ``keys``: the latest ``date_col`` and, among rows on that date, the
+    largest integer ``tie_col``.
+
+    Both are packed into one bigint (days since 1970 in the high 32 bits, the offset
+    tie value in the low 32), so the maximum is a hash aggregate with map-side
+    combining instead of a sort-based struct aggregate."""
+    days = F.datediff(F.col(date_col), F.lit("1970-01-01").cast("date")).cast("bigint")
+    packed = days * F.lit(1 << 32) + (F.col(tie_col).cast("bigint") + F.lit(1 << 31))
+    best = df.where(F.col(date_col).isNotNull() & F.col(tie_col).isNotNull()) \
+        .groupBy(*keys).agg(F.max(packed).alias("_packed"))
+    high = F.floor(F.col("_packed") / F.lit(1 << 32)).cast("int")
+    low = (F.col("_packed") - high.cast("bigint") * F.lit(1 << 32) - F.lit(1 << 31))
+    return best.select(*keys, F.date_add(F.lit("1970-01-01").cast("date"), high).alias(date_col),
+                       low.cast("int").alias(tie_col))
+
+
 def counted(df: DataFrame, columns: Sequence[str], count_name: str = "n") -> DataFrame:
     """Distinct ``columns`` with their multiplicity (repeated rows collapse)."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name))

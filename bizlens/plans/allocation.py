@@ -22,6 +22,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -466,35 +468,61 @@ FROM months m LEFT JOIN bal ON CAST(date_trunc('month', bal.d) AS DATE) = m.mont
 GROUP BY m.month"""
 
 
+def _compound_step(annual_rate: float, year_end: dt.date):
+    """Arrow-batch function: for a batch of customers (each row one customer with
+    their whole, calendar-bounded day series) run the daily recurrence for all of them
+    at once, one numpy step per day, and emit the batch's interest per month."""
+    end_day = (year_end - dt.date(1970, 1, 1)).days
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            first = pdf["first_day"].to_numpy(dtype=np.int64)
+            start = int(first.min())
+            width = max(end_day - start + 1, 1)
+            nets = np.zeros((len(pdf), width))
+            for row, (days, amounts) in enumerate(zip(pdf["days"], pdf["nets"])):
+                days = np.asarray(days, dtype=np.int64) - start
+                keep = days < width
+                nets[row, days[keep]] = np.asarray(amounts, dtype=np.float64)[keep]
+            calendar = (np.datetime64("1970-01-01") + np.arange(start, start + width)
+                        .astype("timedelta64[D]"))
+            years = calendar.astype("datetime64[Y]").astype(int) + 1970
+            months = calendar.astype("datetime64[M]").astype(int) % 12 + 1
+            balance = np.zeros(len(pdf))
+            per_month = np.zeros(13)
+            for d in range(width):
+                x = balance + nets[:, d]
+                interest = np.maximum(x, 0.0) * annual_rate / 365.0
+                balance = x + interest
+                if years[d] == year_end.year:
+                    per_month[months[d]] += interest.sum()
+            yield pd.DataFrame({"m": np.arange(1, 13, dtype=np.int32),
+                                "interest": per_month[1:]})
+    return run
+
+
 def daily_interest_compound(t: BankTables, annual_rate: float = ANNUAL_RATE,
                             year_end: dt.date = YEAR_END) -> DataFrame:
     """Daily compounding interest per month: b(d) = b(d-1) + net(d) + i(d) with
     i(d) = max(0, b(d-1) + net(d)) * rate / 365, from each customer's first
     transaction through ``year_end``.
 
-    The recurrence is folded per customer over their days with ``aggregate`` (JVM side,
-    no Python); a customer's days are bounded by the calendar."""
+    The recurrence is sequential per customer and piecewise linear, so no window can
+    express it. Spark groups each customer's daily nets into one row (bounded by the
+    calendar), and an Arrow-batched numpy step advances a whole batch of customers one
+    day at a time; partial monthly sums are then added up by Spark."""
+    epoch = F.lit("1970-01-01").cast("date")
     per_customer = daily_net(t).groupBy("customer_id").agg(
-        F.min("txn_date").alias("first_day"),
-        F.map_from_entries(F.collect_list(F.struct("txn_date", "net"))).alias("nets"))
-    days = F.sequence(F.col("first_day"), F.greatest(F.col("first_day"), F.lit(year_end)))
-    start = F.struct(F.lit(0.0).alias("b"),
-                     F.array_repeat(F.lit(0.0), 12).alias("m"))
-
-    def step(acc, d):
-        x = acc["b"] + F.coalesce(F.try_element_at(F.col("nets"), d), F.lit(0)).cast("double")
-        i = F.greatest(x, F.lit(0.0)) * F.lit(annual_rate) / F.lit(365.0)
-        i = F.when(d <= F.lit(year_end), i).otherwise(F.lit(0.0))
-        slot = F.when(F.year(d) == F.lit(year_end.year), F.month(d) - 1).otherwise(F.lit(-1))
-        return F.struct((x + i).alias("b"),
-                        F.transform(acc["m"], lambda v, k: F.when(k == slot, v + i)
-                                    .otherwise(v)).alias("m"))
-
-    folded = per_customer.select(F.aggregate(days, start, step)["m"].alias("m"))
-    per_month = folded.select(F.posexplode("m").alias("k", "interest")) \
-        .groupBy("k").agg(F.sum("interest").alias("interest"))
-    report = report_months(t).withColumn("k", F.month("month") - 1)
-    return (report.join(per_month, "k", "left")
+        F.min(F.datediff("txn_date", epoch)).alias("first_day"),
+        F.collect_list(F.datediff("txn_date", epoch)).alias("days"),
+        F.collect_list(F.col("net").cast("bigint")).alias("nets"))
+    partial = per_customer.mapInPandas(_compound_step(annual_rate, year_end),
+                                       "m int, interest double")
+    per_month = partial.groupBy("m").agg(F.sum("interest").alias("interest"))
+    report = report_months(t).withColumn("m", F.month("month"))
+    return (report.join(per_month, "m", "left")
             .select("month", F.coalesce("interest", F.lit(0.0)).cast("double")
                     .alias("interest")))
 

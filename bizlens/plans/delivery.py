@@ -175,12 +175,13 @@ def unique_orders(t: PizzaTables) -> DataFrame:
 UNIQUE_ORDERS_SQL = "SELECT COUNT(DISTINCT order_id) AS unique_orders FROM pizza_orders"
 
 
-def unique_orders_approx(t: PizzaTables, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct orders (relative standard deviation ``rsd``,
-    so the estimate stays well within 2%); mergeable, so repeats and order do not
-    matter and it costs one small sketch per task."""
-    return t.lines.agg(
-        F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_unique_orders"))
+def unique_orders_approx(t: PizzaTables, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct orders. With 2^16 buckets the relative
+    standard error is about 0.4%, well inside 2%; sketches merge, so repeats and row
+    order do not matter, and each task ships one small binary sketch."""
+    sketch = F.hll_sketch_agg("order_id", lg_config_k)
+    return t.lines.agg(F.hll_sketch_estimate(sketch).cast("bigint")
+                       .alias("approx_unique_orders"))
 
 
 def successful_orders(t: PizzaTables) -> DataFrame:

@@ -106,7 +106,11 @@ def first_item(t: DinerTables) -> DataFrame:
     (lower case first, then code points)."""
     name = F.col("product_name")
     key = F.when(name.isNotNull(), F.struct(F.lower(name).alias("k"), name.alias("v")))
-    return (priced_sales(t).groupBy("customer_id")
+    # Collapse to (customer, product) with a hash aggregate first; the struct minimum
+    # (a sort-based aggregate) then sees at most one row per product.
+    per_product = t.sales.groupBy("customer_id", "product_id") \
+        .agg(F.min("order_date").alias("order_date"))
+    return (per_product.join(t.menu, "product_id", "left").groupBy("customer_id")
             .agg(F.min("order_date").alias("order_date"), F.min(key).alias("_m"))
             .select("customer_id", "order_date", F.col("_m.v").alias("menu_item")))
 

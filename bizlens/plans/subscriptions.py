@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import epoch_day, half_up_ratio, trunc_div
-from bizlens.operators import best_per_group, counted, expand_copies, positions
+from bizlens.operators import counted, expand_copies, latest_by_date, positions
 from bizlens.sources import TableStore, read_table
 
 TRIAL, STARTER, PREMIUM, ANNUAL, CHURN = 0, 1, 2, 3, 4
@@ -245,7 +245,7 @@ def snapshot(t: SubsTables, as_of: dt.date = AS_OF) -> DataFrame:
     """Customers per plan by each customer's latest event on or before ``as_of``
     (date ties: largest plan id), with their share of all customers seen by then."""
     seen = t.subscriptions.where(F.col("start_date") <= F.lit(as_of))
-    latest = best_per_group(seen, ["customer_id"], ["start_date", "plan_id"], largest=True)
+    latest = latest_by_date(seen, ["customer_id"], "start_date", "plan_id")
     per_plan = latest.groupBy("plan_id").agg(F.count(F.lit(1)).alias("customer_count"))
     # per_plan has one row per plan id, so this unpartitioned window is tiny.
     total = F.sum("customer_count").over(Window.partitionBy())

@@ -26,8 +26,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "bizlens") -> SparkSession:
-    """A local session for development and tests (no web UI)."""
+                  app_name: str = "bizlens", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session for development and tests (no web UI). ``checkpoint_dir`` names
+    the shared working folder (``spark.checkpoint.dir``) for stored tables."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -36,6 +37,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RUNTIME_OPTIONS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -12,11 +12,9 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from bizlens.session import local_session
 
-    session = local_session(cores=8, shuffle_partitions=8, app_name="bizlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="bizlens-tests-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
+    scratch = tempfile.mkdtemp(prefix="bizlens-tests-", dir="/tmp")
+    session = local_session(cores=8, shuffle_partitions=8, app_name="bizlens-tests",
+                            checkpoint_dir=scratch)
     yield session
     session.stop()
 
