@@ -348,19 +348,27 @@ FROM months m"""
 def allocation_avg_30d(t: BankTables, window_days: int = 30) -> DataFrame:
     """Data per month when every customer gets the positive mean of their end-of-day
     balances over the ``window_days`` days before the month (0 before their first
-    transaction). A day's net moves every later end-of-day balance, so it adds
-    ``net * min(window_days, month_start - day)`` to the window's sum of balances."""
+    transaction).
+
+    The sum of those balances is ``window_days`` times the balance carried into the
+    month (the previous month's closing balance), minus, for each day ``d`` inside the
+    window, ``net(d) * (window_days - (month_start - d))``: the part of the window
+    that came before that day's transactions. So each daily net touches at most the two
+    months whose window holds it, and the carried balances come from the month grid."""
     months = report_months(t)
-    last = months.agg(F.max("month")).scalar()
-    nets = daily_net(t)
-    after = nets.select(
+    carried = month_grid(t).select(
+        "customer_id", F.add_months("month", 1).alias("month"),
+        (F.col("closing_balance") * F.lit(window_days)).alias("part"))
+    month_of_day = F.trunc("txn_date", "month")
+    recent = daily_net(t).select(
         "customer_id", "txn_date", "net",
-        F.explode(F.sequence(F.add_months(F.trunc("txn_date", "month"), 1),
-                             F.greatest(last, F.add_months(F.trunc("txn_date", "month"), 1)),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    after = after.where(F.col("month") <= last).join(months, "month", "left_semi")
-    weight = F.least(F.lit(window_days), F.datediff(F.col("month"), F.col("txn_date")))
-    per = after.groupBy("month", "customer_id").agg(F.sum(F.col("net") * weight).alias("s"))
+        F.explode(F.array(F.add_months(month_of_day, 1), F.add_months(month_of_day, 2)))
+        .alias("month"))
+    gap = F.datediff(F.col("month"), F.col("txn_date"))
+    recent = recent.where(gap < window_days).select(
+        "customer_id", "month", (-F.col("net") * (F.lit(window_days) - gap)).alias("part"))
+    per = (carried.unionByName(recent).join(months, "month", "left_semi")
+           .groupBy("month", "customer_id").agg(F.sum("part").alias("s")))
     contrib = per.select("month", F.greatest(F.col("s") / F.lit(float(window_days)),
                                              F.lit(0.0)).alias("c"))
     per_month = contrib.groupBy("month").agg(F.sum("c").alias("data_required"))

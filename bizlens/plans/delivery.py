@@ -544,7 +544,9 @@ def _number_records(combos: DataFrame, bucket_orders: int) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, -1))
     positioned = bucketed.withColumn(
         "within", F.coalesce(F.sum("n").over(inside), F.lit(0)))
-    return (positioned.join(offsets, "bucket", "inner")
+    # A left join keeps both branches identical, so the collapsed rows are shuffled
+    # once and the exchange is reused for the bucket totals.
+    return (positioned.join(offsets, "bucket", "left")
             .withColumn("first_record", F.col("offset") + F.col("within") + 1)
             .drop("bucket", "offset", "within"))
 
@@ -554,21 +556,37 @@ def ingredient_list(t: PizzaTables, bucket_orders: int = RECORD_BUCKET_ORDERS) -
     recipe minus exclusions, '2x' on extras, sorted by bare name ignoring case; a line
     left with no topping has no row. Extras outside the recipe are not shown."""
     combos = counted(clean_lines(t.lines), ["order_id", "pizza_id", "exclusions", "extras"])
+    labels = _ingredient_labels(t, combos.select("pizza_id", "exclusions", "extras").distinct())
     numbered = _number_records(combos, bucket_orders)
-    with_recipe = numbered.join(_recipe_lists(t), "pizza_id", "inner")
-    excl = parse_id_list(F.col("exclusions"))
-    extra = parse_id_list(F.col("extras"))
-    shown = F.filter(F.col("recipe"), lambda r: ~F.array_contains(excl, r["topping_id"]))
-    keyed = F.sort_array(F.transform(shown, lambda r: F.struct(
+    labelled = numbered.join(
+        labels,
+        (numbered.pizza_id == labels.l_pizza_id)
+        & numbered.exclusions.eqNullSafe(labels.l_exclusions)
+        & numbered.extras.eqNullSafe(labels.l_extras),
+        "inner")
+    return (expand_copies(labelled, "n", "first_record", "record_id")
+            .select("record_id", "order_id", "ingredient"))
+
+
+def _ingredient_labels(t: PizzaTables, keys: DataFrame) -> DataFrame:
+    """'<pizza>:<toppings>' for each distinct (pizza_id, exclusions, extras); keys
+    whose recipe is fully excluded get no row. The label depends only on these three
+    values, so it is computed once per distinct combination."""
+    parsed = (keys.join(_recipe_lists(t), "pizza_id", "inner")
+              .withColumn("_excl", parse_id_list(F.col("exclusions")))
+              .withColumn("_extra", parse_id_list(F.col("extras"))))
+    shown = parsed.withColumn("_shown", F.filter(
+        F.col("recipe"), lambda r: ~F.array_contains(F.col("_excl"), r["topping_id"])))
+    keyed = F.sort_array(F.transform(F.col("_shown"), lambda r: F.struct(
         F.lower(r["topping_name"]).alias("k"), r["topping_name"].alias("name"),
-        F.array_contains(extra, r["topping_id"]).alias("double"))))
+        F.array_contains(F.col("_extra"), r["topping_id"]).alias("double"))))
     text = F.array_join(F.transform(keyed, lambda s: F.concat(
         F.when(s["double"], F.lit("2x")).otherwise(F.lit("")), s["name"])), ",")
-    labelled = (with_recipe.withColumn("_shown", F.size(shown))
-                .where(F.col("_shown") > 0)
-                .withColumn("ingredient", F.concat(F.col("pizza_name"), F.lit(":"), text)))
-    return (expand_copies(labelled, "n", "first_record", "record_id")
-            .select("record_id", "order_id", "ingredient"))
+    return (shown.where(F.size("_shown") > 0)
+            .select(F.col("pizza_id").alias("l_pizza_id"),
+                    F.col("exclusions").alias("l_exclusions"),
+                    F.col("extras").alias("l_extras"),
+                    F.concat(F.col("pizza_name"), F.lit(":"), text).alias("ingredient")))
 
 
 INGREDIENT_LIST_SQL = "WITH " + LINES_CTE + ", " + BRIDGE_CTE + f""",
