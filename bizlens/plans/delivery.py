@@ -161,7 +161,7 @@ named_bridge AS (
 
 # ---------------------------------------------------------------- counts
 
-def pizza_count_of(t: PizzaTables) -> DataFrame:
+def count_pizzas(t: PizzaTables) -> DataFrame:
     return t.lines.agg(F.count(F.lit(1)).alias("pizzas_ordered"))
 
 
@@ -806,7 +806,7 @@ def _t(spark: SparkSession, tables_dir: str) -> PizzaTables:
 
 
 def pizza_count(spark, tables_dir):
-    return pizza_count_of(_t(spark, tables_dir))
+    return count_pizzas(_t(spark, tables_dir))
 
 
 def pizza_unique_orders(spark, tables_dir):
