@@ -141,7 +141,7 @@ deliveries AS (
   FROM runner_orders)"""
 
 
-def _ids_sql(col: str) -> str:
+def ids_sql(col: str) -> str:
     return ("list_transform(list_filter(list_transform(string_split(coalesce("
             f"{col}, ''), ','), lambda t: trim(t)), lambda t: t <> ''), "
             "lambda t: CAST(t AS INTEGER))")
@@ -464,7 +464,7 @@ def exclusions_ranking(t: PizzaTables) -> DataFrame:
 
 def _ranking_sql(column: str, out: str) -> str:
     return ("WITH " + LINES_CTE + f""",
-ids AS (SELECT unnest({_ids_sql(column)}) AS topping_id FROM lines)
+ids AS (SELECT unnest({ids_sql(column)}) AS topping_id FROM lines)
 SELECT t.topping_name, COUNT(*) AS {out}
 FROM ids JOIN pizza_toppings t ON ids.topping_id = t.topping_id
 GROUP BY t.topping_id, t.topping_name""")
@@ -497,19 +497,19 @@ def order_label(t: PizzaTables) -> DataFrame:
     return lines.select("order_id", "customer_id", label.alias("order_item"))
 
 
-def _names_sql(column: str) -> str:
+def names_sql(column: str) -> str:
     return f"""(SELECT string_agg(t.topping_name, ', ' ORDER BY u.pos)
         FROM (SELECT unnest(ids) AS id, generate_subscripts(ids, 1) AS pos
-              FROM (SELECT {_ids_sql('l.' + column)} AS ids)) u
+              FROM (SELECT {ids_sql('l.' + column)} AS ids)) u
         JOIN pizza_toppings t ON t.topping_id = u.id)"""
 
 
 ORDER_LABEL_SQL = "WITH " + LINES_CTE + f"""
 SELECT l.order_id, l.customer_id,
        r.pizza_name || ' - Exclude ' ||
-       CASE WHEN l.exclusions IS NULL THEN '' ELSE {_names_sql('exclusions')} END ||
+       CASE WHEN l.exclusions IS NULL THEN '' ELSE {names_sql('exclusions')} END ||
        ' - Extra ' ||
-       CASE WHEN l.extras IS NULL THEN '' ELSE {_names_sql('extras')} END AS order_item
+       CASE WHEN l.extras IS NULL THEN '' ELSE {names_sql('extras')} END AS order_item
 FROM lines l JOIN pizza_recipes r ON l.pizza_id = r.pizza_id"""
 
 
@@ -521,7 +521,7 @@ def _recipe_lists(t: PizzaTables) -> DataFrame:
     return folded.join(t.recipes.select("pizza_id", "pizza_name"), "pizza_id", "inner")
 
 
-def _number_records(combos: DataFrame, bucket_orders: int) -> DataFrame:
+def number_records(combos: DataFrame, bucket_orders: int) -> DataFrame:
     """Give collapsed line rows (one per distinct line, count ``n``) the first of
     their gapless record numbers over the whole table, ordered by order_id, pizza_id,
     exclusions, extras (NULLs first).
@@ -557,7 +557,7 @@ def ingredient_list(t: PizzaTables, bucket_orders: int = RECORD_BUCKET_ORDERS) -
     left with no topping has no row. Extras outside the recipe are not shown."""
     combos = counted(clean_lines(t.lines), ["order_id", "pizza_id", "exclusions", "extras"])
     labels = _ingredient_labels(t, combos.select("pizza_id", "exclusions", "extras").distinct())
-    numbered = _number_records(combos, bucket_orders)
+    numbered = number_records(combos, bucket_orders)
     labelled = numbered.join(
         labels,
         (numbered.pizza_id == labels.l_pizza_id)
@@ -593,7 +593,7 @@ INGREDIENT_LIST_SQL = "WITH " + LINES_CTE + ", " + BRIDGE_CTE + f""",
 numbered AS (
   SELECT *, ROW_NUMBER() OVER (ORDER BY order_id, pizza_id, exclusions NULLS FIRST,
                                         extras NULLS FIRST) AS record_id,
-         {_ids_sql('exclusions')} AS excl_ids, {_ids_sql('extras')} AS extra_ids
+         {ids_sql('exclusions')} AS excl_ids, {ids_sql('extras')} AS extra_ids
   FROM lines)
 SELECT n.record_id, n.order_id,
        r.pizza_name || ':' || string_agg(
@@ -623,14 +623,14 @@ def ingredient_usage(t: PizzaTables) -> DataFrame:
 
 INGREDIENT_USAGE_SQL = "WITH " + LINES_CTE + ", " + DELIVERIES_CTE + ", " + BRIDGE_CTE + f"""
 SELECT b.topping_name,
-       CAST(SUM(CASE WHEN list_contains({_ids_sql('l.exclusions')}, b.topping_id) THEN 0
-                     WHEN list_contains({_ids_sql('l.extras')}, b.topping_id) THEN 2
+       CAST(SUM(CASE WHEN list_contains({ids_sql('l.exclusions')}, b.topping_id) THEN 0
+                     WHEN list_contains({ids_sql('l.extras')}, b.topping_id) THEN 2
                      ELSE 1 END) AS BIGINT) AS total_ingredients
 FROM lines l JOIN named_bridge b ON l.pizza_id = b.pizza_id
 WHERE l.order_id IN (SELECT order_id FROM deliveries WHERE cancellation IS NULL)
 GROUP BY b.topping_name
-HAVING SUM(CASE WHEN list_contains({_ids_sql('l.exclusions')}, b.topping_id) THEN 0
-                WHEN list_contains({_ids_sql('l.extras')}, b.topping_id) THEN 2
+HAVING SUM(CASE WHEN list_contains({ids_sql('l.exclusions')}, b.topping_id) THEN 0
+                WHEN list_contains({ids_sql('l.extras')}, b.topping_id) THEN 2
                 ELSE 1 END) > 0"""
 
 
@@ -659,7 +659,7 @@ def revenue_with_extras(t: PizzaTables, prices: dict[int, int] = PRICES,
 
 REVENUE_WITH_EXTRAS_SQL = "WITH " + LINES_CTE + ", " + DELIVERIES_CTE + f"""
 SELECT CAST(SUM(CASE pizza_id WHEN 1 THEN 12 WHEN 2 THEN 10 END
-                + 1 * len({_ids_sql('extras')})) AS BIGINT) AS revenue
+                + 1 * len({ids_sql('extras')})) AS BIGINT) AS revenue
 FROM lines
 WHERE order_id IN (SELECT order_id FROM deliveries WHERE cancellation IS NULL)"""
 
@@ -759,7 +759,7 @@ def store_parsed_lines(t: PizzaTables, store: TableStore) -> DataFrame:
 
 PARSE_CHANGES_SQL = "WITH " + LINES_CTE + f"""
 SELECT order_id, customer_id, pizza_id, order_time,
-       {_ids_sql('exclusions')} AS exclusion_ids, {_ids_sql('extras')} AS extra_ids
+       {ids_sql('exclusions')} AS exclusion_ids, {ids_sql('extras')} AS extra_ids
 FROM lines"""
 
 
