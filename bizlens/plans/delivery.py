@@ -207,8 +207,12 @@ SELECT runner_id, COUNT(*) FILTER (WHERE pickup_time IS NOT NULL AND distance IS
 FROM deliveries GROUP BY runner_id"""
 
 
-def count_by_type(t: PizzaTables) -> DataFrame:
-    counts = t.lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("num_pizzas"))
+def _lines(t: PizzaTables, delivered_only: bool) -> DataFrame:
+    return delivered_lines(t) if delivered_only else clean_lines(t.lines)
+
+
+def count_by_type(t: PizzaTables, delivered_only: bool = False) -> DataFrame:
+    counts = _lines(t, delivered_only).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("num_pizzas"))
     return counts.join(t.recipes, "pizza_id", "inner").select("pizza_name", "num_pizzas")
 
 
@@ -245,8 +249,8 @@ FROM (SELECT customer_id, pizza_id, COUNT(*) AS num_pizzas FROM pizza_orders
 JOIN pizza_recipes r ON c.pizza_id = r.pizza_id"""
 
 
-def largest_order(t: PizzaTables) -> DataFrame:
-    per_order = t.lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+def largest_order(t: PizzaTables, delivered_only: bool = False) -> DataFrame:
+    per_order = _lines(t, delivered_only).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
     return per_order.agg(F.max("n").alias("max_pizzas"))
 
 
@@ -254,8 +258,8 @@ LARGEST_ORDER_SQL = """
 SELECT MAX(n) AS max_pizzas FROM (SELECT COUNT(*) AS n FROM pizza_orders GROUP BY order_id)"""
 
 
-def changes(t: PizzaTables) -> DataFrame:
-    c = clean_lines(t.lines)
+def changes(t: PizzaTables, delivered_only: bool = False) -> DataFrame:
+    c = _lines(t, delivered_only)
     changed = c.exclusions.isNotNull() | c.extras.isNotNull()
     return c.groupBy("customer_id").agg(F.count_if(changed).alias("changed"),
                                         F.count_if(~changed).alias("unchanged"))
@@ -268,8 +272,8 @@ SELECT customer_id,
 FROM lines GROUP BY customer_id"""
 
 
-def both_changes(t: PizzaTables) -> DataFrame:
-    c = clean_lines(t.lines)
+def both_changes(t: PizzaTables, delivered_only: bool = False) -> DataFrame:
+    c = _lines(t, delivered_only)
     return c.agg(F.count_if(c.exclusions.isNotNull() & c.extras.isNotNull())
                  .alias("num_pizzas"))
 
@@ -289,9 +293,20 @@ SELECT CAST(hour(order_time) AS INTEGER) AS hour_of_day, COUNT(*) AS num_pizzas
 FROM pizza_orders GROUP BY 1"""
 
 
-def by_week(t: PizzaTables) -> DataFrame:
+def by_weekday(t: PizzaTables) -> DataFrame:
+    """Pizzas per day of the week (1 = Sunday), with the day's short name."""
+    ts = F.col("order_time")
+    return (t.lines.groupBy(F.dayofweek(ts).alias("weekday_id"),
+                            F.upper(F.date_format(ts, "EEE")).alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("num_pizzas")))
+
+
+def by_week(t: PizzaTables, by_weekday_instead: bool = False) -> DataFrame:
     """Pizzas per Sunday-based week of year (years merged); weeks 1-6 carry the
-    weekday labels MON..SAT the report has always shown, later weeks NULL."""
+    weekday labels MON..SAT the report has always shown, later weeks NULL.
+    ``by_weekday_instead`` gives the per-weekday volume the question asks for."""
+    if by_weekday_instead:
+        return by_weekday(t)
     counts = (t.lines.groupBy(sunday_week_of_year(F.col("order_time")).alias("week_id"))
               .agg(F.count(F.lit(1)).alias("num_pizzas")))
     label = None
@@ -310,20 +325,27 @@ FROM (SELECT CAST((dayofyear(order_time) + dayofweek(date_trunc('year', order_ti
 GROUP BY week_id"""
 
 
-def runner_signups(runners: DataFrame) -> DataFrame:
+def runner_signups(runners: DataFrame, week_origin=None) -> DataFrame:
     """Runners signed up per registration week, numbered as the Sunday-based calendar
-    week plus one. ``runners`` holds ``runner_id`` and ``registration_date``."""
+    week plus one. ``runners`` holds ``runner_id`` and ``registration_date``. With a
+    ``week_origin`` date, weeks are 7-day periods counted from it (1, 2, ...)."""
     week = (sunday_week_of_year(F.col("registration_date")) + 1).cast("int")
+    if week_origin is not None:
+        days = F.datediff(F.col("registration_date"), F.lit(week_origin))
+        week = (F.floor(days / 7) + 1).cast("int")
     return (runners.groupBy(week.alias("week_of_year"))
             .agg(F.count(F.lit(1)).alias("runners_signed_up")))
 
 
 # ---------------------------------------------------------------- courier metrics
 
-def avg_pickup(t: PizzaTables) -> DataFrame:
+def avg_pickup(t: PizzaTables, per_order: bool = False) -> DataFrame:
     """Per runner, truncated mean of order-to-pickup minutes over pizzas (each line
-    weighs once)."""
-    joined = t.lines.select("order_id", "order_time") \
+    weighs once); ``per_order`` weighs each order once instead."""
+    lines = t.lines.select("order_id", "order_time")
+    if per_order:
+        lines = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    joined = lines \
         .join(clean_deliveries(t.deliveries), "order_id", "inner")
     minutes = minutes_crossed(F.col("order_time"), F.col("pickup_time"))
     per_runner = joined.groupBy("runner_id").agg(F.sum(minutes).alias("s"),
@@ -479,11 +501,17 @@ def _clause(raw: Column, names: Column) -> Column:
                                                  F.array_join(names, ", "))
 
 
-def order_label(t: PizzaTables) -> DataFrame:
+def _optional_clause(prefix: str, names: Column) -> Column:
+    return F.when(F.size(names) > 0, F.concat(F.lit(prefix), F.array_join(names, ", "))) \
+        .otherwise(F.lit(""))
+
+
+def order_label(t: PizzaTables, omit_empty: bool = False) -> DataFrame:
     """'<pizza> - Exclude <names> - Extra <names>' for every line of a known pizza.
 
     Names follow list order with repeats; a NULL list prints as ''; a non-NULL list
-    with no known topping makes the whole label NULL.
+    with no known topping makes the whole label NULL. ``omit_empty`` prints only the
+    clauses that name a topping ('Meat Feast', 'Meat Feast - Extra Kale').
     """
     lines = clean_lines(t.lines).join(t.recipes.select("pizza_id", "pizza_name"),
                                       "pizza_id", "inner")
@@ -494,6 +522,10 @@ def order_label(t: PizzaTables) -> DataFrame:
     label = F.concat(F.col("pizza_name"), F.lit(" - Exclude "),
                      _clause(F.col("exclusions"), F.col("_excl")),
                      F.lit(" - Extra "), _clause(F.col("extras"), F.col("_extra")))
+    if omit_empty:
+        label = F.concat(F.col("pizza_name"),
+                         _optional_clause(" - Exclude ", F.col("_excl")),
+                         _optional_clause(" - Extra ", F.col("_extra")))
     return lines.select("order_id", "customer_id", label.alias("order_item"))
 
 

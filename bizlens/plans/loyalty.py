@@ -101,11 +101,22 @@ GROUP BY customer_id
 """
 
 
-def first_item(t: DinerTables) -> DataFrame:
+def first_item(t: DinerTables, on_first_day: bool = False) -> DataFrame:
     """Earliest purchase date and, independently, the alphabetically first item bought
-    (lower case first, then code points)."""
+    (lower case first, then code points). With ``on_first_day`` the item is instead
+    the alphabetically first of those bought on the earliest date."""
     name = F.col("product_name")
     key = F.when(name.isNotNull(), F.struct(F.lower(name).alias("k"), name.alias("v")))
+    if on_first_day:
+        cube = sales_cube(t).where(F.col("order_date").isNotNull())
+        first = cube.withColumn("first_day",
+                                F.min("order_date").over(Window.partitionBy("customer_id")))
+        items = (first.where(F.col("order_date") == F.col("first_day"))
+                 .groupBy("customer_id").agg(F.min(key).alias("_m"))
+                 .select("customer_id", F.col("_m.v").alias("menu_item")))
+        dates = t.sales.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
+        return dates.join(items, "customer_id", "left") \
+            .select("customer_id", "order_date", "menu_item")
     # Collapse to (customer, product) with a hash aggregate first; the struct minimum
     # (a sort-based aggregate) then sees at most one row per product.
     per_product = t.sales.groupBy("customer_id", "product_id") \
@@ -166,9 +177,11 @@ WHERE rn = 1
 """
 
 
-def _first_member_sale(t: DinerTables, keep) -> DataFrame:
-    cube = member_cube(t).where(F.col("order_date").isNotNull() & keep)
-    best = best_per_group(cube, ["customer_id", "join_date"], ["order_date", "product_id"])
+def _first_member_sale(t: DinerTables, keep, latest: bool = False) -> DataFrame:
+    cube = member_cube(t).where(F.col("order_date").isNotNull() & keep) \
+        .withColumn("_tie", -F.col("product_id") if latest else F.col("product_id"))
+    best = best_per_group(cube, ["customer_id", "join_date"], ["order_date", "_tie"],
+                          carry=["product_id"], largest=latest)
     return (best.join(t.menu, "product_id", "left")
             .select("customer_id", "order_date", "join_date", "product_name"))
 
@@ -190,8 +203,11 @@ WHERE rn = 1
 """
 
 
-def item_before_join(t: DinerTables) -> DataFrame:
-    """Each member's earliest purchase on or before the join day (ties: smallest id)."""
+def item_before_join(t: DinerTables, latest_before: bool = False) -> DataFrame:
+    """Each member's earliest purchase on or before the join day (ties: smallest id).
+    With ``latest_before``: the latest purchase strictly before the join day."""
+    if latest_before:
+        return _first_member_sale(t, F.col("order_date") < F.col("join_date"), latest=True)
     return _first_member_sale(t, F.col("order_date") <= F.col("join_date"))
 
 
@@ -222,8 +238,11 @@ LEFT JOIN diner_menu m ON x.product_id = m.product_id
 """
 
 
-def member_spend(t: DinerTables) -> DataFrame:
-    """Amount each member spent from the join day onward."""
+def member_spend(t: DinerTables, before_join: bool = False) -> DataFrame:
+    """Amount each member spent from the join day onward (``before_join``: strictly
+    before it)."""
+    if before_join:
+        return spend_before_join(t).select("customer_id", "total_spent")
     cube = member_cube(t).where(F.col("order_date") >= F.col("join_date"))
     return (cube.groupBy("customer_id")
             .agg(F.sum(F.col("price") * F.col("n")).cast("bigint").alias("total_spent")))

@@ -72,7 +72,11 @@ def known_events(t: SubsTables) -> DataFrame:
     return t.subscriptions.join(t.plans.select("plan_id"), "plan_id", "left_semi")
 
 
-def _max_customer_id(t: SubsTables) -> Column:
+def _max_customer_id(t: SubsTables, distinct_customers: bool = False) -> Column:
+    """N: the largest customer id, which the reports use as the customer count, or with
+    ``distinct_customers`` the true number of distinct customers."""
+    if distinct_customers:
+        return t.subscriptions.agg(F.count_distinct("customer_id")).scalar()
     return t.subscriptions.agg(F.max("customer_id")).scalar()
 
 
@@ -114,14 +118,22 @@ JOURNEY_SAMPLE_SQL = "SELECT * FROM (" + JOURNEY_SQL + ") WHERE customer_id <= 8
 
 # ---------------------------------------------------------------- counts and shares
 
-def customer_total(t: SubsTables) -> DataFrame:
+def customer_total(t: SubsTables, distinct_customers: bool = False) -> DataFrame:
+    if distinct_customers:
+        return t.subscriptions.agg(F.count_distinct("customer_id").alias("customers"))
     return t.subscriptions.agg(F.max("customer_id").cast("bigint").alias("customers"))
 
 
 CUSTOMER_TOTAL_SQL = "SELECT MAX(customer_id) AS customers FROM subscriptions"
 
 
-def trials_by_month(t: SubsTables) -> DataFrame:
+def trials_by_month(t: SubsTables, by_month_start: bool = False) -> DataFrame:
+    """Trial starts per month number, years merged; ``by_month_start`` keeps years
+    apart (one row per first day of a calendar month)."""
+    if by_month_start:
+        return (t.subscriptions.where(F.col("plan_id") == TRIAL)
+                .groupBy(F.trunc("start_date", "month").alias("month_start"))
+                .agg(F.count(F.lit(1)).alias("num_subs")))
     return (t.subscriptions.where(F.col("plan_id") == TRIAL)
             .groupBy(F.month("start_date").cast("int").alias("month"))
             .agg(F.count(F.lit(1)).alias("num_subs")))
@@ -165,13 +177,17 @@ WHERE s.start_date >= DATE '2021-01-01'
 GROUP BY p.plan_name"""
 
 
-def churn_rate(t: SubsTables) -> DataFrame:
-    """Churn rows / N to one place (a fraction, not a percentage); NULL if none."""
-    agg = t.subscriptions.agg(F.count_if(F.col("plan_id") == CHURN).alias("churns"),
-                              F.max("customer_id").alias("n"))
-    return agg.select(F.when(F.col("churns") > 0,
-                             half_up_ratio(F.col("churns"), F.col("n"), 1))
-                      .alias("churn_rate"))
+def churn_rate(t: SubsTables, as_percent: bool = False, with_count: bool = False,
+               distinct_customers: bool = False) -> DataFrame:
+    """Churn rows / N to one place (a fraction, not a percentage); NULL if none.
+    ``as_percent`` multiplies by 100, ``with_count`` adds the churn count and
+    ``distinct_customers`` divides by the true customer count."""
+    agg = t.subscriptions.agg(F.count_if(F.col("plan_id") == CHURN).alias("churns"))
+    n = _max_customer_id(t, distinct_customers)
+    rate = F.when(F.col("churns") > 0, half_up_ratio(F.col("churns"), n, 1,
+                                                       factor=100 if as_percent else 1))
+    cols = [F.col("churns").alias("churn_count")] if with_count else []
+    return agg.select(*cols, rate.alias("churn_rate"))
 
 
 CHURN_RATE_SQL = """
@@ -201,12 +217,17 @@ FROM (SELECT COUNT(DISTINCT customer_id) FILTER (WHERE plan_id = 4) AS churned,
              COUNT(DISTINCT customer_id) AS customers FROM subscriptions)"""
 
 
-def trial_churn(t: SubsTables) -> DataFrame:
-    """100 x (customers whose second event is churn) / N, truncated."""
+def trial_churn(t: SubsTables, rounded: bool = False, with_count: bool = False,
+                distinct_customers: bool = False) -> DataFrame:
+    """100 x (customers whose second event is churn) / N, truncated (``rounded``:
+    half up to a whole number); ``with_count`` adds the number of such customers."""
     second = nth_events(t.subscriptions, 2)
     churned = second.agg(F.count_if(F.col("plan_id") == CHURN).alias("c"))
-    return churned.select(
-        trunc_div(F.col("c") * 100, _max_customer_id(t)).cast("int").alias("pct_churn"))
+    n = _max_customer_id(t, distinct_customers)
+    pct = (half_up_ratio(F.col("c"), n, 0, factor=100) if rounded
+           else trunc_div(F.col("c") * 100, n))
+    cols = [F.col("c").alias("churned")] if with_count else []
+    return churned.select(*cols, pct.cast("int").alias("pct_churn"))
 
 
 def _second_event_sql() -> str:
@@ -222,14 +243,17 @@ SELECT CAST((100 * (SELECT COUNT(*) FROM second WHERE plan_id = 4))
             // (SELECT MAX(customer_id) FROM subscriptions) AS INTEGER) AS pct_churn"""
 
 
-def post_trial_mix(t: SubsTables) -> DataFrame:
-    """Share of N by the plan of each customer's second event (known plans only)."""
+def post_trial_mix(t: SubsTables, with_count: bool = False,
+                   distinct_customers: bool = False) -> DataFrame:
+    """Share of N by the plan of each customer's second event (known plans only);
+    ``with_count`` adds the number of customers."""
     second = nth_events(t.subscriptions, 2)
     counts = second.groupBy("plan_id").agg(F.count(F.lit(1)).alias("c"))
+    n = _max_customer_id(t, distinct_customers)
+    cols = [F.col("c").alias("num_customers")] if with_count else []
     return (counts.join(t.plans, "plan_id", "inner")
-            .select("plan_name",
-                    half_up_ratio(F.col("c"), _max_customer_id(t), 2, factor=100)
-                    .alias("pct")))
+            .select("plan_name", *cols,
+                    half_up_ratio(F.col("c"), n, 2, factor=100).alias("pct")))
 
 
 POST_TRIAL_MIX_SQL = "WITH " + _second_event_sql() + """
@@ -276,10 +300,20 @@ def _count_moves(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 0)
 
 
-def annual_upgrades(t: SubsTables, until: dt.date = HORIZON) -> DataFrame:
+def _in_year(c: Column, year: int | None) -> Column:
+    if year is None:
+        return F.lit(True)
+    return c.between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+
+
+def annual_upgrades(t: SubsTables, until: dt.date = HORIZON,
+                    year: int | None = None) -> DataFrame:
+    """Moves to the annual plan made on or before ``until`` (``year``: only moves
+    within that calendar year)."""
     j = journey(t)
     move = (F.col("plan_id").isin(TRIAL, STARTER, PREMIUM) & (F.col("next_plan_id") == ANNUAL)
-            & (F.col("next_start_date") <= F.lit(until)))
+            & (F.col("next_start_date") <= F.lit(until))
+            & _in_year(F.col("next_start_date"), year))
     return _count_moves(j.where(move), "upgrades")
 
 
@@ -289,9 +323,12 @@ WHERE plan_id IN (0, 1, 2) AND next_plan_id = 3 AND next_start_date <= DATE '202
 HAVING COUNT(*) > 0"""
 
 
-def downgrades(t: SubsTables) -> DataFrame:
+def downgrades(t: SubsTables, year: int | None = None) -> DataFrame:
+    """Moves from premium monthly straight to starter monthly (``year``: only moves
+    within that calendar year)."""
     j = journey(t)
-    move = (F.col("plan_id") == PREMIUM) & (F.col("next_plan_id") == STARTER)
+    move = ((F.col("plan_id") == PREMIUM) & (F.col("next_plan_id") == STARTER)
+            & _in_year(F.col("next_start_date"), year))
     return _count_moves(j.where(move), "downgrades")
 
 
@@ -340,7 +377,8 @@ SELECT CAST(CASE WHEN COUNT(*) = 0 THEN NULL
 FROM pairs"""
 
 
-def days_to_annual_buckets(t: SubsTables, width: int = BUCKET_DAYS) -> DataFrame:
+def days_to_annual_buckets(t: SubsTables, width: int = BUCKET_DAYS,
+                           upper_inclusive: bool = False) -> DataFrame:
     """Pairings counted by ``width``-day buckets of days since the trial start,
     labelled '1-30 days', '31-60 days', ... Works on distinct dates per customer with
     their multiplicities, so repeated rows never multiply the join."""
@@ -349,10 +387,16 @@ def days_to_annual_buckets(t: SubsTables, width: int = BUCKET_DAYS) -> DataFrame
     up = counted(upgrades, ["customer_id", "annual_date"], "cu")
     days = F.datediff(F.col("annual_date"), F.col("trial_date"))
     g = trunc_div(days, F.lit(width))
+    if upper_inclusive:
+        # Buckets 0-30, 31-60, ...: day 30 still belongs to the first one.
+        g = F.when(days <= width, F.lit(0)).otherwise(trunc_div(days - 1, F.lit(width)))
     pairs = tr.join(up, "customer_id", "inner").select(
         g.alias("g"), (F.col("ct") * F.col("cu")).alias("w"))
     per_bucket = pairs.groupBy("g").agg(F.sum("w").cast("bigint").alias("num_upgrades"))
-    label = F.concat((F.col("g") * width + 1).cast("string"), F.lit("-"),
+    low = F.col("g") * width + 1
+    if upper_inclusive:
+        low = F.when(F.col("g") == 0, F.lit(0)).otherwise(low)
+    label = F.concat(low.cast("string"), F.lit("-"),
                      ((F.col("g") + 1) * width).cast("string"), F.lit(" days"))
     return per_bucket.select(label.alias("day_range"), "num_upgrades")
 
