@@ -13,9 +13,14 @@ DISTANCE_UNITS = ("km",)
 DURATION_UNITS = ("minutes", "minute", "mins", "min")
 
 
+# White space trimmed from both ends of raw text.
+WHITESPACE = " \t\n\r\f\v"
+
+
 def strip_ws(c: Column) -> Column:
-    """Trim every kind of white space at both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Trim white space (space, tab, line breaks) at both ends; a character-set trim,
+    not a regular expression, so it stays cheap inside generated code."""
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def null_if_sentinel(c: Column) -> Column:
@@ -34,9 +39,18 @@ def parse_id_list(c: Column) -> Column:
     return F.transform(tokens, lambda t: t.cast("int"))
 
 
-def _measure_pattern(units: tuple[str, ...]) -> str:
-    alternatives = "|".join(sorted(units, key=len, reverse=True))
-    return rf"^\s*([0-9]+(?:\.[0-9]+)?|\.[0-9]+)\s*(?:{alternatives})?\s*$"
+def _strip_unit(text: Column, units: tuple[str, ...]) -> Column:
+    """``text`` without one trailing unit from ``units`` (longest tried first),
+    trimmed again."""
+    chain = None
+    for unit in sorted(units, key=len, reverse=True):
+        cut = text.substr(F.lit(1), F.length(text) - F.lit(len(unit)))
+        chain = (F.when(text.endswith(unit), cut) if chain is None
+                 else chain.when(text.endswith(unit), cut))
+    return strip_ws(chain.otherwise(text) if chain is not None else text)
+
+
+NUMBER_PATTERN = r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
 
 
 def parse_measure(c: Column, units: tuple[str, ...], what: str) -> Column:
@@ -44,25 +58,25 @@ def parse_measure(c: Column, units: tuple[str, ...], what: str) -> Column:
 
     A non-NULL value that does not read as a number (with one of ``units``) fails the
     job through ``raise_error`` inside the same projection, so validation costs no
-    extra pass over the data.
+    extra pass over the data. Only the validation is a regular expression.
     """
-    value = null_if_sentinel(c)
-    number = F.regexp_extract(value, _measure_pattern(units), 1)
-    return (F.when(value.isNull(), F.lit(None).cast("double"))
-            .when(number != "", number.cast("double"))
-            .otherwise(F.raise_error(F.concat(F.lit(f"unreadable {what}: "), value))
+    text = F.lower(strip_ws(c))
+    number = _strip_unit(text, units)
+    return (F.when(text.isNull() | text.isin(*NULL_SPELLINGS), F.lit(None).cast("double"))
+            .when(number.rlike(NUMBER_PATTERN), number.cast("double"))
+            .otherwise(F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c))
                        .cast("double")))
 
 
 def parse_timestamp(c: Column, what: str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text -> zone-less timestamp; sentinels give NULL and
     unreadable text fails the job."""
-    value = null_if_sentinel(c)
-    text = strip_ws(value)
+    text = strip_ws(c)
     well_formed = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    return (F.when(value.isNull(), F.lit(None).cast("timestamp_ntz"))
+    return (F.when(text.isNull() | F.lower(text).isin(*NULL_SPELLINGS),
+                   F.lit(None).cast("timestamp_ntz"))
             .when(well_formed, F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-            .otherwise(F.raise_error(F.concat(F.lit(f"unreadable {what}: "), value))
+            .otherwise(F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c))
                        .cast("timestamp_ntz")))
 
 

@@ -158,9 +158,16 @@ WHERE end_date <> DATE '9999-12-31'
 
 
 def filter_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned deliveries that have a pickup time, distance and duration."""
-    d = delivery.clean_deliveries(read_table(spark, tables_dir, "runner_orders"))
-    return d.where(d.pickup_time.isNotNull() & d.distance.isNotNull() & d.duration.isNotNull())
+    """Cleaned deliveries that have a pickup time, distance and duration.
+
+    A measure is non-NULL after cleaning exactly when its raw text is not a NULL
+    spelling (unreadable text fails the job), so the filter tests the raw text; a
+    filter on the parsed columns would be pushed below the projection and repeat the
+    parsing in it."""
+    raw = read_table(spark, tables_dir, "runner_orders")
+    present = [null_if_sentinel(F.col(c)).isNotNull()
+               for c in ("pickup_time", "distance", "duration")]
+    return delivery.clean_deliveries(raw.where(present[0] & present[1] & present[2]))
 
 
 FILTER_NULL_SQL = "WITH " + delivery.DELIVERIES_CTE + """
