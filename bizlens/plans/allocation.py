@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import norm_type, trunc_div
-from bizlens.sources import read_table
+from bizlens.sources import cut_lineage, read_table
 
 OPEN_END = dt.date(9999, 12, 31)
 YEAR = 2020
@@ -276,10 +276,12 @@ def month_grid(t: BankTables) -> DataFrame:
         .alias("month"))
     w = (Window.partitionBy("customer_id").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (grid.join(monthly, ["customer_id", "month"], "left")
-            .withColumn("closing_balance",
-                        F.sum(F.coalesce(F.col("net"), F.lit(0))).over(w).cast("bigint"))
-            .drop("net"))
+    closing = (grid.join(monthly, ["customer_id", "month"], "left")
+               .withColumn("closing_balance",
+                           F.sum(F.coalesce(F.col("net"), F.lit(0))).over(w).cast("bigint"))
+               .drop("net"))
+    # Several reports build on the grid; continue from a written copy.
+    return cut_lineage(closing)
 
 
 def closing_balance(t: BankTables) -> DataFrame:

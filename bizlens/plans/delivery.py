@@ -583,12 +583,15 @@ def number_records(combos: DataFrame, bucket_orders: int) -> DataFrame:
             .drop("bucket", "offset", "within"))
 
 
-def ingredient_list(t: PizzaTables, bucket_orders: int = RECORD_BUCKET_ORDERS) -> DataFrame:
+def ingredient_list(t: PizzaTables, bucket_orders: int = RECORD_BUCKET_ORDERS,
+                    include_new_extras: bool = False) -> DataFrame:
     """Per ordered pizza (record_id 1..N over all lines), '<pizza>:<toppings>' with the
     recipe minus exclusions, '2x' on extras, sorted by bare name ignoring case; a line
-    left with no topping has no row. Extras outside the recipe are not shown."""
+    left with no topping has no row. Extras outside the recipe are not shown, unless
+    ``include_new_extras``: then each is added once by name."""
     combos = counted(clean_lines(t.lines), ["order_id", "pizza_id", "exclusions", "extras"])
-    labels = _ingredient_labels(t, combos.select("pizza_id", "exclusions", "extras").distinct())
+    labels = _ingredient_labels(t, combos.select("pizza_id", "exclusions", "extras").distinct(),
+                                include_new_extras)
     numbered = number_records(combos, bucket_orders)
     labelled = numbered.join(
         labels,
@@ -600,21 +603,51 @@ def ingredient_list(t: PizzaTables, bucket_orders: int = RECORD_BUCKET_ORDERS) -
             .select("record_id", "order_id", "ingredient"))
 
 
-def _ingredient_labels(t: PizzaTables, keys: DataFrame) -> DataFrame:
+def _new_extras(t: PizzaTables, keys: DataFrame) -> DataFrame:
+    """Per distinct (pizza_id, exclusions, extras): the extras outside the pizza's
+    recipe, once each, as recipe-shaped structs (position, topping_id, topping_name).
+    Runs on the distinct keys only, so the joins stay small."""
+    bridge = recipe_bridge(t.recipes, t.toppings).select(
+        F.col("pizza_id").alias("b_pizza_id"), F.col("topping_id").alias("b_topping_id"))
+    ids = keys.select("pizza_id", "exclusions", "extras",
+                      F.explode(F.array_distinct(parse_id_list(F.col("extras"))))
+                      .alias("topping_id"))
+    off = ids.join(bridge, (ids.pizza_id == bridge.b_pizza_id)
+                   & (ids.topping_id == bridge.b_topping_id), "left_anti")
+    named = off.join(t.toppings, "topping_id", "inner")
+    return (named.groupBy("pizza_id", "exclusions", "extras")
+            .agg(F.collect_list(F.struct(F.lit(0).alias("position"), "topping_id",
+                                         "topping_name")).alias("new_extras")))
+
+
+def _ingredient_labels(t: PizzaTables, keys: DataFrame,
+                       include_new_extras: bool = False) -> DataFrame:
     """'<pizza>:<toppings>' for each distinct (pizza_id, exclusions, extras); keys
     whose recipe is fully excluded get no row. The label depends only on these three
     values, so it is computed once per distinct combination."""
     parsed = (keys.join(_recipe_lists(t), "pizza_id", "inner")
               .withColumn("_excl", parse_id_list(F.col("exclusions")))
               .withColumn("_extra", parse_id_list(F.col("extras"))))
+    if include_new_extras:
+        extra = _new_extras(t, keys)
+        parsed = parsed.join(extra, ["pizza_id", "exclusions", "extras"], "left")
     shown = parsed.withColumn("_shown", F.filter(
         F.col("recipe"), lambda r: ~F.array_contains(F.col("_excl"), r["topping_id"])))
+    if include_new_extras:
+        shown = shown.withColumn("_added", F.coalesce(
+            F.col("new_extras"), F.array().cast(shown.schema["recipe"].dataType)))
     keyed = F.sort_array(F.transform(F.col("_shown"), lambda r: F.struct(
         F.lower(r["topping_name"]).alias("k"), r["topping_name"].alias("name"),
         F.array_contains(F.col("_extra"), r["topping_id"]).alias("double"))))
+    if include_new_extras:
+        added = F.transform(F.col("_added"), lambda r: F.struct(
+            F.lower(r["topping_name"]).alias("k"), r["topping_name"].alias("name"),
+            F.lit(False).alias("double")))
+        keyed = F.sort_array(F.concat(keyed, added))
+    shown_count = F.size("_shown") + (F.size("_added") if include_new_extras else F.lit(0))
     text = F.array_join(F.transform(keyed, lambda s: F.concat(
         F.when(s["double"], F.lit("2x")).otherwise(F.lit("")), s["name"])), ",")
-    return (shown.where(F.size("_shown") > 0)
+    return (shown.where(shown_count > 0)
             .select(F.col("pizza_id").alias("l_pizza_id"),
                     F.col("exclusions").alias("l_exclusions"),
                     F.col("extras").alias("l_extras"),
@@ -638,9 +671,10 @@ WHERE NOT list_contains(n.excl_ids, b.topping_id)
 GROUP BY n.record_id, n.order_id, r.pizza_name"""
 
 
-def ingredient_usage(t: PizzaTables) -> DataFrame:
+def ingredient_usage(t: PizzaTables, include_new_extras: bool = False) -> DataFrame:
     """Total use of each ingredient in delivered pizzas: a recipe topping not excluded
-    counts 2 when it is also an extra, else 1; extras off the recipe count nothing."""
+    counts 2 when it is also an extra, else 1; extras off the recipe count nothing,
+    unless ``include_new_extras``: then each counts once."""
     combos = counted(delivered_lines(t), ["pizza_id", "exclusions", "extras"])
     bridge = recipe_bridge(t.recipes, t.toppings)
     joined = combos.join(bridge, "pizza_id", "inner")
@@ -648,8 +682,14 @@ def ingredient_usage(t: PizzaTables) -> DataFrame:
     weight = (F.when(F.array_contains(parse_id_list(F.col("exclusions")), tid), F.lit(0))
               .when(F.array_contains(parse_id_list(F.col("extras")), tid), F.lit(2))
               .otherwise(F.lit(1)))
-    return (joined.groupBy("topping_name")
-            .agg(F.sum(weight * F.col("n")).cast("bigint").alias("total_ingredients"))
+    used = joined.select("topping_name", (weight * F.col("n")).alias("w"))
+    if include_new_extras:
+        added = _new_extras(t, combos.select("pizza_id", "exclusions", "extras")).join(
+            combos, ["pizza_id", "exclusions", "extras"], "inner")
+        used = used.unionByName(added.select(
+            F.explode("new_extras.topping_name").alias("topping_name"), F.col("n").alias("w")))
+    return (used.groupBy("topping_name")
+            .agg(F.sum("w").cast("bigint").alias("total_ingredients"))
             .where(F.col("total_ingredients") > 0))
 
 

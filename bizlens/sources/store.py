@@ -36,6 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable checkpoint folder and continue from the
+    written copy, so a lost executor never forces a recompute from the raw scans.
+    Returns ``df`` unchanged when the session names no checkpoint folder."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
+
+
 def new_version_name() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"v{stamp}-{uuid.uuid4().hex[:12]}"

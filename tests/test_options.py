@@ -33,6 +33,10 @@ def test_delivery_options(spark, pizza):  # noqa: F811
     assert sorted(labels) == ["Meatlovers", "Meatlovers",
                               "Meatlovers - Exclude Beef - Extra Bacon, Cheese",
                               "Vegetarian", "Vegetarian - Exclude Cheese"]
+    rows = sorted(spark_rows(P.ingredient_list(pizza, include_new_extras=True)))
+    assert rows[2] == (3, 1, "Meatlovers:2xBacon,BBQ Sauce,Cheese")
+    usage = dict(spark_rows(P.ingredient_usage(pizza, include_new_extras=True)))
+    assert usage == {"Bacon": 4, "BBQ Sauce": 3, "Beef": 2, "Cheese": 1}
     runners = spark.createDataFrame([(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 8)),
                                      (3, dt.date(2021, 1, 14))],
                                     "runner_id int, registration_date date")
