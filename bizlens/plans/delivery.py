@@ -48,9 +48,9 @@ class PizzaTables:
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "PizzaTables":
-        r = lambda n: read_table(spark, tables_dir, n)
-        return cls(r("pizza_orders"), r("runner_orders"), r("pizza_ratings"),
-                   r("pizza_recipes"), r("pizza_toppings"))
+        names = ("pizza_orders", "runner_orders", "pizza_ratings", "pizza_recipes",
+                 "pizza_toppings")
+        return cls(*(read_table(spark, tables_dir, n) for n in names))
 
 
 # ---------------------------------------------------------------- cleaning

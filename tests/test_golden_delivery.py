@@ -1,40 +1,11 @@
 """Small delivery cases whose answers follow from the report rules by hand."""
 
-import datetime as dt
-
 import pytest
 from compare import spark_rows
 
 from bizlens.plans import delivery as P
 
 
-@pytest.fixture(scope="module")
-def pizza(spark):
-    ts = dt.datetime
-    recipes = spark.createDataFrame(
-        [(1, "Meatlovers", "1, 2, 3"), (2, "Vegetarian", "4")],
-        "pizza_id int, pizza_name string, toppings string")
-    toppings = spark.createDataFrame(
-        [(1, "Bacon"), (2, "BBQ Sauce"), (3, "Beef"), (4, "Cheese")],
-        "topping_id int, topping_name string")
-    lines = spark.createDataFrame(
-        [(1, 101, 1, "3", "1, 4", ts(2020, 1, 4, 10, 0, 59)),
-         (1, 101, 1, "", "null", ts(2020, 1, 4, 10, 0, 59)),
-         (1, 101, 1, "", "null", ts(2020, 1, 4, 10, 0, 59)),
-         (2, 102, 2, "4", None, ts(2020, 1, 5, 11, 0, 0)),
-         (3, 102, 2, None, None, ts(2020, 3, 1, 12, 0, 0))],
-        "order_id bigint, customer_id bigint, pizza_id int, exclusions string, "
-        "extras string, order_time timestamp_ntz")
-    deliveries = spark.createDataFrame(
-        [(1, 1, "2020-01-04 10:10:00", "10km", "25 minutes", ""),
-         (2, 1, "2020-01-05 11:12:30", "5.5 km", "15mins", None),
-         (3, 2, "null", "null", "null", "Customer Cancellation")],
-        "order_id bigint, runner_id bigint, pickup_time string, distance string, "
-        "duration string, cancellation string")
-    ratings = spark.createDataFrame([(1, 5), (2, 4)], "order_id bigint, rating int")
-    return P.PizzaTables(lines, deliveries, ratings, recipes, toppings)
-
-
 def test_week_labels(pizza):
     assert sorted(spark_rows(P.by_week(pizza))) == [(1, 3, "MON"), (2, 1, "TUE"), (10, 1, None)]
 

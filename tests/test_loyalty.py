@@ -38,7 +38,10 @@ def _golden(spark):
         "product_id bigint, product_name string, price int")
     members = spark.createDataFrame([("A", dt.date(2021, 1, 10))],
                                     "customer_id string, join_date date")
-    d = lambda m, day: dt.date(2021, m, day)
+
+    def d(m, day):
+        return dt.date(2021, m, day)
+
     sales = spark.createDataFrame(
         [("A", d(1, 2), 3), ("A", d(1, 9), 2), ("A", d(1, 10), 1), ("A", d(1, 17), 2),
          ("A", d(1, 17), 3), ("A", d(1, 18), 3), ("B", d(1, 5), 1), ("B", d(1, 5), 99)],

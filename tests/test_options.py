@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 from compare import data_dir, spark_rows
-from test_golden_delivery import pizza  # noqa: F401
 from test_loyalty import _golden as diner_golden
 from test_subscriptions import _golden as subs_golden
 
@@ -22,7 +21,7 @@ def test_loyalty_options(spark):
     assert spark_rows(L.member_spend(t, before_join=True)) == [("A", 25)]
 
 
-def test_delivery_options(spark, pizza):  # noqa: F811
+def test_delivery_options(spark, pizza):
     assert sorted(spark_rows(P.count_by_type(pizza, delivered_only=True))) == [
         ("Meatlovers", 3), ("Vegetarian", 1)]
     assert spark_rows(P.largest_order(pizza, delivered_only=True)) == [(3,)]

@@ -41,7 +41,10 @@ def _golden(spark):
          (2, "premium monthly", Decimal("21.50")), (3, "premium annual", Decimal("210.00")),
          (4, "churn", None)],
         "plan_id int, plan_name string, price decimal(18,2)")
-    d = lambda m, day: dt.date(2020, m, day)
+
+    def d(m, day):
+        return dt.date(2020, m, day)
+
     events = spark.createDataFrame(
         [(1, 0, d(1, 24)), (1, 1, d(1, 31)), (1, 2, d(4, 10)), (1, 4, d(6, 10)),
          (2, 0, d(3, 1)), (2, 4, d(3, 8)),
