@@ -431,15 +431,40 @@ def _payment_date(start: Column, k: Column, step: Column, anchored: bool) -> Col
     return F.make_date(F.year(target), F.month(target), day)
 
 
-def payments(t: SubsTables, horizon: dt.date = HORIZON, anchored: bool = False) -> DataFrame:
+def _period_end_starts(g: DataFrame, anchored: bool) -> DataFrame:
+    """Move an annual plan that follows premium monthly to the end of the monthly
+    period already paid: the first billing date of the monthly series on or after
+    the switch. An annual plan whose period end is not before the next event never
+    starts."""
+    w = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
+    g = (g.withColumn("prev_plan_id", F.lag("plan_id").over(w))
+         .withColumn("prev_start_date", F.lag("start_date").over(w)))
+    prev, switch = F.col("prev_start_date"), F.col("start_date")
+    k0 = F.floor(F.months_between(switch, prev)).cast("int")
+    candidates = [_payment_date(prev, F.greatest(k0 + d, F.lit(0)), F.lit(1), anchored)
+                  for d in (0, 1, 2)]
+    period_end = F.least(*[F.when(c >= switch, c) for c in candidates])
+    moved = (F.col("plan_id") == ANNUAL) & (F.col("prev_plan_id") == PREMIUM)
+    g = g.withColumn("start_date", F.when(moved, period_end).otherwise(switch))
+    keep = ~moved | F.col("lead_start_date").isNull() | (F.col("start_date") < F.col("lead_start_date"))
+    return g.where(keep).drop("prev_plan_id", "prev_start_date")
+
+
+def payments(t: SubsTables, horizon: dt.date = HORIZON, anchored: bool = False,
+             period_aware: bool = False) -> DataFrame:
     """Payment schedule of every customer up to ``horizon``.
 
     Plans 1 and 2 pay monthly and plan 3 yearly from their start date; later dates are
     strictly before the next event (or before ``horizon`` without one) and kept on or
     before ``horizon``. A plan 2 or 3 payment right after a plan 1 payment pays its
     price minus the plan 1 price. Repeated journey rows repeat their first payment.
+    With ``period_aware`` a move from premium monthly to annual starts at the end of
+    the monthly period already paid instead of on the day of the switch.
     """
-    g = event_groups(known_events(t)).where(F.col("plan_id").isin(STARTER, PREMIUM, ANNUAL))
+    g = event_groups(known_events(t))
+    if period_aware:
+        g = _period_end_starts(g, anchored)
+    g = g.where(F.col("plan_id").isin(STARTER, PREMIUM, ANNUAL))
     h = F.lit(horizon)
     stop = F.coalesce(F.col("lead_start_date"), h)
     limit = F.least(stop, F.date_add(h, 1))

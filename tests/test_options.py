@@ -62,3 +62,19 @@ def test_year_bound_never_adds_moves(spark):
     all_moves = spark_rows(S.annual_upgrades(t))
     in_year = spark_rows(S.annual_upgrades(t, year=2020))
     assert (in_year[0][0] if in_year else 0) <= (all_moves[0][0] if all_moves else 0)
+
+
+def test_annual_after_premium_starts_at_period_end(spark):
+    plans = subs_golden(spark).plans
+    events = spark.createDataFrame(
+        [(7, 0, dt.date(2020, 1, 1)), (7, 2, dt.date(2020, 1, 8)), (7, 3, dt.date(2020, 3, 20))],
+        "customer_id bigint, plan_id int, start_date date")
+    t = S.SubsTables(events, plans)
+    default = [(r.plan_id, r.payment_date) for r in S.payments(t).orderBy("payment_order").collect()]
+    assert default[-1] == (3, dt.date(2020, 3, 20))
+    aware = [(r.plan_id, r.payment_date, r.amount)
+             for r in S.payments(t, period_aware=True).orderBy("payment_order").collect()]
+    assert aware == [(2, dt.date(2020, 1, 8), Decimal("21.50")),
+                     (2, dt.date(2020, 2, 8), Decimal("21.50")),
+                     (2, dt.date(2020, 3, 8), Decimal("21.50")),
+                     (3, dt.date(2020, 4, 8), Decimal("210.00"))]
