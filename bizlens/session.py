@@ -27,8 +27,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "bizlens", checkpoint_dir: str | None = None) -> SparkSession:
-    """A local session for development and tests (no web UI). ``checkpoint_dir`` names
-    the shared working folder (``spark.checkpoint.dir``) for stored tables."""
+    """A local session for development and tests (no web UI). ``checkpoint_dir`` is
+    used as the checkpoint folder only when the Spark configuration names none."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -38,10 +38,12 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RUNTIME_OPTIONS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir())
+    if checkpoint_dir and not configured:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
