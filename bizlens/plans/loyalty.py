@@ -357,24 +357,20 @@ LEFT JOIN diner_menu m ON s.product_id = m.product_id
 
 def member_ranking(t: DinerTables) -> DataFrame:
     """``member_flag`` plus, on member-time sales, the rank of the sale's date among the
-    customer's member-time sales (undated first; equal dates share a rank with gaps)."""
+    customer's member-time sales (undated first; equal dates share a rank with gaps).
+
+    rank = 1 + the number of the customer's member-time sales on earlier dates: a
+    running sum of cube counts over a range frame on the day number, so one window over
+    the (calendar-bounded) cube replaces a per-day aggregate and a join back."""
     flagged = _flagged_cube(t)
-    per_day = (flagged.where(F.col("member") == "Y")
-               .groupBy("customer_id", "order_date").agg(F.sum("n").alias("day_n")))
-    earlier = (Window.partitionBy("customer_id")
-               .orderBy(F.col("order_date").asc_nulls_first())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = per_day.select(
-        F.col("customer_id").alias("r_customer"), F.col("order_date").alias("r_date"),
-        (F.coalesce(F.sum("day_n").over(earlier), F.lit(0)) + 1).cast("bigint")
-        .alias("ranking"))
-    joined = flagged.join(
-        ranks,
-        (F.col("customer_id") == F.col("r_customer"))
-        & F.col("order_date").eqNullSafe(F.col("r_date"))
-        & (F.col("member") == "Y"),
-        "left")
-    return (expand_copies(joined)
+    day = F.coalesce(F.datediff("order_date", F.lit("1970-01-01").cast("date")),
+                     F.lit(-(1 << 30)))
+    earlier = (Window.partitionBy("customer_id", "member").orderBy(day)
+               .rangeBetween(Window.unboundedPreceding, -1))
+    ranked = flagged.withColumn(
+        "ranking", F.when(F.col("member") == "Y",
+                          (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1).cast("bigint")))
+    return (expand_copies(ranked)
             .select("customer_id", "order_date", "product_name", "price", "member",
                     "ranking"))
 
