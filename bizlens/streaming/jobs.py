@@ -52,24 +52,35 @@ def _state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return f"{shared_dir(spark)}/streams/{name}/{new_version_name()}"
 
 
-def _run(writer) -> None:
+def _run(writer, every: str | None = None):
+    """Run to the end of the available input, or with ``every`` (e.g. '1 minute') keep
+    running on that processing-time trigger: the call returns once what has arrived
+    so far is processed, leaving the query running."""
+    if every:
+        query = writer.trigger(processingTime=every).start()
+        query.processAllAvailable()
+        return query
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 # ---------------------------------------------------------------- ingest
 
 def ingest_order_lines(spark: SparkSession, source: str, state_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       every: str | None = None) -> DataFrame:
     """Clean arriving order-line files and append them to ``<state_dir>/table``.
 
-    Nothing is dropped for lateness (no watermark). Returns the table as it stands."""
+    Nothing is dropped for lateness (no watermark). Returns the table as it stands
+    (with ``every``, the query keeps running and the table grows as files arrive)."""
     lines = clean_lines(read_arrivals(spark, source, "pizza_orders", max_files_per_trigger))
     table = f"{state_dir}/table"
     _run(lines.writeStream.format("parquet").outputMode("append")
-         .option("path", table).option("checkpointLocation", f"{state_dir}/checkpoint"))
+         .option("path", table).option("checkpointLocation", f"{state_dir}/checkpoint"),
+         every)
     return spark.read.schema(lines.schema).parquet(table)
 
 

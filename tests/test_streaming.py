@@ -67,3 +67,18 @@ def test_plan_upsert_ignores_arrival_order(spark, scratch_dir):
     result = J.current_plans(spark, f"{scratch_dir}/landing", plans, state)
     ok, why = rows_equal(spark_rows(result), duckdb_result(J.CURRENT_PLAN_SQL, data_dir("odd")))
     assert ok, why
+
+
+def test_ingest_keeps_running_on_a_timer(spark, scratch_dir):
+    df = read_table(spark, data_dir("odd"), "pizza_orders")
+    src = f"{scratch_dir}/landing/pizza_orders.parquet"
+    df.where(F.col("order_id") % 2 == 0).write.parquet(src)
+    state = f"{scratch_dir}/state"
+    J.ingest_order_lines(spark, f"{scratch_dir}/landing", state, every="1 second")
+    (query,) = [q for q in spark.streams.active]
+    df.where(F.col("order_id") % 2 == 1).write.mode("append").parquet(src)
+    query.processAllAvailable()
+    query.stop()
+    result = spark.read.parquet(f"{state}/table")
+    ok, why = rows_equal(spark_rows(result), spark_rows(P.clean_lines(df)))
+    assert ok, why
