@@ -85,60 +85,123 @@ def ingest_order_lines(spark: SparkSession, source: str, state_dir: str,
 
 
 # ---------------------------------------------------------------- upserts
+#
+# A state folder holds checkpoint/ (the streaming query's progress and state store),
+# changes/ (every micro-batch's changed keys as rows (customer_id, cur, batch_id),
+# partitioned by batch_id) and snapshots/ (compacted winners, one folder per
+# compaction, named after the last batch it covers). The winner of a key is the
+# maximum of its ``cur`` struct, so merging is idempotent and order-free.
 
 def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        (batch.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("append").partitionBy("batch_id").parquet(path))
     return write
 
 
-def _upsert(spark: SparkSession, latest: DataFrame, state_dir: str) -> DataFrame:
-    changes = f"{state_dir}/changes"
-    _run(latest.writeStream.outputMode("update").foreachBatch(_append_changes(changes))
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    return spark.read.parquet(changes)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[str | None, int]:
+    """The newest complete snapshot folder and the last batch it covers (-1: none)."""
+    root, fs = _fs(spark, f"{state_dir}/snapshots")
+    if not fs.exists(root):
+        return None, -1
+    best, covered = None, -1
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            status.getPath(), "_SUCCESS"))
+        if status.isDirectory() and name.startswith("upto=") and done:
+            upto = int(name[len("upto="):].split("-", 1)[0])
+            if upto > covered:
+                best, covered = status.getPath().toString(), upto
+    return best, covered
+
+
+def current_rows(spark: SparkSession, state_dir: str, schema) -> DataFrame:
+    """The winning ``cur`` per customer: the newest snapshot plus the change batches
+    after it (older batch partitions are pruned by folder)."""
+    snapshot, covered = _latest_snapshot(spark, state_dir)
+    changes_dir = f"{state_dir}/changes"
+    parts = []
+    if _is_dir(spark, changes_dir):
+        parts.append(spark.read.parquet(changes_dir)
+                     .where(F.col("batch_id") > covered).select("customer_id", "cur"))
+    if snapshot is not None:
+        parts.append(spark.read.parquet(snapshot).select("customer_id", "cur"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy("customer_id").agg(F.max("cur").alias("cur"))
+
+
+def compact(spark: SparkSession, state_dir: str) -> str | None:
+    """Write the current winners as a new snapshot covering every batch so far, so
+    later reads skip the older change batches. Safe to run at any time: an interrupted
+    compaction leaves no _SUCCESS marker and is ignored."""
+    changes_dir = f"{state_dir}/changes"
+    if not _is_dir(spark, changes_dir):
+        return None
+    covered = spark.read.parquet(changes_dir).agg(F.max("batch_id")).first()[0]
+    if covered is None or covered <= _latest_snapshot(spark, state_dir)[1]:
+        return None
+    current = current_rows(spark, state_dir, None)
+    path = f"{state_dir}/snapshots/upto={covered}-{new_version_name()}"
+    current.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def _upsert(spark: SparkSession, latest: DataFrame, state_dir: str,
+            every: str | None = None) -> DataFrame:
+    _run(latest.writeStream.outputMode("update")
+         .foreachBatch(_append_changes(f"{state_dir}/changes"))
+         .option("checkpointLocation", f"{state_dir}/checkpoint"), every)
+    return current_rows(spark, state_dir, latest.schema)
 
 
 def current_plans(spark: SparkSession, source: str, plans: DataFrame, state_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None,
+                  every: str | None = None) -> DataFrame:
     """One current row per subscriber: the event with the latest start_date (ties:
     largest plan id) among events of known plans."""
     events = read_arrivals(spark, source, "subscriptions", max_files_per_trigger)
     known = events.join(plans.select("plan_id", "plan_name"), "plan_id", "inner")
     best = F.max(F.struct("start_date", "plan_id", "plan_name")).alias("cur")
-    latest = known.groupBy("customer_id").agg(best)
-    changes = _upsert(spark, latest, state_dir)
-    return (changes.groupBy("customer_id").agg(F.max("cur").alias("cur"))
-            .select("customer_id", "cur.plan_id", "cur.plan_name", "cur.start_date"))
+    current = _upsert(spark, known.groupBy("customer_id").agg(best), state_dir, every)
+    return current.select("customer_id", "cur.plan_id", "cur.plan_name", "cur.start_date")
 
 
 def current_allocations(spark: SparkSession, source: str, state_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        every: str | None = None) -> DataFrame:
     """Each customer's stay with the latest start_date (ties: later end_date, larger
     node_id, larger region_id)."""
     stays = read_arrivals(spark, source, "customer_nodes", max_files_per_trigger)
     best = F.max(F.struct("start_date", "end_date", "node_id", "region_id")).alias("cur")
-    changes = _upsert(spark, stays.groupBy("customer_id").agg(best), state_dir)
-    return (changes.groupBy("customer_id").agg(F.max("cur").alias("cur"))
-            .select("customer_id", "cur.region_id", "cur.node_id", "cur.start_date",
-                    "cur.end_date"))
+    current = _upsert(spark, stays.groupBy("customer_id").agg(best), state_dir, every)
+    return current.select("customer_id", "cur.region_id", "cur.node_id", "cur.start_date",
+                          "cur.end_date")
 
 
 def current_balances(spark: SparkSession, source: str, state_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     every: str | None = None) -> DataFrame:
     """Every customer's balance, transaction count and latest transaction date,
     updated as transactions arrive (late rows count like any other)."""
     txns = read_arrivals(spark, source, "customer_transactions", max_files_per_trigger)
     typed = typed_txns(BankTables(None, txns))
-    totals = typed.groupBy("customer_id").agg(
-        F.sum("signed_amount").alias("balance"), F.count(F.lit(1)).alias("txn_count"),
-        F.max("txn_date").alias("last_txn_date"))
-    changes = _upsert(spark, totals, state_dir)
-    # Totals only grow in txn_count, so the latest state of a key is its largest count.
-    best = F.max(F.struct("txn_count", "batch_id", "balance", "last_txn_date"))
-    return (changes.groupBy("customer_id").agg(best.alias("cur"))
-            .select("customer_id", F.col("cur.balance").cast("bigint").alias("balance"),
-                    "cur.txn_count", "cur.last_txn_date"))
+    # The state holds running totals; txn_count only grows, so it leads the struct
+    # and the latest state of a key is its maximum.
+    totals = typed.groupBy("customer_id").agg(F.struct(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("signed_amount").alias("balance"),
+        F.max("txn_date").alias("last_txn_date")).alias("cur"))
+    current = _upsert(spark, totals, state_dir, every)
+    return current.select("customer_id", F.col("cur.balance").cast("bigint").alias("balance"),
+                          "cur.txn_count", "cur.last_txn_date")
 
 
 # DuckDB statements of the final tables, for tests.

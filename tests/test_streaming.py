@@ -82,3 +82,20 @@ def test_ingest_keeps_running_on_a_timer(spark, scratch_dir):
     result = spark.read.parquet(f"{state}/table")
     ok, why = rows_equal(spark_rows(result), spark_rows(P.clean_lines(df)))
     assert ok, why
+
+
+def test_compaction_keeps_the_result(spark, scratch_dir):
+    df = read_table(spark, data_dir("odd"), "customer_nodes")
+    src = f"{scratch_dir}/landing/customer_nodes.parquet"
+    state = f"{scratch_dir}/state"
+    df.where(F.col("customer_id") % 3 == 0).write.parquet(src)
+    J.current_allocations(spark, f"{scratch_dir}/landing", state)
+    assert J.compact(spark, state) is not None
+    df.where(F.col("customer_id") % 3 != 0).write.mode("append").parquet(src)
+    J.current_allocations(spark, f"{scratch_dir}/landing", state)
+    J.compact(spark, state)
+    df.limit(100).write.mode("append").parquet(src)
+    result = J.current_allocations(spark, f"{scratch_dir}/landing", state)
+    ok, why = rows_equal(spark_rows(result),
+                         duckdb_result(J.CURRENT_ALLOCATION_SQL, data_dir("odd")))
+    assert ok, why
