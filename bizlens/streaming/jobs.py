@@ -52,6 +52,19 @@ def _state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return f"{shared_dir(spark)}/streams/{name}/{new_version_name()}"
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep per-key state in RocksDB (local disk, checkpointed) rather than on the JVM
+    heap, unless the session already chose a provider. Spark records the provider in
+    each query's checkpoint, so a restarted query keeps the one it started with."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def _run(writer, every: str | None = None):
     """Run to the end of the available input, or with ``every`` (e.g. '1 minute') keep
     running on that processing-time trigger: the call returns once what has arrived
@@ -157,6 +170,7 @@ def compact(spark: SparkSession, state_dir: str) -> str | None:
 
 def _upsert(spark: SparkSession, latest: DataFrame, state_dir: str,
             every: str | None = None) -> DataFrame:
+    _use_disk_backed_state(spark)
     _run(latest.writeStream.outputMode("update")
          .foreachBatch(_append_changes(f"{state_dir}/changes"))
          .option("checkpointLocation", f"{state_dir}/checkpoint"), every)
