@@ -426,7 +426,8 @@ def delivery_speed(t: PizzaTables) -> DataFrame:
 DELIVERY_SPEED_SQL = "WITH " + DELIVERIES_CTE + """
 SELECT c.order_id,
        CASE WHEN d.distance IS NOT NULL AND d.duration IS NOT NULL AND d.duration <> 0
-            THEN format('{:,.2f}', round(round(d.distance * 1000 / (d.duration * 60), 4), 2))
+            THEN format('{:,.2f}', round(round(CAST(d.distance * 1000 / (d.duration * 60)
+                                                 AS DECIMAL(38,12)), 4), 2))
        END AS avg_speed,
        c.num_pizzas
 FROM (SELECT order_id, COUNT(*) AS num_pizzas FROM pizza_orders GROUP BY order_id) c
@@ -783,7 +784,8 @@ SELECT DISTINCT o.customer_id, o.order_id, d.runner_id, r.rating, o.order_time,
          AS prep_minutes,
        d.duration,
        CASE WHEN d.distance IS NOT NULL AND d.duration IS NOT NULL AND d.duration <> 0
-            THEN format('{:,.2f}', round(round(d.distance / (d.duration / 60), 4), 2))
+            THEN format('{:,.2f}', round(round(CAST(d.distance / (d.duration / 60)
+                                                 AS DECIMAL(38,12)), 4), 2))
        END AS avg_kmh,
        p.num_pizzas
 FROM pizza_orders o JOIN deliveries d ON o.order_id = d.order_id
