@@ -153,7 +153,9 @@ LEFT JOIN diner_menu m ON c.product_id = m.product_id
 
 def favourite_item(t: DinerTables) -> DataFrame:
     """Each customer's most bought item name (names exact; ties: smallest name)."""
-    per_name = (sales_cube(t).groupBy("customer_id", "product_name")
+    per_product = counted(t.sales, ["customer_id", "product_id"]) \
+        .join(t.menu, "product_id", "left")
+    per_name = (per_product.groupBy("customer_id", "product_name")
                 .agg(F.sum(F.when(F.col("product_name").isNotNull(), F.col("n"))
                            .otherwise(0)).cast("bigint").alias("total_item")))
     ranked = per_name.select(
