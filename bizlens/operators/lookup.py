@@ -1,6 +1,6 @@
-"""Lookups of small reference tables (toppings, recipes, plans).
+"""Lookups of small, fixed lookup tables (toppings, recipes, plans).
 
-A reference table is shipped to every task only after its size has been checked; above
+A lookup table is shipped to every task only after its size has been checked; above
 the bound the callers use a shuffle join instead.
 """
 

@@ -114,7 +114,7 @@ def _price(pizza_id: Column, prices: dict[int, int]) -> Column:
     return expr if expr is not None else F.lit(None).cast("int")
 
 
-# DuckDB reference statements share these cleaning steps.
+# The DuckDB statements of the same results share these cleaning steps.
 LINES_CTE = r"""
 lines AS (
   SELECT order_id, customer_id, pizza_id,
