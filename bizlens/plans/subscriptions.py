@@ -415,19 +415,26 @@ def _step_months(plan_id: Column) -> Column:
     return F.when(plan_id == ANNUAL, F.lit(12)).otherwise(F.lit(1))
 
 
-def _payment_date(start: Column, k: Column, step: Column, anchored: bool) -> Column:
+def month_end_days(start: Column, step: Column, count: Column) -> Column:
+    """Days in the month reached by each of the first ``count`` steps from ``start``."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
+                       lambda j: F.dayofmonth(F.last_day(F.add_months(start, j * step))))
+
+
+def _payment_date(start: Column, k: Column, step: Column, anchored: bool,
+                  month_days: Column | None = None) -> Column:
     """Date of payment ``k`` of a plan started on ``start``.
 
     Anchored: ``start + k steps`` clamped to month end. Drifting (each date steps from
     the previous one): the month of ``start + k steps`` on the smallest day any step
-    so far was clamped to, i.e. min(day(start), days in each month reached)."""
+    so far was clamped to, i.e. min(day(start), days in each month reached).
+    ``month_days`` may carry ``month_end_days`` computed once per plan row."""
     target = F.add_months(start, k * step)
     if anchored:
         return target
-    smallest_day = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(k, F.lit(1))), F.dayofmonth(start),
-        lambda acc, j: F.least(acc, F.dayofmonth(F.last_day(F.add_months(start, j * step)))))
-    day = F.when(k == 0, F.dayofmonth(start)).otherwise(smallest_day)
+    days = month_days if month_days is not None else month_end_days(start, step, k)
+    smallest = F.array_min(F.slice(days, F.lit(1), F.greatest(k, F.lit(1))))
+    day = F.when(k == 0, F.dayofmonth(start)).otherwise(F.least(F.dayofmonth(start), smallest))
     return F.make_date(F.year(target), F.month(target), day)
 
 
@@ -472,11 +479,14 @@ def payments(t: SubsTables, horizon: dt.date = HORIZON, anchored: bool = False,
     max_k = F.greatest(F.floor(F.months_between(limit, F.col("start_date")) / step) + 2,
                        F.lit(0)).cast("int")
     k = F.explode(F.sequence(F.lit(1), F.greatest(max_k, F.lit(1))))
-    later = (g.select("customer_id", "plan_id", "start_date", "first_pos", "n",
-                      "lead_start_date", k.alias("k"))
+    # Month lengths are listed once per plan row; each payment takes a prefix minimum.
+    later = (g.withColumn("_days", month_end_days(F.col("start_date"), step, max_k))
+             .select("customer_id", "plan_id", "start_date", "first_pos", "n",
+                     "lead_start_date", "_days", k.alias("k"))
              .withColumn("payment_date",
                          _payment_date(F.col("start_date"), F.col("k"),
-                                       _step_months(F.col("plan_id")), anchored))
+                                       _step_months(F.col("plan_id")), anchored,
+                                       F.col("_days")))
              .where((F.col("payment_date") < F.coalesce(F.col("lead_start_date"), h))
                     & (F.col("payment_date") <= h))
              .select("customer_id", "plan_id", "payment_date",
