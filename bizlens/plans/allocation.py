@@ -11,10 +11,11 @@ calendar; running balances, month grids and interest all work on those daily row
 per-transaction output is joined back on (customer, day), which spreads the hot
 customer over its days (adaptive execution splits any remaining skewed partition).
 Balances are piecewise constant between transaction days, so daily interest is summed
-per segment and month instead of per calendar day; only compounding, which is a true
-day-by-day recurrence, folds each customer's (bounded) days with a JVM-side
-``aggregate``. Exact percentiles use Spark's ``percentile``, whose partial buffers hold
-distinct values with counts.
+per segment and month instead of per calendar day. Only compounding, a true
+day-by-day recurrence, leaves Spark's expressions: Spark groups each customer's
+(calendar-bounded) daily nets into one row, and an Arrow-batched numpy step advances a
+batch of customers one day at a time. Exact percentiles use Spark's ``percentile``,
+whose partial buffers hold distinct values with counts.
 """
 
 from __future__ import annotations

@@ -9,11 +9,13 @@ Cleaning is a projection fused into the scan stage of every query (no extra pass
 cleaned tables can also be stored for other consumers (``store_*`` jobs).
 
 Scale notes. Lines and deliveries join on ``order_id``; an order has a handful of lines,
-so these shuffle joins are balanced. Packed lists are parsed into arrays in place; the
-topping and recipe lookups reach the tasks as a map only after their row count is
-checked (``bizlens.operators.lookup``), otherwise a shuffle join is used. Per-line
-outputs that depend only on (pizza, exclusions, extras) are computed on collapsed
-distinct rows with a count and expanded at the end, so repeated lines cost nothing.
+so these shuffle joins are balanced, and adaptive execution splits a hot order. Packed
+lists are parsed into arrays in place. Topping names reach the tasks as a map only
+after the lookup's row count is checked (``bizlens.operators.lookup``), otherwise a
+shuffle join is used; recipes join by pizza id and are broadcast by Catalyst's own size
+check. Per-line outputs that depend only on (pizza, exclusions, extras) are computed
+on collapsed distinct rows with a count and expanded at the end, so repeated lines
+cost nothing.
 """
 
 from __future__ import annotations
