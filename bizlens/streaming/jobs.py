@@ -38,7 +38,9 @@ def read_arrivals(spark: SparkSession, source: str, table: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` arriving at ``source``: either a folder of
     part files, or a folder in which files named ``<table>*.parquet`` arrive."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # Files are never skipped for their age: a late file with an old timestamp still
+    # holds rows that must be counted (the source log remembers files it has seen).
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, f"{source.rstrip('/')}/{table}.parquet"):

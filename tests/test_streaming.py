@@ -99,3 +99,22 @@ def test_compaction_keeps_the_result(spark, scratch_dir):
     ok, why = rows_equal(spark_rows(result),
                          duckdb_result(J.CURRENT_ALLOCATION_SQL, data_dir("odd")))
     assert ok, why
+
+
+def test_a_late_file_with_an_old_timestamp_is_kept(spark, scratch_dir):
+    import os
+
+    df = read_table(spark, data_dir("odd"), "pizza_orders")
+    landing = f"{scratch_dir}/landing/pizza_orders.parquet"
+    state = f"{scratch_dir}/state"
+    df.where(F.col("order_id") % 2 == 0).write.parquet(landing)
+    J.ingest_order_lines(spark, f"{scratch_dir}/landing", state)
+    late = f"{scratch_dir}/late"
+    df.where(F.col("order_id") % 2 == 1).coalesce(1).write.parquet(late)
+    (part,) = [f for f in os.listdir(late) if f.endswith(".parquet")]
+    target = os.path.join(landing, "late-" + part)
+    os.link(os.path.join(late, part), target)
+    os.utime(target, (0, 0))  # made up for the test: a file stamped 1970-01-01
+    result = J.ingest_order_lines(spark, f"{scratch_dir}/landing", state)
+    ok, why = rows_equal(spark_rows(result), spark_rows(P.clean_lines(df)))
+    assert ok, why
