@@ -36,8 +36,8 @@ PRICES = {1: 12, 2: 10}
 EXTRA_PRICE = 1
 RATE_PER_KM = 0.3
 WEEKDAY_LABELS = ["MON", "TUE", "WED", "THU", "FRI", "SAT"]
-# Orders per bucket when numbering lines across the whole table.
-RECORD_BUCKET_ORDERS = 100_000
+# Target rows per bucket when numbering lines across the whole table.
+RECORD_BUCKET_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -556,18 +556,28 @@ def _recipe_lists(t: PizzaTables) -> DataFrame:
     return folded.join(t.recipes.select("pizza_id", "pizza_name"), "pizza_id", "inner")
 
 
-def number_records(combos: DataFrame, bucket_orders: int) -> DataFrame:
+def number_records(combos: DataFrame, bucket_rows: int = RECORD_BUCKET_ROWS) -> DataFrame:
     """Give collapsed line rows (one per distinct line, count ``n``) the first of
     their gapless record numbers over the whole table, ordered by order_id, pizza_id,
     exclusions, extras (NULLs first).
 
-    Rows are grouped into buckets of ``bucket_orders`` consecutive order ids: bucket
-    totals (a tiny table) give each bucket's offset, and a window inside each bucket
-    gives the position within it, so no step needs the whole table in one task.
+    Rows are grouped into buckets of consecutive order ids. The bucket width comes
+    from the data (one small aggregate: id range and row count, aiming at
+    ``bucket_rows`` rows per bucket), so the number of buckets stays bounded however
+    sparse the ids are. Bucket totals (a tiny table) give each bucket's offset, and a
+    window inside each bucket gives the position within it, so no step needs the whole
+    table in one task.
     """
+    stats = combos.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi"),
+                       F.sum("n").alias("rows"))
+    buckets = F.greatest(F.ceil(F.col("rows") / F.lit(bucket_rows)), F.lit(1))
+    width = F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / buckets), F.lit(1))
+    plan = stats.select(F.struct(F.col("lo").alias("lo"),
+                                 width.cast("bigint").alias("width"))).scalar()
     bucketed = combos.withColumn(
-        "bucket", F.floor(F.col("order_id") / F.lit(bucket_orders)).cast("bigint"))
+        "bucket", F.floor((F.col("order_id") - plan["lo"]) / plan["width"]).cast("bigint"))
     totals = bucketed.groupBy("bucket").agg(F.sum("n").alias("bucket_rows"))
+    # One row per bucket (bounded by rows / bucket_rows), so this window is tiny.
     offsets = totals.select(
         "bucket",
         F.coalesce(F.sum("bucket_rows").over(
@@ -586,7 +596,7 @@ def number_records(combos: DataFrame, bucket_orders: int) -> DataFrame:
             .drop("bucket", "offset", "within"))
 
 
-def ingredient_list(t: PizzaTables, bucket_orders: int = RECORD_BUCKET_ORDERS,
+def ingredient_list(t: PizzaTables, bucket_rows: int = RECORD_BUCKET_ROWS,
                     include_new_extras: bool = False) -> DataFrame:
     """Per ordered pizza (record_id 1..N over all lines), '<pizza>:<toppings>' with the
     recipe minus exclusions, '2x' on extras, sorted by bare name ignoring case; a line
@@ -595,7 +605,7 @@ def ingredient_list(t: PizzaTables, bucket_orders: int = RECORD_BUCKET_ORDERS,
     combos = counted(clean_lines(t.lines), ["order_id", "pizza_id", "exclusions", "extras"])
     labels = _ingredient_labels(t, combos.select("pizza_id", "exclusions", "extras").distinct(),
                                 include_new_extras)
-    numbered = number_records(combos, bucket_orders)
+    numbered = number_records(combos, bucket_rows)
     labelled = numbered.join(
         labels,
         (numbered.pizza_id == labels.l_pizza_id)

@@ -421,7 +421,7 @@ def window_global_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = delivery.PizzaTables.load(spark, tables_dir)
     combos = counted(delivery.clean_lines(t.lines),
                      ["order_id", "pizza_id", "exclusions", "extras"])
-    numbered = delivery.number_records(combos, delivery.RECORD_BUCKET_ORDERS)
+    numbered = delivery.number_records(combos)
     return (expand_copies(numbered, "n", "first_record", "record_id")
             .select("record_id", "order_id", "pizza_id", "exclusions", "extras"))
 

@@ -25,7 +25,7 @@ def test_delivery_is_partition_independent(spark):
     for q in (delivery.ingredient_list, delivery.delivery_report, delivery.order_label):
         ok, why = rows_equal(spark_rows(q(t)), spark_rows(q(s)))
         assert ok, (q.__name__, why)
-    small = delivery.ingredient_list(s, bucket_orders=50)
+    small = delivery.ingredient_list(s, bucket_rows=40)
     ok, why = rows_equal(spark_rows(delivery.ingredient_list(t)), spark_rows(small))
     assert ok, ("bucket width", why)
 

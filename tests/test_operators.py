@@ -22,3 +22,25 @@ def test_latest_by_date_matches_struct_maximum(spark):
                            ["start_date", "plan_id"], largest=True)
     ok, why = rows_equal(spark_rows(packed), spark_rows(plain))
     assert ok, why
+
+
+def test_record_numbers_tile_the_table_with_sparse_ids(spark):
+    from bizlens.operators import counted
+
+    t = delivery.PizzaTables.load(spark, data_dir("odd"))
+    # Order ids spread far apart on purpose, as 64-bit keys may be.
+    lines = delivery.clean_lines(t.lines).withColumn(
+        "order_id", F.col("order_id") * F.lit(1_000_000_007) + F.lit(123))
+    combos = counted(lines, ["order_id", "pizza_id", "exclusions", "extras"])
+    numbered = delivery.number_records(combos, bucket_rows=500).collect()
+
+    def key(r):
+        return (r.order_id, r.pizza_id, r.exclusions is not None, r.exclusions or "",
+                r.extras is not None, r.extras or "")
+
+    expected, start = {}, 1
+    for r in sorted(combos.collect(), key=key):
+        expected[key(r)] = start
+        start += r.n
+    assert {key(r): r.first_record for r in numbered} == expected
+    assert len({r.first_record for r in numbered}) == len(numbered)
