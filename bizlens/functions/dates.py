@@ -27,10 +27,6 @@ def sunday_week_of_year(d: Column) -> Column:
     return (F.floor((F.dayofyear(d) + jan1_weekday - 2) / 7) + 1).cast("int")
 
 
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")
-
-
 def epoch_day(d: Column) -> Column:
     """Days since 1970-01-01 as a bigint, for exact day arithmetic in sums."""
     return F.datediff(d, F.lit("1970-01-01").cast("date")).cast("bigint")

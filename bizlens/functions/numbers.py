@@ -27,11 +27,6 @@ def half_up_ratio(num: Column, den: Column, scale: int, factor: int = 1) -> Colu
                   .cast(f"decimal(18,{scale})"))
 
 
-def round_half_up(x: Column, scale: int) -> Column:
-    """Half away from zero on a double (Spark's ``round``)."""
-    return F.round(x, scale)
-
-
 def format_2dp(x: Column) -> Column:
     """Report number: 2 decimals, half away from zero, comma thousands separators
     ('6.67', '1,234.50')."""
