@@ -52,12 +52,17 @@ TABLE_SCAN_SQL = "SELECT * FROM customer_nodes"
 
 def table_materialize(spark: SparkSession, tables_dir: str,
                       store_root: str | None = None) -> DataFrame:
-    """Store a query result as a new table (fails if the name exists): the recipe
-    bridge under a name unique to this run."""
-    t = delivery.PizzaTables.load(spark, tables_dir)
-    bridge = delivery.recipe_bridge(t.recipes, t.toppings).drop("position")
-    name = "pizza_recipe_bridge_" + new_version_name().replace("-", "_")
-    return TableStore(spark, store_root).create(bridge, name)
+    """Store a query result as a new table (fails if the name exists): the sales cube
+    (distinct customer, day and product with a count) under a name unique to this run."""
+    cube = counted(read_table(spark, tables_dir, "diner_sales"),
+                   ["customer_id", "order_date", "product_id"])
+    name = "diner_sales_cube_" + new_version_name().replace("-", "_")
+    return TableStore(spark, store_root).create(cube, name)
+
+
+TABLE_MATERIALIZE_SQL = """
+SELECT customer_id, order_date, product_id, COUNT(*) AS n
+FROM diner_sales GROUP BY customer_id, order_date, product_id"""
 
 
 def table_update_where(spark: SparkSession, tables_dir: str,
@@ -543,20 +548,22 @@ SELECT order_id, replace(trim(distance), 'km', '') AS distance FROM runner_order
 
 
 def string_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plan labels: '+' style concatenation (NULL price gives NULL) and CONCAT style
-    (NULL skipped)."""
-    plans = read_table(spark, tables_dir, "subscription_plans")
-    return plans.select("plan_id",
-                        F.concat("plan_name", F.lit(" at "), F.col("price").cast("string"))
-                        .alias("strict_label"),
-                        F.concat_ws("", "plan_name", F.lit(" at "), F.col("price").cast("string"))
-                        .alias("label"))
+    """A label per plan event: '+' style concatenation (a NULL price gives NULL) and
+    CONCAT style (NULL skipped)."""
+    t = subscriptions.SubsTables.load(spark, tables_dir)
+    rows = t.subscriptions.join(t.plans, "plan_id", "left")
+    price = F.col("price").cast("string")
+    return rows.select(
+        "customer_id", "start_date",
+        F.concat("plan_name", F.lit(" at "), price).alias("strict_label"),
+        F.concat_ws("", "plan_name", F.lit(" at "), price).alias("label"))
 
 
 STRING_CONCAT_SQL = """
-SELECT plan_id, plan_name || ' at ' || CAST(price AS VARCHAR) AS strict_label,
-       concat(plan_name, ' at ', CAST(price AS VARCHAR)) AS label
-FROM subscription_plans"""
+SELECT s.customer_id, s.start_date,
+       p.plan_name || ' at ' || CAST(p.price AS VARCHAR) AS strict_label,
+       concat(p.plan_name, ' at ', CAST(p.price AS VARCHAR)) AS label
+FROM subscriptions s LEFT JOIN subscription_plans p ON s.plan_id = p.plan_id"""
 
 
 def string_format_number(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -631,16 +638,19 @@ FROM pizza_orders"""
 
 
 def math_arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per product: ten points per unit, price with tax, whole halves of the price."""
-    m = read_table(spark, tables_dir, "diner_menu")
-    return m.select("product_id", (F.col("price") * 10).alias("points"),
-                    (F.col("price") * 1.2).alias("with_tax"),
-                    (F.col("price") - F.col("price") % 2).alias("even_part"))
+    """Per sale: ten points per unit of price, price with tax and the even part of the
+    price (NULL for products missing from the menu)."""
+    t = loyalty.DinerTables.load(spark, tables_dir)
+    rows = t.sales.join(t.menu, "product_id", "left")
+    return rows.select("customer_id", "product_id", (F.col("price") * 10).alias("points"),
+                       (F.col("price") * 1.2).alias("with_tax"),
+                       (F.col("price") - F.col("price") % 2).alias("even_part"))
 
 
 MATH_ARITHMETIC_SQL = """
-SELECT product_id, price * 10 AS points, price * 1.2 AS with_tax,
-       price - price % 2 AS even_part FROM diner_menu"""
+SELECT s.customer_id, s.product_id, m.price * 10 AS points, m.price * 1.2 AS with_tax,
+       m.price - m.price % 2 AS even_part
+FROM diner_sales s LEFT JOIN diner_menu m ON s.product_id = m.product_id"""
 
 
 def math_round_floor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 import pytest
 from compare import data_dir, duckdb_result, rows_equal, spark_rows
 
-from bizlens.plans import delivery
 from bizlens.plans import operations as O
 
 NAMES = [
@@ -33,7 +32,7 @@ def test_materialize_refuses_an_existing_name(spark):
 
     store = TableStore(spark)
     table = O.table_materialize(spark, data_dir("odd"))
-    ok, why = rows_equal(spark_rows(table), duckdb_result(delivery.RECIPE_BRIDGE_SQL,
+    ok, why = rows_equal(spark_rows(table), duckdb_result(O.TABLE_MATERIALIZE_SQL,
                                                           data_dir("odd")))
     assert ok, why
     store.create(table.limit(1), "bizlens_materialize_probe")
