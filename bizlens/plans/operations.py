@@ -149,17 +149,18 @@ FROM subscriptions s LEFT JOIN subscription_plans p ON s.plan_id = p.plan_id"""
 
 
 def filter_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed stays of at least a week, or in regions 1-2 ending after they start."""
+    """Closed stays that lasted a week or more, or that end before they start (the
+    dirty rows), using =, <>, <, >= with AND and OR."""
     n = read_table(spark, tables_dir, "customer_nodes")
     closed = n.end_date != F.lit(allocation.OPEN_END)
     days = F.datediff("end_date", "start_date")
-    return n.where(closed & ((days >= 7) | ((n.region_id <= 2) & (n.end_date > n.start_date))))
+    return n.where(closed & ((days >= 7) | (n.end_date < n.start_date)))
 
 
 FILTER_COMPARE_SQL = """
 SELECT * FROM customer_nodes
 WHERE end_date <> DATE '9999-12-31'
-  AND (end_date - start_date >= 7 OR (region_id <= 2 AND end_date > start_date))"""
+  AND (end_date - start_date >= 7 OR end_date < start_date)"""
 
 
 def filter_null(spark: SparkSession, tables_dir: str) -> DataFrame:
