@@ -42,7 +42,7 @@ def inverse(odd: int) -> int:
     return pow(int(odd), -1, 2**64)
 
 
-def slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``max_bytes`` of text each; a longer text stands alone."""
     sizes = np.asarray(pc.binary_length(column).fill_null(0)).astype(np.int64)
     ends = np.cumsum(sizes)
@@ -74,7 +74,7 @@ def _powers(multiplier: int, count: int) -> np.ndarray:
 
 def powers(multiplier: int, count: int) -> np.ndarray:
     """The first ``count`` powers of a multiplier; those for usual batches are kept."""
-    usual = 1 << 20
+    usual = (1 << 18) + 1
     return _powers(int(multiplier), usual)[:count] if count <= usual else \
         _powers.__wrapped__(int(multiplier), count)
 
@@ -148,13 +148,29 @@ def window_hashes(units: np.ndarray, width: int, salt: int = 1) -> np.ndarray:
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` consecutive values."""
+    """The smallest of every ``width`` consecutive values, by doubling the reach."""
     count = len(values) - width + 1
     if count <= 0:
         return values[:0]
-    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
-    padded[:len(values)] = values
-    blocks = padded.reshape(-1, width)
-    head = np.minimum.accumulate(blocks, axis=1).ravel()
-    tail = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(tail[:count], head[width - 1:width - 1 + count])
+    reach = 1
+    while 2 * reach <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[:count], values[width - reach:width - reach + count])
+
+
+class Substrings:
+    """Hashes of arbitrary byte ranges of ``data``, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        self.back = powers(inverse(MULTIPLIERS[1]), len(data) + 1)
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[data] * powers(MULTIPLIERS[1], len(data)), out=self.total[1:])
+
+    def raw(self, width: int) -> np.ndarray:
+        """Unmixed hashes of all ranges of ``width`` bytes: only their high bits are good."""
+        return (self.total[width:] - self.total[:-width]) * self.back[:len(self.total) - width]
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
+        value = (self.total[ends] - self.total[starts]) * self.back[starts]
+        return mix(value + (ends - starts + (salt << 40)).astype(np.uint64))
