@@ -55,51 +55,47 @@ def expected_counts(symbols: np.ndarray, lengths: np.ndarray, model: tuple) -> t
     order = np.argsort(-size, kind="stable")
     begin, size = begin[order], size[order]
     live = np.searchsorted(-size, -np.arange(SEGMENT), side="left")  # segments longer than t
-    weight, alphas = emit.T.copy(), []
+    alphas, scales = [], []  # one column for each segment
     for t in range(SEGMENT):
         n = live[t]
         if not n:
             break
-        alpha = (first if t == 0 else alphas[-1][:n] @ move) * weight[symbols[begin[:n] + t]]
-        alphas.append(alpha / alpha.sum(axis=1, keepdims=True))
-    moves, emits = np.zeros_like(move), np.zeros((CLASSES, STATES))
-    beta = np.ones((len(begin), STATES))
+        alpha = first[:, None] if t == 0 else move.T @ alphas[-1][:, :n]
+        alpha = alpha * emit.take(symbols[begin[:n] + t], axis=1)
+        scales.append(alpha.sum(axis=0))
+        alphas.append(alpha / scales[-1])
+    moves, emits = np.zeros_like(move), np.zeros_like(emit)
+    beta = np.ones((STATES, len(begin)))
     for t in range(len(alphas) - 1, -1, -1):
         n, seen = live[t], symbols[begin[:live[t]] + t]
-        gamma = alphas[t] * beta[:n]
-        gamma /= gamma.sum(axis=1, keepdims=True)
+        gamma = alphas[t] * beta[:, :n]
         for s in range(STATES):
-            emits[:, s] += np.bincount(seen, gamma[:, s], CLASSES)
+            emits[s] += np.bincount(seen, gamma[s], CLASSES)
         if t:
-            ahead = weight[seen] * beta[:n]
-            pair = alphas[t - 1][:n] @ move
-            scale = (pair * ahead).sum(axis=1, keepdims=True)
-            ahead /= scale
-            moves += move * (alphas[t - 1][:n].T @ ahead)
-            beta[:n] = ahead @ move.T
-        else:
-            firsts = gamma.sum(axis=0)
-    return firsts, moves, emits.T
+            ahead = emit.take(seen, axis=1) * beta[:, :n] / scales[t]
+            moves += move * (alphas[t - 1][:, :n] @ ahead.T)
+            beta[:, :n] = move @ ahead
+    return gamma.sum(axis=1), moves, emits
 
 
 def log_likelihoods(symbols: np.ndarray, lengths: np.ndarray, model: tuple) -> np.ndarray:
     """The exact natural-log probability of each text's classes."""
     first, move, emit = model
     order = np.argsort(-lengths, kind="stable")
-    begin, size, weight = (np.cumsum(lengths) - lengths)[order], lengths[order], emit.T.copy()
-    total, alpha = np.zeros(len(order)), None
+    begin, size = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    total, alpha = np.zeros(len(order)), first[:, None]
     live = np.searchsorted(-size, -np.arange(int(size[0]) if len(size) else 0), side="left")
     for t, n in enumerate(live.tolist()):
-        alpha = (np.broadcast_to(first, (n, STATES)) if t == 0 else alpha[:n] @ move) * weight[symbols[begin[:n] + t]]
-        scale = alpha.sum(axis=1)
+        alpha = (move.T @ alpha[:, :n] if t else alpha) * emit.take(symbols[begin[:n] + t], axis=1)
+        scale = alpha.sum(axis=0)
         total[:n] += np.log(scale)
-        alpha = alpha / scale[:, None]
+        alpha = alpha / scale
     out = np.empty(len(order))
     out[order] = total
     return out
 
 
-def score(docs: DataFrame, training: Column, rounds: int = 5) -> DataFrame:
+def score(docs: DataFrame, training: Column, rounds: int = 4) -> DataFrame:
     """Log10 probabilities of all texts under a model learned from some of them.
 
     ``docs`` needs ``doc_id`` and ``text``; ``training`` is a condition on ``doc_id`` (null
@@ -108,9 +104,9 @@ def score(docs: DataFrame, training: Column, rounds: int = 5) -> DataFrame:
     split at white space and A-Z folded; each text has an end token, an empty or null text
     nothing else. Without training documents every word is unknown.
     """
-    text, buckets = X.in_buckets(docs, 4 * X.BUCKET_BYTES)
+    text, buckets = X.in_buckets(docs)
     text = text.withColumn("trained", F.coalesce(training, F.lit(False)))
-    owners, by_bucket = X.owners_for(4 * buckets), text.groupBy("bucket")
+    owners, by_bucket = X.owners_for(buckets), text.groupBy("bucket")
 
     def send(table: pa.Table) -> pa.Table:
         """Each word of the bucket once, with its count in training documents."""
@@ -183,7 +179,7 @@ def score(docs: DataFrame, training: Column, rounds: int = 5) -> DataFrame:
         classify, "doc_id long, trained boolean, classes binary, n_tokens long, n_known long, "
                   "base_score double, within double").checkpoint()
 
-    def parts(batch: pa.RecordBatch, tokens: int = 2_000_000):
+    def parts(batch: pa.RecordBatch, tokens: int = 500_000):
         sizes = np.asarray(batch.column("n_tokens"))
         group = np.cumsum(sizes) // tokens
         for g in np.unique(group):
