@@ -123,7 +123,8 @@ def score(docs: DataFrame, training: Column, rounds: int = 4) -> DataFrame:
                      np.concatenate([counts, np.zeros(len(rest), np.uint32)]))
 
     def total(rows: pa.Table) -> pa.Table:
-        """Word counts for each bucket; and, for bucket -1, tokens and words of each class."""
+        """Word counts for each bucket; and one row with the tokens and words of each class,
+        marked by owner 1, which goes to any bucket."""
         sent = X.unpack(rows, np.uint32)
         every = np.concatenate([k for k, _ in sent])
         order = np.argsort(every)
@@ -138,22 +139,18 @@ def score(docs: DataFrame, training: Column, rounds: int = 4) -> DataFrame:
             known = own[X.found(own, keys)]
             replies.append((known.tobytes(), sums[np.searchsorted(keys, known)].astype(np.uint32).tobytes()))
         replies.append((b"", shares.astype(np.float64).tobytes()))
-        return pa.table([pa.array(rows.column("bucket").to_pylist() + [-1], pa.int32()),
-                         pa.array([0] * len(replies), pa.int32()),
+        return pa.table([pa.array(rows.column("bucket").to_pylist() + rows.column("bucket").to_pylist()[:1], pa.int32()),
+                         pa.array([0] * (len(replies) - 1) + [1], pa.int32()),
                          pa.array([k for k, _ in replies], pa.binary()),
                          pa.array([n for _, n in replies], pa.binary())], schema=X.ASK_SCHEMA)
 
-    counts = by_bucket.applyInArrow(send, X.ASK).groupBy("owner").applyInArrow(total, X.ASK).checkpoint()
-    shares = np.zeros(2 * CLASSES)
-    for row in counts.where("bucket = -1").select("numbers").toLocalIterator():  # one for each owner
-        shares += np.frombuffer(row.numbers)
-    ends = docs.where(F.coalesce(training, F.lit(False))).count()
-    n_train, vocabulary = int(shares[:CLASSES].sum()) + ends, int(shares[CLASSES:].sum()) + (ends > 0)
-    room = shares[:CLASSES] + shares[CLASSES:] + 1  # one place for all unknown words
-    base_room = np.log10(n_train + vocabulary + 1)
+    counts = by_bucket.applyInArrow(send, X.ASK).groupBy("owner").applyInArrow(total, X.ASK)
 
     def classify(table: pa.Table, replies: pa.Table) -> pa.Table:
-        known, known_counts = X.merged(replies, np.uint32)
+        """Each text's classes and the sums of its words' counts; class totals pass through
+        as rows with -1 tokens."""
+        totals = np.asarray(replies.column("owner")) == 1
+        known, known_counts = X.merged(replies.filter(pa.array(~totals)), np.uint32)
         column, out = table.column("text").combine_chunks(), []
         for a, b in slices(column):
             w = words(column[a:b], lower=True)
@@ -163,21 +160,30 @@ def score(docs: DataFrame, training: Column, rounds: int = 4) -> DataFrame:
             count[there] = known_counts[np.searchsorted(known, keys[there])]
             kind = (keys & np.uint64(CLASSES - 1)).astype("<u2")
             sums = [np.append(0, np.cumsum(v)) for v in
-                    (np.log10(count + 1), np.log10((count + 1) / room[kind]), count > 0)]
-            single, within, seen = (s[w.first[1:]] - s[w.first[:-1]] for s in sums)
+                    (np.log10(count + 1), count > 0)]
+            single, seen = (s[w.first[1:]] - s[w.first[:-1]] for s in sums)
             for i, (s, e) in enumerate(zip(w.first[:-1].tolist(), w.first[1:].tolist())):
                 tokens = e - s + 1
-                out.append((np.append(kind[s:e], 0).astype("<u2").tobytes(), tokens, int(seen[i]) + (ends > 0),
-                            float(single[i] + np.log10(ends + 1) - tokens * base_room), float(within[i])))
-        columns = list(zip(*out))
-        types = (pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        return pa.table([table.column("doc_id"), table.column("trained"),
-                         *(pa.array(c, t) for c, t in zip(columns, types))],
-                        names=["doc_id", "trained", "classes", "n_tokens", "n_known", "base_score", "within"])
-
-    classed = by_bucket.cogroup(counts.where("bucket >= 0").groupBy("bucket")).applyInArrow(
+                out.append((np.append(kind[s:e], 0).astype("<u2").tobytes(), tokens, int(seen[i]), float(single[i])))
+        out += [(n, -1, 0, 0.0) for n in replies.filter(pa.array(totals)).column("numbers").to_pylist()]
+        types, more = (pa.binary(), pa.int64(), pa.int64(), pa.float64()), [None] * int(totals.sum())
+        return pa.table([pa.array(table.column("doc_id").to_pylist() + more, pa.int64()),
+                         pa.array(table.column("trained").to_pylist() + more, pa.bool_()),
+                         *(pa.array(c, t) for c, t in zip(zip(*out), types))],
+                        names=["doc_id", "trained", "classes", "n_tokens", "n_known", "counted"])
+
+    classed = by_bucket.cogroup(counts.groupBy("bucket")).applyInArrow(
         classify, "doc_id long, trained boolean, classes binary, n_tokens long, n_known long, "
-                  "base_score double, within double").checkpoint()
+                  "counted double").checkpoint()
+    shares = np.zeros(2 * CLASSES)
+    for row in classed.where("n_tokens = -1").select("classes").toLocalIterator():  # one for each owner
+        shares += np.frombuffer(row.classes)
+    classed = classed.where("n_tokens > 0")
+    ends = classed.where("trained").count()
+    n_train, vocabulary = int(shares[:CLASSES].sum()) + ends, int(shares[CLASSES:].sum()) + (ends > 0)
+    room = np.log10(shares[:CLASSES] + shares[CLASSES:] + 1)  # one place for all unknown words
+    room[0] = np.log10(ends + 1)  # the end is the only word of its class
+    base_room = np.log10(n_train + vocabulary + 1)
 
     def parts(batch: pa.RecordBatch, tokens: int = 500_000):
         sizes = np.asarray(batch.column("n_tokens"))
@@ -214,9 +220,12 @@ def score(docs: DataFrame, training: Column, rounds: int = 4) -> DataFrame:
     def weigh(batches):
         for batch in batches:
             for a, b, symbols, lengths in parts(batch):
-                found = log_likelihoods(symbols, lengths, model) / LOG10 + np.asarray(batch.column("within")[a:b])
-                yield pa.record_batch([*(batch.column(c)[a:b] for c in ("doc_id", "trained", "n_tokens", "n_known")),
-                                       pa.array([n_train] * (b - a), pa.int64()), batch.column("base_score")[a:b],
+                counted = np.asarray(batch.column("counted")[a:b]) + np.log10(ends + 1)
+                within = counted - np.add.reduceat(room[symbols], np.cumsum(lengths) - lengths)
+                found = log_likelihoods(symbols, lengths, model) / LOG10 + within
+                known = np.asarray(batch.column("n_known")[a:b]) + (ends > 0)
+                yield pa.record_batch([*(batch.column(c)[a:b] for c in ("doc_id", "trained", "n_tokens")), pa.array(known),
+                                       pa.array([n_train] * (b - a), pa.int64()), pa.array(counted - lengths * base_room),
                                        pa.array(found)],
                                       names=["doc_id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

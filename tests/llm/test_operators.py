@@ -1,0 +1,173 @@
+"""Each operator against a plain computation of the same result on small rows."""
+
+import hashlib
+import math
+import os
+import re
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from bizlens.llm import (decontamination, exact_dedup, golomb, hidden_markov, near_dedup, packing,
+                         quality, substring_dedup, suffix_dedup, token_counts, url_filter)
+
+
+def plain(texts):
+    return [(r.doc_id, r.text or "") for r in texts.collect() if r.doc_id is not None]
+
+
+@pytest.mark.parametrize("window", [20, 40])
+def test_repeated_word_windows(texts, none, window):
+    seen, expected = set(), {}
+    for doc_id, text in plain(texts):
+        words = text.encode().split()
+        gone = [False] * len(words)
+        for i in range(len(words) - window + 1):
+            key = tuple(words[i:i + window])
+            if key in seen:
+                gone[i:i + window] = [True] * window
+            seen.add(key)
+        expected[doc_id] = (len(words), sum(gone), b" ".join(w for w, g in zip(words, gone) if not g).decode())
+    found = substring_dedup.remove_repeats(texts, window, bucket_bytes=4000).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found if r.doc_id} == expected
+    assert [r.kept_text for r in found if r.doc_id is None] == [""]
+    assert substring_dedup.remove_repeats(none).count() == 0
+
+
+def test_repeated_byte_strings(texts, none):
+    rows = [(r.doc_id, (r.text or "").encode()) for r in texts.collect()]
+    counts = Counter(b[i:i + 200] for _, b in rows for i in range(len(b) - 199))
+    expected = []
+    for doc_id, data in rows:
+        gone = bytearray(len(data))
+        for i in range(len(data) - 199):
+            if counts[data[i:i + 200]] > 1:
+                gone[i:i + 200] = b"\1" * 200
+        expected.append((doc_id or 0, len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))),
+                         bytes(b for b, g in zip(data, gone) if not g)))
+    found = suffix_dedup.remove_repeats(texts, bucket_bytes=4000).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
+    assert suffix_dedup.remove_repeats(none).count() == 0
+
+
+def test_golomb_round_trip():
+    for values in ([], [0], [5, 6, 7], [0, 2**43], list(range(0, 10**6, 997))):
+        assert golomb.decode(golomb.encode(np.array(values, np.uint64))).tolist() == values
+
+
+@pytest.mark.parametrize("bits", [44, 2])  # two bits make every text a suspect
+def test_exact_copies(texts, none, bits):
+    groups = defaultdict(list)
+    for r in texts.collect():
+        key = re.sub("[ \t-\r]", "", r.text or "")
+        groups[key].append((-len(r.text or ""), r.doc_id if r.doc_id is not None else math.inf))
+    expected = {(doc, min(own)[1], len(own), hashlib.sha256(key.encode()).hexdigest())
+                for key, own in groups.items() for _, doc in own if doc != math.inf}
+    found = exact_dedup.duplicates(texts, bits, bucket_bytes=4000).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in found if r.doc_id} == expected
+    assert all(r.kept == (r.doc_id == r.keep_id) for r in found)
+    assert exact_dedup.duplicates(none).count() == 0
+
+
+def test_near_copies(texts, none):
+    sets = {}
+    for doc_id, text in plain(texts):
+        words = re.sub("[A-Z]+", lambda m: m[0].lower(), text).encode().split()
+        sets[doc_id] = {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
+    group = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    group[a] = min(group[a], group[b])
+    found = near_dedup.near_duplicates(texts).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id} == \
+        {i: (len(s), group[i]) for i, s in sets.items()}
+    assert near_dedup.near_duplicates(none).count() == 0
+
+
+def test_near_copies_in_several_blocks(spark, monkeypatch):
+    """A chain in which only neighbours are similar enough, dealt over blocks of a few."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 4)
+    docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(i * 8, i * 8 + 100))) for i in range(20)],
+                                 "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+
+def test_benchmark_items_are_found(spark, texts, none):
+    item = " ".join(f"q{i}" for i in range(30))
+    edited = item.replace("q29", "other")
+    docs = texts.select("doc_id", "text").union(spark.createDataFrame(
+        [(50, f"before it {item.upper()} after"), (51, f"so {edited} on"), (52, item[:50])], "doc_id long, text string"))
+    items = spark.createDataFrame([(7, item), (8, "too short"), (9, None), (None, "")], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.contaminated(docs, items).collect()}
+    assert set(found) == {50, 51} and found[50].start_word == 2 and found[50].similarity == 1
+    assert decontamination.contaminated(none, items).count() == 0
+    assert decontamination.contaminated(docs, items.where("false")).count() == 0
+
+
+def test_scores_are_probabilities(texts, none):
+    training = F.col("doc_id") != 4
+    rows = {r.doc_id: r for r in hidden_markov.score(texts, training, rounds=2).collect()}
+    counts = Counter(w for i, t in plain(texts) if i != 4 for w in [*t.lower().encode().split(), None])
+    total, kinds = sum(counts.values()), len(counts)
+    words = [*dict(plain(texts))[4].lower().encode().split(), None]
+    assert rows[4].n_tokens == len(words) and rows[4].train_tokens == total and not rows[4].trained
+    assert rows[4].n_known == sum(counts[w] > 0 for w in words)
+    assert rows[4].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + kinds + 1)) for w in words))
+    assert all(r.score < 0 for r in rows.values())
+    assert hidden_markov.score(none, training).count() == 0
+
+
+def test_forward_recursion_against_all_paths():
+    first, move, emit = hidden_markov._start()
+    total = sum(first[a] * emit[a, 5] * move[a, b] * emit[b, 9] * move[b, c] * emit[c, 0]
+                for a in range(6) for b in range(6) for c in range(6))
+    found = hidden_markov.log_likelihoods(np.array([3, 5, 9, 0]), np.array([1, 3]), (first, move, emit))
+    assert found[1] == pytest.approx(math.log(total))
+
+
+def test_packing_restores_every_text(texts, none):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces, place = defaultdict(list), []
+    for r in packing.pack(texts, length=64).collect():
+        pieces[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
+        place += range(r.sequence_id * 64 + r.offset, r.sequence_id * 64 + r.offset + r.length)
+    assert sorted(place) == list(range(len(place)))
+    for r in texts.collect():
+        ids = tokenizer.encode(r.text or "", add_special_tokens=False).ids + [1]
+        assert [i for _, part in sorted(pieces[r.doc_id]) for i in part] == ids
+    assert packing.pack(none).count() == 0
+
+
+def test_quality_of_held_out_texts(spark, texts, none):
+    good = [(i, f"Plain words number {i} in a row, and then some more of them.", 1) for i in range(60)]
+    bad = [(i + 100, f"BUY!! {i} NOW!! ### CLICK!! HERE!! $$$", 0) for i in range(60)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
+    model = quality.fit(docs.drop("quality"), docs.select("doc_id", "quality").where("doc_id % 3 > 0"))
+    scores = {r.doc_id: r.score for r in quality.score(docs, model).collect()}
+    assert all((scores[i] >= 0.5) == bool(label) for i, _, label in good + bad)
+    assert all(0 <= r.score <= 1 for r in quality.score(texts, model).collect())
+    assert quality.score(none, quality.fit(none, docs.select("doc_id", "quality"))).count() == 0
+
+
+def test_token_counts_across_blocks(spark, scratch_dir):
+    np.array([5, 5, 1, 1, 7, 7, 7, 7, 7, 1, 9, 9], "<u2").tofile(f"{scratch_dir}/a.bin")
+    open(f"{scratch_dir}/empty.bin", "w").close()
+    found = token_counts.document_tokens(token_counts.token_files(spark, scratch_dir), end_id=1, block_bytes=4)
+    assert sorted((r.place, r.n_tokens, r.ended) for r in found.collect()) == \
+        [(0, 2, True), (1, 0, True), (2, 5, True), (3, 2, False)]
+
+
+def test_dated_lists(spark):
+    pages = spark.createDataFrame([(1, "http://a.bad.org/x", 3), (2, "http://a.bad.org/x", 5), (3, "http://bad.org:80", 9),
+                                   (4, "no host", 3), (5, None, 3), (6, "http://A.BAD.org", None), (7, "http://notbad.org", 3)],
+                                  "page_id int, url string, fetched_at int")
+    entries = spark.createDataFrame([("bad.org", 3, True), ("BAD.org", 5, False), ("bad.org", 8, True), (None, 1, True)],
+                                    "host string, changed_at int, listed boolean")
+    found = url_filter.listed_captures(pages, entries).collect()
+    assert {r.page_id for r in found if r.blocked} == {1, 3} and len(found) == 7
