@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Raw text columns spell "no value" as NULL, '' or 'null' (any case, any padding).
 NULL_SPELLINGS = ("", "null")
@@ -68,6 +69,13 @@ def parse_measure(c: Column, units: tuple[str, ...], what: str) -> Column:
                        .cast("double")))
 
 
+def measure(df: DataFrame, name: str, units: tuple[str, ...]) -> Column:
+    """Column ``name`` as a double: parsed if it is text, as it is if already a number."""
+    if isinstance(df.schema[name].dataType, StringType):
+        return parse_measure(F.col(name), units, name).alias(name)
+    return F.col(name).cast("double").alias(name)
+
+
 def parse_timestamp(c: Column, what: str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text -> zone-less timestamp; sentinels give NULL and
     unreadable text fails the job."""

@@ -1,9 +1,8 @@
 """DataFrame operators shared by the suites."""
 
-from bizlens.operators.lookup import fits_in_map, map_value, with_list_names
+from bizlens.operators.lookup import with_list_names
 from bizlens.operators.ordering import (best_per_group, counted, expand_copies,
                                         latest_by_date, positions)
 
-__all__ = ["best_per_group", "counted", "expand_copies", "fits_in_map", "latest_by_date",
-           "map_value",
-           "positions", "with_list_names"]
+__all__ = ["best_per_group", "counted", "expand_copies", "latest_by_date", "positions",
+           "with_list_names"]

@@ -1,52 +1,24 @@
-"""Lookups of small, fixed lookup tables (toppings, recipes, plans).
-
-A lookup table is shipped to every task only after its size has been checked; above
-the bound the callers use a shuffle join instead.
-"""
+"""Lookups of the ids in packed lists."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.functions import parse_id_list
 
-# Largest lookup shipped whole to every task as a map value.
-MAX_MAP_ENTRIES = 100_000
-
-
-def fits_in_map(lookup: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> bool:
-    """True when the lookup has at most ``max_entries`` rows (reads the small table)."""
-    return lookup.limit(max_entries + 1).count() <= max_entries
-
-
-def map_value(lookup: DataFrame, key: str, value: str | Column) -> Column:
-    """The whole lookup as one ``map<key, value>`` scalar (an uncorrelated scalar
-    subquery evaluated once per query). Check ``fits_in_map`` first."""
-    val = F.col(value) if isinstance(value, str) else value
-    return lookup.select(
-        F.map_from_entries(F.collect_list(F.struct(F.col(key), val)))).scalar()
-
 
 def with_list_names(df: DataFrame, list_col: str, lookup: DataFrame, key: str,
-                    value: str, out: str,
-                    max_entries: int = MAX_MAP_ENTRIES) -> DataFrame:
+                    value: str, out: str) -> DataFrame:
     """Add ``out``: the ``value`` of every id in the packed list ``list_col`` that is in
-    ``lookup``, in list order with repeats; ids missing from the lookup are skipped.
+    ``lookup``, in list order with repeats; ids missing from the lookup are skipped. An id
+    that is in the lookup twice gives both values.
 
-    Small lookup: a map scalar and a per-row ``transform`` (no shuffle of ``df``).
-    Large lookup: distinct list texts are exploded, joined to the lookup and folded
-    back into arrays, then joined to ``df`` by the list text.
+    Distinct list texts are exploded, joined to the lookup and folded back into arrays,
+    then joined to ``df`` by the list text. NULL lists, often the most common, are spread
+    over the join's partitions by a key that no list has.
     """
-    if fits_in_map(lookup, max_entries):
-        holder = f"_{out}_map"
-        named = df.withColumn(holder, map_value(lookup, key, value))
-        names = F.filter(
-            F.transform(parse_id_list(F.col(list_col)),
-                        lambda i: F.try_element_at(F.col(holder), i)),
-            lambda n: n.isNotNull())
-        return named.withColumn(out, names).drop(holder)
-    lists = df.select(F.col(list_col).alias("_list")).distinct()
+    lists = df.where(F.col(list_col).isNotNull()).select(F.col(list_col).alias("_list")).distinct()
     tokens = lists.select("_list", F.posexplode(parse_id_list(F.col("_list")))
                           .alias("_pos", "_id"))
     folded = (tokens.join(lookup.select(F.col(key).alias("_id"), F.col(value).alias("_v")),
@@ -54,6 +26,8 @@ def with_list_names(df: DataFrame, list_col: str, lookup: DataFrame, key: str,
               .groupBy("_list")
               .agg(F.sort_array(F.collect_list(F.struct("_pos", "_v"))).alias("_s"))
               .select("_list", F.col("_s._v").alias(out)))
-    joined = df.join(folded, F.col(list_col).eqNullSafe(F.col("_list")), "left")
+    no_list = F.concat(F.lit("\0"), F.spark_partition_id().cast("string"))
+    joined = (df.withColumn("_key", F.coalesce(F.col(list_col), no_list))
+              .join(folded, F.col("_key") == F.col("_list"), "left"))
     return (joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
-            .drop("_list"))
+            .drop("_list", "_key"))

@@ -57,6 +57,30 @@ def closed_stays(t: BankTables) -> DataFrame:
             .withColumn("days", F.datediff("end_date", "start_date")))
 
 
+def nodes_by_region_id(t: BankTables, regions: DataFrame) -> DataFrame:
+    """Allocation rows per region with its name, in id order; regions without rows, and
+    rows of unknown regions, are left out."""
+    return (nodes_by_region(t).join(regions, "region_id").orderBy("region_id")
+            .select("region_id", "region_name", F.col("num_nodes").alias("total_nodes")))
+
+
+NODES_BY_REGION_ID_SQL = """
+SELECT n.region_id, r.region_name, COUNT(*) AS total_nodes
+FROM customer_nodes n JOIN regions r ON n.region_id = r.region_id
+GROUP BY n.region_id, r.region_name ORDER BY n.region_id"""
+
+
+def nodes_by_region_named(t: BankTables, regions: DataFrame) -> DataFrame:
+    """Allocation rows per region name; regions that share a name count together."""
+    return (nodes_by_region(t).join(regions, "region_id").groupBy("region_name")
+            .agg(F.sum("num_nodes").alias("num_nodes")))
+
+
+NODES_BY_REGION_NAMED_SQL = """
+SELECT r.region_name, COUNT(*) AS num_nodes
+FROM customer_nodes n JOIN regions r ON n.region_id = r.region_id GROUP BY r.region_name"""
+
+
 def unique_nodes(t: BankTables) -> DataFrame:
     return t.nodes.agg(F.count_distinct("node_id").alias("unique_nodes"))
 
@@ -264,6 +288,13 @@ def _last_report_month(t: BankTables) -> Column:
     return report_months(t).agg(F.max("month")).scalar()
 
 
+def _in_report_months(df: DataFrame, t: BankTables) -> DataFrame:
+    """Rows whose ``month`` is reported. The months are one value of at most twelve dates,
+    so no rows are shuffled by month."""
+    months = report_months(t).agg(F.collect_set("month")).scalar()
+    return df.where(F.array_contains(months, F.col("month")))
+
+
 def month_grid(t: BankTables) -> DataFrame:
     """Per customer, every calendar month from their first transaction month to the
     table's last report month, with the closing balance at each month end (months
@@ -272,9 +303,11 @@ def month_grid(t: BankTables) -> DataFrame:
                                     F.trunc("txn_date", "month").alias("month")) \
         .agg(F.sum("signed_amount").alias("net"))
     first = monthly.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+    # Customers who start after the last report month have no months.
+    last = _last_report_month(t)
     grid = first.select("customer_id", F.explode(F.sequence(
-        F.col("first_month"), _last_report_month(t), F.expr("INTERVAL 1 MONTH")))
-        .alias("month"))
+        F.col("first_month"), F.greatest(F.col("first_month"), last),
+        F.expr("INTERVAL 1 MONTH"))).alias("month")).where(F.col("month") <= last)
     w = (Window.partitionBy("customer_id").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (grid.join(monthly, ["customer_id", "month"], "left")
@@ -286,7 +319,7 @@ def month_grid(t: BankTables) -> DataFrame:
 def closing_balance(t: BankTables) -> DataFrame:
     """Each customer's closing balance at the end of every report month from their
     first transaction month to the last month of the table."""
-    grid = month_grid(t).join(report_months(t), "month", "left_semi")
+    grid = _in_report_months(month_grid(t), t)
     return grid.select("customer_id", F.last_day("month").alias("month_end"),
                        "closing_balance")
 
@@ -301,14 +334,16 @@ FROM cust c JOIN months m ON m.month >= CAST(date_trunc('month', c.first_day) AS
 
 def balance_growth_share(t: BankTables) -> DataFrame:
     """Percent of customers whose closing balance grew by more than 5% from their
-    first month to the last month of the table (first month positive)."""
+    first month to the last month of the table (first month positive). NULL without
+    customers."""
     grid = closing_balance(t)
     per = grid.groupBy("customer_id").agg(
         F.min_by("closing_balance", "month_end").alias("first"),
         F.max_by("closing_balance", "month_end").alias("last"))
     grew = (F.col("first") > 0) & (F.col("last") * 100 > F.col("first") * 105)
-    agg = per.agg(F.count_if(grew).alias("g"), F.count(F.lit(1)).alias("n"))
-    return agg.select((F.lit(100.0) * F.col("g") / F.col("n")).alias("pct_customers"))
+    customers = t.txns.agg(F.count_distinct("customer_id")).scalar()
+    return per.agg(F.count_if(grew).alias("g")).select(
+        (F.lit(100.0) * F.col("g") / F.nullif(customers, F.lit(0))).alias("pct_customers"))
 
 
 BALANCE_GROWTH_SHARE_SQL = "WITH " + TXNS_CTE + """,
@@ -368,7 +403,7 @@ def allocation_avg_30d(t: BankTables, window_days: int = 30) -> DataFrame:
     gap = F.datediff(F.col("month"), F.col("txn_date"))
     recent = recent.where(gap < window_days).select(
         "customer_id", "month", (-F.col("net") * (F.lit(window_days) - gap)).alias("part"))
-    per = (carried.unionByName(recent).join(months, "month", "left_semi")
+    per = (_in_report_months(carried.unionByName(recent), t)
            .groupBy("month", "customer_id").agg(F.sum("part").alias("s")))
     contrib = per.select("month", F.greatest(F.col("s") / F.lit(float(window_days)),
                                              F.lit(0.0)).alias("c"))
@@ -606,6 +641,14 @@ def bank_closing_balance(spark, tables_dir):
     return closing_balance(_t(spark, tables_dir))
 
 
+def bank_nodes_by_region_id(spark, tables_dir):
+    return nodes_by_region_id(_t(spark, tables_dir), read_table(spark, tables_dir, "regions"))
+
+
+def bank_nodes_by_region_named(spark, tables_dir):
+    return nodes_by_region_named(_t(spark, tables_dir), read_table(spark, tables_dir, "regions"))
+
+
 def bank_balance_growth_share(spark, tables_dir):
     return balance_growth_share(_t(spark, tables_dir))
 

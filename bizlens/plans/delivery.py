@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import (DISTANCE_UNITS, DURATION_UNITS, format_2dp, half_up_ratio,
-                               minutes_crossed, null_if_sentinel, parse_id_list,
-                               parse_measure, parse_timestamp, sunday_week_of_year,
+                               measure, minutes_crossed, null_if_sentinel,
+                               parse_id_list, parse_timestamp, sunday_week_of_year,
                                trunc_div)
 from bizlens.operators import counted, expand_copies, with_list_names
 from bizlens.sources import TableStore, read_table
@@ -74,10 +74,8 @@ def clean_deliveries(deliveries: DataFrame) -> DataFrame:
         "order_id", "runner_id",
         parse_timestamp(F.col("pickup_time").cast("string"), "pickup_time")
         .alias("pickup_time"),
-        parse_measure(F.col("distance").cast("string"), DISTANCE_UNITS, "distance")
-        .alias("distance"),
-        parse_measure(F.col("duration").cast("string"), DURATION_UNITS, "duration")
-        .alias("duration"),
+        measure(deliveries, "distance", DISTANCE_UNITS),
+        measure(deliveries, "duration", DURATION_UNITS),
         null_if_sentinel(F.col("cancellation")).alias("cancellation"))
 
 
@@ -335,10 +333,18 @@ def runner_signups(runners: DataFrame, week_origin=None) -> DataFrame:
     if week_origin is not None:
         days = F.datediff(F.col("registration_date"), F.lit(week_origin))
         week = (F.floor(days / 7) + 1).cast("int")
-    return (runners.groupBy(week.alias("week_of_year"))
+    return (runners.where(F.col("registration_date").isNotNull()).groupBy(week.alias("week_of_year"))
             .agg(F.count(F.lit(1)).alias("runners_signed_up")))
 
 
+RUNNER_SIGNUPS_SQL = """
+SELECT CAST((dayofyear(registration_date)
+             + dayofweek(date_trunc('year', registration_date)) - 1) // 7 + 2 AS INTEGER)
+         AS week_of_year,
+       COUNT(*) AS runners_signed_up
+FROM runners WHERE registration_date IS NOT NULL GROUP BY 1"""
+
+
 # ---------------------------------------------------------------- courier metrics
 
 def avg_pickup(t: PizzaTables, per_order: bool = False) -> DataFrame:
@@ -1027,6 +1033,10 @@ def pizza_ratings_replace(spark, tables_dir, store_root=None):
     return replace_ratings(_t(spark, tables_dir).ratings, TableStore(spark, store_root))
 
 
+def pizza_runner_signups(spark, tables_dir):
+    return runner_signups(read_table(spark, tables_dir, "runners"))
+
+
 def pizza_add_menu_item(spark, tables_dir, store_root=None, new_id: int = 5,
                         new_name: str = "Supreme"):
     """Store the menu names and recipe bridge from the raw tables, then add a pizza

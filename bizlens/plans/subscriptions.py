@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import epoch_day, half_up_ratio, trunc_div
 from bizlens.operators import counted, expand_copies, latest_by_date, positions
-from bizlens.sources import TableStore, cut_lineage, read_table
+from bizlens.sources import TableStore, read_table
 
 TRIAL, STARTER, PREMIUM, ANNUAL, CHURN = 0, 1, 2, 3, 4
 HORIZON = dt.date(2020, 12, 31)
@@ -252,6 +252,7 @@ def post_trial_mix(t: SubsTables, with_count: bool = False,
     n = _max_customer_id(t, distinct_customers)
     cols = [F.col("c").alias("num_customers")] if with_count else []
     return (counts.join(t.plans, "plan_id", "inner")
+            .groupBy("plan_name").agg(F.sum("c").alias("c"))
             .select("plan_name", *cols,
                     half_up_ratio(F.col("c"), n, 2, factor=100).alias("pct")))
 
@@ -495,9 +496,8 @@ def payments(t: SubsTables, horizon: dt.date = HORIZON, anchored: bool = False,
     anchors = (g.where(F.col("start_date") <= h)
                .select("customer_id", "plan_id", F.col("start_date").alias("payment_date"),
                        F.col("first_pos").alias("first_seq"), F.col("n").alias("mult")))
-    # The payment rows sit four shuffles from the scan; continue from a written copy.
-    compact = cut_lineage(anchors.unionByName(later).join(
-        t.plans.select("plan_id", "plan_name", "price"), "plan_id", "inner"))
+    compact = anchors.unionByName(later).join(
+        t.plans.select("plan_id", "plan_name", "price"), "plan_id", "inner")
     w = Window.partitionBy("customer_id").orderBy("payment_date", "first_seq")
     ordered = (positions(compact, ["customer_id"], ["payment_date", "first_seq"],
                          count_col="mult", first_name="first_order")

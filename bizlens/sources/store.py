@@ -22,29 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder: ``spark.checkpoint.dir`` if set, else the
-    context's checkpoint folder, else a ``bizlens`` folder in the SQL warehouse."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    context's checkpoint folder. Without either, nothing says where executors can share
+    files, and this fails."""
+    value = (spark.conf.get("spark.checkpoint.dir", None)
+             or spark.sparkContext.getCheckpointDir())
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "(or pass an explicit folder) before storing tables")
-        value = f"{warehouse.rstrip('/')}/bizlens"
+        raise RuntimeError("spark.checkpoint.dir is not set: point it at storage that all "
+                           "executors share, or pass an explicit folder")
     return value.rstrip("/")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's reliable checkpoint folder and continue from the
-    written copy, so a lost executor never forces a recompute from the raw scans.
-    Returns ``df`` unchanged when the session names no checkpoint folder."""
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
-    return df.checkpoint(eager=True)
-
-
 def new_version_name() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"v{stamp}-{uuid.uuid4().hex[:12]}"

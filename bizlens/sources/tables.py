@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "pizza_ratings": _schema(("order_id", _L), ("rating", _I)),
     "pizza_recipes": _schema(("pizza_id", _I), ("pizza_name", _S), ("toppings", _S)),
     "pizza_toppings": _schema(("topping_id", _I), ("topping_name", _S)),
+    "runners": _schema(("runner_id", _L), ("registration_date", _D)),
     # Subscriptions
     "subscription_plans": _schema(
         ("plan_id", _I), ("plan_name", _S), ("price", T.DecimalType(18, 2))),
@@ -43,6 +44,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "customer_nodes": _schema(
         ("customer_id", _L), ("region_id", _I), ("node_id", _I), ("start_date", _D),
         ("end_date", _D)),
+    "regions": _schema(("region_id", _L), ("region_name", _S)),
     "customer_transactions": _schema(
         ("customer_id", _L), ("txn_date", _D), ("txn_type", _S), ("txn_amount", _L)),
 }

@@ -137,6 +137,13 @@ def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[str | None, i
     return best, covered
 
 
+def _last_commit(spark: SparkSession, state_dir: str) -> int:
+    """The last batch in the streaming query's commit log (-1: none)."""
+    root, fs = _fs(spark, f"{state_dir}/checkpoint/commits")
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return max((int(n) for n in names if n.isdigit()), default=-1)
+
+
 def current_rows(spark: SparkSession, state_dir: str, schema) -> DataFrame:
     """The winning ``cur`` per customer: the newest snapshot plus the change batches
     after it (older batch partitions are pruned by folder)."""
@@ -156,13 +163,15 @@ def current_rows(spark: SparkSession, state_dir: str, schema) -> DataFrame:
 
 def compact(spark: SparkSession, state_dir: str) -> str | None:
     """Write the current winners as a new snapshot covering every batch so far, so
-    later reads skip the older change batches. Safe to run at any time: an interrupted
+    later reads skip the older change batches. Covers only batches that the stream has
+    committed, so rows of a batch still being written are never skipped. An interrupted
     compaction leaves no _SUCCESS marker and is ignored."""
     changes_dir = f"{state_dir}/changes"
     if not _is_dir(spark, changes_dir):
         return None
-    covered = spark.read.parquet(changes_dir).agg(F.max("batch_id")).first()[0]
-    if covered is None or covered <= _latest_snapshot(spark, state_dir)[1]:
+    written = spark.read.parquet(changes_dir).agg(F.max("batch_id")).first()[0]
+    covered = min(-1 if written is None else written, _last_commit(spark, state_dir))
+    if covered <= _latest_snapshot(spark, state_dir)[1]:
         return None
     current = current_rows(spark, state_dir, None)
     path = f"{state_dir}/snapshots/upto={covered}-{new_version_name()}"

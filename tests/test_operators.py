@@ -5,14 +5,11 @@ from bizlens.operators import best_per_group, latest_by_date, with_list_names
 from bizlens.plans import delivery
 
 
-def test_list_names_join_path_matches_map_path(spark):
-    t = delivery.PizzaTables.load(spark, data_dir("odd"))
-    lines = delivery.clean_lines(t.lines).select("order_id", "extras")
-    by_map = with_list_names(lines, "extras", t.toppings, "topping_id", "topping_name", "n")
-    by_join = with_list_names(lines, "extras", t.toppings, "topping_id", "topping_name", "n",
-                              max_entries=0)
-    ok, why = rows_equal(spark_rows(by_map), spark_rows(by_join))
-    assert ok, why
+def test_list_names_keep_order_repeats_and_double_ids(spark):
+    lines = spark.createDataFrame([(1, "2, 1,2"), (2, None), (3, "9"), (4, "3")], "id int, extras string")
+    names = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "d")], "k int, v string")
+    found = {r.id: r.n for r in with_list_names(lines, "extras", names, "k", "v", "n").collect()}
+    assert found == {1: ["b", "a", "b"], 2: [], 3: [], 4: ["c", "d"]}
 
 
 def test_latest_by_date_matches_struct_maximum(spark):
