@@ -151,8 +151,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         .dropDuplicates(["doc_id"])
     banded = single.select("doc_id", F.explode("bands").alias("band"))
     smallest = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    families = components(banded.join(smallest.select("band", "a"), "band").where("a < doc_id")
-                          .select("a", F.col("doc_id").alias("b")))
+    # A node and the first nodes of its bands (32 at most) are tied to the smallest of them.
+    # Members of a large family mostly share these, so few distinct links remain.
+    near = (banded.join(smallest.select("band", "a"), "band").where("a < doc_id")
+            .groupBy("doc_id").agg(F.collect_set("a").alias("firsts")))
+    families = components(near.select(
+        F.array_min("firsts").alias("a"),
+        F.explode(F.array_append("firsts", F.col("doc_id"))).alias("b")).where("a < b"))
 
     members = families.join(single.select("doc_id", "n_shingles", "sketch"), families.node == F.col("doc_id")) \
         .select("doc_id", "component", "n_shingles", "sketch")
