@@ -7,9 +7,10 @@ count as often as they occur).
 1. A filter of fixed size holds, for each hashed shingle of the benchmark, the lengths of the
    items that have it. Windows in which too few shingles belong to an item of their length
    cannot reach the similarity, and are dropped where the text lies.
-2. The others get a SimHash fingerprint. An index over its four blocks of 16 bits lists each
-   item under every block value within three bits, so that every item within a distance of
-   15 bits is found: one of the four blocks then differs in three bits or fewer.
+2. The others get a SimHash fingerprint. An index over its five blocks lists each item under
+   every block value within three bits, so that every item within a distance of 19 bits is
+   found: one of the five blocks then differs in three bits or fewer. Each distinct
+   fingerprint is looked up once, however many documents have it.
 3. Candidates within that distance are confirmed by their exact weighted similarity.
 """
 
@@ -19,15 +20,20 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.hashing import mix, slices, window_hashes, words
 
 FILTER_BITS = 20
-RADIUS = 15
-BLOCK_FLIPS = np.array([sum(1 << b for b in c) for k in range(RADIUS // 4 + 1)
-                        for c in combinations(range(16), k)], np.int64)
+#: First bit and number of bits of each block of a fingerprint.
+BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+FLIPS = 3
+RADIUS = len(BLOCKS) * (FLIPS + 1) - 1
+#: For each block, the masks that change up to FLIPS of its bits.
+MASKS = [np.array([sum(1 << b for b in c) for k in range(FLIPS + 1) for c in combinations(range(size), k)])
+         for _, size in BLOCKS]
 
 
 def simhash(shingles: np.ndarray) -> int:
@@ -45,8 +51,16 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(left, right).sum() / np.maximum(left, right).sum())
 
 
-def _blocks(column: str) -> Column:
-    return F.array(*[F.shiftrightunsigned(F.col(column), 16 * i).bitwiseAND(0xFFFF) for i in range(4)])
+def nearby_keys(mark: int) -> np.ndarray:
+    """The keys (block number and value) under which the index lists a fingerprint."""
+    return np.concatenate([i << 13 | (mark >> at & (1 << size) - 1) ^ masks
+                           for i, ((at, size), masks) in enumerate(zip(BLOCKS, MASKS))])
+
+
+def _keys(mark: Column) -> Column:
+    """A fingerprint's own key in each block."""
+    return F.array(*[F.shiftrightunsigned(mark, at).bitwiseAND((1 << size) - 1) + (i << 13)
+                     for i, (at, size) in enumerate(BLOCKS)])
 
 
 def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -54,26 +68,30 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold:
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``. Returns
     doc_id, item_id, similarity, start_word and n_words of the window; documents without a
-    match don't appear. Words are split at white space and A-Z folded. Items shorter than a
-    shingle, null texts and null document ids match nothing.
+    match don't appear. Words are split at white space, and case is ignored in any script.
+    Items shorter than a shingle, null texts and null ids match nothing.
     """
+    # windows of equal length at this similarity share at least this part of their shingles
+    part = 2 * threshold / (1 + threshold) - 1e-9
+
     def read_items(batches):
         for batch in batches:
-            texts, out = batch.column("text"), {"item_id": [], "n_words": [], "shingles": [], "mark": []}
+            texts, out = pc.utf8_lower(batch.column("text")), {"item_id": [], "n_words": [], "shingles": [], "mark": [], "keys": []}
             for i in range(len(texts)):
-                w = words(texts[i:i + 1], lower=True)
+                w = words(texts[i:i + 1])
                 own = window_hashes(w.hashes, shingle)
                 if len(own):
                     out["item_id"].append(batch.column("item_id")[i].as_py())
                     out["n_words"].append(len(w.hashes))
                     out["shingles"].append(own.tobytes())
                     out["mark"].append(simhash(own))
+                    out["keys"].append(nearby_keys(out["mark"][-1]))
             yield pa.RecordBatch.from_pydict(out, schema=item_schema)
 
     item_schema = pa.schema([("item_id", pa.int64()), ("n_words", pa.int32()),
-                             ("shingles", pa.binary()), ("mark", pa.int64())])
+                             ("shingles", pa.binary()), ("mark", pa.int64()), ("keys", pa.list_(pa.int64()))])
     known = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(read_items, "item_id long, n_words int, shingles binary, mark long")
+        .mapInArrow(read_items, "item_id long, n_words int, shingles binary, mark long, keys array<long>")
 
     def filtered(table: pa.Table) -> pa.Table:
         cells = {}
@@ -95,20 +113,20 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold:
         for batch in batches:
             out = {"doc_id": [], "start_word": [], "n_words": [], "shingles": [], "mark": []}
             for a, b in slices(batch.column("text")):
-                w = words(batch.column("text")[a:b], lower=True)
+                w = words(pc.utf8_lower(batch.column("text")[a:b]))
                 every = window_hashes(w.hashes, shingle)
                 held = lengths_of[every & np.uint64((1 << FILTER_BITS) - 1)]
                 hits = np.append(0, np.cumsum(held != 0))
                 last = np.minimum(np.maximum(w.first[1:] - shingle + 1, w.first[:-1]), len(every))
                 some = hits[last] - hits[np.minimum(w.first[:-1], len(every))]
-                for i in np.flatnonzero(some >= threshold * max(1, min(sizes, default=1) - shingle + 1)):
+                for i in np.flatnonzero(some >= part * max(1, min(sizes, default=1) - shingle + 1)):
                     start, own = w.first[i], held[w.first[i]:last[i]]
                     for n in sizes:
                         wide = n - shingle + 1
                         if wide > len(own):
                             continue
                         fits = np.append(0, np.cumsum((own >> np.uint64(n % 64)) & np.uint64(1)).astype(np.int64))
-                        for s in np.flatnonzero(fits[wide:] - fits[:-wide] >= threshold * wide).tolist():
+                        for s in np.flatnonzero(fits[wide:] - fits[:-wide] >= part * wide).tolist():
                             shingles = every[start + s:start + s + wide]
                             out["doc_id"].append(batch.column("doc_id")[a + i].as_py())
                             out["start_word"].append(s)
@@ -121,17 +139,17 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold:
                                ("shingles", pa.binary()), ("mark", pa.int64())])
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .where("doc_id is not null and text is not null") \
-        .mapInArrow(windows, "doc_id long, start_word long, n_words int, shingles binary, mark long")
-
-    flips = F.array(*[F.lit(int(f)) for f in BLOCK_FLIPS])
-    index = (known.select("item_id", "n_words", F.col("shingles").alias("item_shingles"), F.col("mark").alias("item_mark"),
-                          F.posexplode(_blocks("mark")).alias("block", "value"))
-             .withColumn("flip", F.explode(flips))
-             .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip"))
-    near = (marked.withColumn("value", _blocks("mark"))
-            .select("doc_id", "start_word", "n_words", "shingles", "mark", F.posexplode("value").alias("block", "value"))
-            .join(index, ["n_words", "block", "value"])
-            .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS))
+        .mapInArrow(windows, "doc_id long, start_word long, n_words int, shingles binary, mark long") \
+        .checkpoint()
+
+    index = known.select("item_id", "n_words", F.col("mark").alias("item_mark"), F.explode("keys").alias("key"))
+    candidates = (marked.select("n_words", "mark").distinct()
+                  .select("n_words", "mark", F.explode(_keys(F.col("mark"))).alias("key"))
+                  .join(index, ["n_words", "key"])
+                  .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS)
+                  .select("n_words", "mark", "item_id").distinct())
+    near = (marked.join(candidates, ["n_words", "mark"])
+            .join(known.select("item_id", "n_words", F.col("shingles").alias("item_shingles")), ["item_id", "n_words"]))
 
     def confirm(batches):
         for batch in batches:
