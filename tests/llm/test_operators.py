@@ -97,8 +97,8 @@ def test_near_copies_in_several_blocks(spark, monkeypatch):
 
 
 def test_benchmark_items_are_found(spark, texts, none):
-    item = " ".join(f"q{i}" for i in range(30))
-    edited = item.replace("q29", "other")
+    item = " ".join(f"qé{i}" for i in range(30))
+    edited = item.replace("qé29", "other")
     docs = texts.select("doc_id", "text").union(spark.createDataFrame(
         [(50, f"before it {item.upper()} after"), (51, f"so {edited} on"), (52, item[:50])], "doc_id long, text string"))
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None), (None, "")], "item_id long, text string")
@@ -108,6 +108,19 @@ def test_benchmark_items_are_found(spark, texts, none):
     assert decontamination.contaminated(docs, items.where("false")).count() == 0
 
 
+def test_index_lists_every_fingerprint_in_reach():
+    """Whatever bits differ, up to the radius, one block has a key in common."""
+    random = np.random.default_rng(3)
+    mark = int(random.integers(-2**63, 2**63 - 1))
+    listed = set(decontamination.nearby_keys(mark).tolist())
+    for _ in range(200):
+        other = mark
+        for bit in random.choice(64, decontamination.RADIUS, replace=False).tolist():
+            other ^= 1 << bit
+        own = {i << 13 | other >> at & (1 << size) - 1 for i, (at, size) in enumerate(decontamination.BLOCKS)}
+        assert own & listed
+
+
 def test_scores_are_probabilities(texts, none):
     training = F.col("doc_id") != 4
     rows = {r.doc_id: r for r in hidden_markov.score(texts, training, rounds=2).collect()}
