@@ -334,18 +334,19 @@ PROMO_POINTS_UNTIL_SQL = PROMO_POINTS_SQL.replace(
     "GROUP BY s.customer_id", "WHERE s.order_date <= DATE '2021-01-31'\nGROUP BY s.customer_id")
 
 
-def _flagged_cube(t: DinerTables) -> DataFrame:
-    cube = sales_cube(t).join(t.members, "customer_id", "left")
+def _flagged(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """Sales (single or collapsed) with whether the customer was a member at the time."""
+    joined = sales.join(members, "customer_id", "left")
     member = F.when(F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date")),
                     F.lit("N")).otherwise(F.lit("Y"))
-    return cube.withColumn("member", member)
+    return joined.withColumn("member", member)
 
 
 def member_flag(t: DinerTables) -> DataFrame:
     """Every sale (repeats kept) with name, price and whether the customer was a
     member at the time ('Y' from the join day on; a member's undated sale is 'Y')."""
-    return (expand_copies(_flagged_cube(t))
-            .select("customer_id", "order_date", "product_name", "price", "member"))
+    return _flagged(priced_sales(t), t.members) \
+        .select("customer_id", "order_date", "product_name", "price", "member")
 
 
 MEMBER_FLAG_SQL = """
@@ -364,7 +365,7 @@ def member_ranking(t: DinerTables) -> DataFrame:
     rank = 1 + the number of the customer's member-time sales on earlier dates: a
     running sum of cube counts over a range frame on the day number, so one window over
     the (calendar-bounded) cube replaces a per-day aggregate and a join back."""
-    flagged = _flagged_cube(t)
+    flagged = _flagged(sales_cube(t), t.members)
     day = F.coalesce(F.datediff("order_date", F.lit("1970-01-01").cast("date")),
                      F.lit(-(1 << 30)))
     earlier = (Window.partitionBy("customer_id", "member").orderBy(day)
@@ -378,11 +379,14 @@ def member_ranking(t: DinerTables) -> DataFrame:
 
 
 MEMBER_RANKING_SQL = """
-WITH flagged AS (""" + MEMBER_FLAG_SQL + """)
-SELECT *, CASE WHEN member = 'Y' THEN RANK() OVER (
-            PARTITION BY customer_id, member ORDER BY order_date ASC NULLS FIRST) END
-          AS ranking
-FROM flagged
+WITH sold AS (SELECT *, COALESCE(order_date, DATE '0001-01-01') AS day FROM (""" + MEMBER_FLAG_SQL + """)),
+member_days AS (
+  SELECT customer_id, day, COUNT(*) AS items FROM sold WHERE member = 'Y' GROUP BY customer_id, day)
+SELECT customer_id, order_date, product_name, price, member,
+       CASE WHEN member = 'Y' THEN 1 + COALESCE((
+         SELECT CAST(SUM(items) AS BIGINT) FROM member_days d
+         WHERE d.customer_id = sold.customer_id AND d.day < sold.day), 0) END AS ranking
+FROM sold
 """
 
 

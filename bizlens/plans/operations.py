@@ -14,12 +14,12 @@ millions of rows would otherwise put that whole partition in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import (DISTANCE_UNITS, DURATION_UNITS, format_2dp, minutes_crossed,
                                norm_type, null_if_sentinel, parse_id_list, strip_ws,
-                               sunday_week_of_year)
+                               sunday_week_of_year, trunc_div)
 from bizlens.operators import counted, expand_copies, with_list_names
 from bizlens.plans import allocation, delivery, loyalty, subscriptions
 from bizlens.sources import TableStore, read_table
@@ -291,16 +291,15 @@ JOIN_LATERAL_SPLIT_SQL = "WITH " + delivery.LINES_CTE + f"""
 SELECT order_id, pizza_id, unnest({delivery.ids_sql('extras')}) AS topping_id FROM lines"""
 
 
-def _combo_toppings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = delivery.PizzaTables.load(spark, tables_dir)
-    combos = counted(delivery.clean_lines(t.lines), ["pizza_id", "exclusions", "extras"])
-    return combos.join(delivery.recipe_bridge(t.recipes, t.toppings), "pizza_id", "inner")
+def _combos(t: delivery.PizzaTables) -> DataFrame:
+    return counted(delivery.clean_lines(t.lines), ["pizza_id", "exclusions", "extras"])
 
 
 def join_exists_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct line and recipe topping, whether the topping is also an extra
     (a flag, never a multiplier), with the number of such lines."""
-    rows = _combo_toppings(spark, tables_dir)
+    t = delivery.PizzaTables.load(spark, tables_dir)
+    rows = _combos(t).join(delivery.recipe_bridge(t.recipes, t.toppings), "pizza_id", "inner")
     flag = F.array_contains(parse_id_list(F.col("extras")), F.col("topping_id"))
     return rows.select("pizza_id", "exclusions", "extras", "topping_id", "n",
                        flag.alias("is_extra"))
@@ -316,10 +315,12 @@ FROM combos c JOIN named_bridge b ON c.pizza_id = b.pizza_id"""
 def join_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct line, the recipe toppings that are not excluded (an anti join
     against the line's exclusion tokens)."""
-    rows = _combo_toppings(spark, tables_dir)
+    t = delivery.PizzaTables.load(spark, tables_dir)
+    combos = _combos(t)
+    rows = combos.join(delivery.recipe_bridge(t.recipes, t.toppings), "pizza_id", "inner")
     keys = ["pizza_id", "exclusions", "extras", "topping_id"]
-    excluded = rows.select("pizza_id", "exclusions", "extras",
-                           F.explode(parse_id_list(F.col("exclusions"))).alias("topping_id")) \
+    excluded = combos.select("pizza_id", "exclusions", "extras",
+                             F.explode(parse_id_list(F.col("exclusions"))).alias("topping_id")) \
         .toDF(*[f"x_{k}" for k in keys])
     cond = [F.col(k).eqNullSafe(F.col(f"x_{k}")) for k in keys]
     kept = rows.join(excluded, cond, "left_anti")
@@ -451,10 +452,7 @@ WINDOW_LEAD_SQL = ("SELECT customer_id, seq, plan_id, next_plan_id, next_start_d
 
 def window_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each journey event with the previous event's plan (NULL on the first)."""
-    j = subscriptions.journey(subscriptions.SubsTables.load(spark, tables_dir))
-    w = Window.partitionBy("customer_id").orderBy("seq")
-    return j.select("customer_id", "seq", "plan_id",
-                    F.lag("plan_id", 1).over(w).alias("prev_plan_id"))
+    return subscriptions.previous_plans(subscriptions.SubsTables.load(spark, tables_dir))
 
 
 WINDOW_LAG_SQL = ("SELECT customer_id, seq, plan_id, LAG(plan_id) OVER ("
@@ -527,8 +525,8 @@ UNION ALL SELECT * FROM subscriptions WHERE plan_id = 4"""
 def expand_date_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The billing dates of every paid journey row up to the horizon (dates step from
     the previous date, so they drift after short months), without amounts."""
-    p = subscriptions.payments(subscriptions.SubsTables.load(spark, tables_dir))
-    return p.select("customer_id", "plan_id", "payment_date")
+    dates = subscriptions.billing_dates(subscriptions.SubsTables.load(spark, tables_dir))
+    return expand_copies(dates, "mult").select("customer_id", "plan_id", "payment_date")
 
 
 EXPAND_DATE_SERIES_SQL = ("SELECT customer_id, plan_id, payment_date FROM ("
@@ -639,18 +637,23 @@ FROM pizza_orders"""
 
 
 def math_arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per sale: ten points per unit of price, price with tax and the even part of the
-    price (NULL for products missing from the menu)."""
+    """Per sale: ten points per unit of price, price with tax, the even part of the
+    price, the price with a delivery fee of 2, and a third of the price, exact and in
+    whole units (NULL for products missing from the menu)."""
     t = loyalty.DinerTables.load(spark, tables_dir)
     rows = t.sales.join(t.menu, "product_id", "left")
     return rows.select("customer_id", "product_id", (F.col("price") * 10).alias("points"),
                        (F.col("price") * 1.2).alias("with_tax"),
-                       (F.col("price") - F.col("price") % 2).alias("even_part"))
+                       (F.col("price") - F.col("price") % 2).alias("even_part"),
+                       (F.col("price") + 2).alias("delivered"),
+                       (F.col("price") / 3).alias("third"),
+                       trunc_div(F.col("price"), F.lit(3)).cast("int").alias("whole_third"))
 
 
 MATH_ARITHMETIC_SQL = """
 SELECT s.customer_id, s.product_id, m.price * 10 AS points, m.price * 1.2 AS with_tax,
-       m.price - m.price % 2 AS even_part
+       m.price - m.price % 2 AS even_part, m.price + 2 AS delivered, m.price / 3 AS third,
+       m.price // 3 AS whole_third
 FROM diner_sales s LEFT JOIN diner_menu m ON s.product_id = m.product_id"""
 
 
@@ -667,18 +670,23 @@ FROM deliveries"""
 
 
 def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings cast to decimals and text, and raw duration text tried as an integer
-    (NULL where it is not one)."""
+    """Ratings cast to decimals and text, half a rating rounded by a cast to decimal and
+    truncated by a cast to int, and raw duration text tried as an integer (NULL where it
+    is not one)."""
     r = read_table(spark, tables_dir, "pizza_ratings")
     d = read_table(spark, tables_dir, "runner_orders").select("order_id", "duration")
     joined = r.join(d, "order_id", "left")
     return joined.select("order_id", F.col("rating").cast("decimal(18,1)").alias("rating_dec"),
                          F.col("rating").cast("string").alias("rating_text"),
+                         (F.col("rating") * 0.5).cast("decimal(18,0)").alias("half_rounded"),
+                         (F.col("rating") * 0.5).cast("int").alias("half_truncated"),
                          F.col("duration").try_cast("int").alias("duration_int"))
 
 
 CAST_COLUMNS_SQL = """
 SELECT r.order_id, CAST(r.rating AS DECIMAL(18,1)) AS rating_dec,
-       CAST(r.rating AS VARCHAR) AS rating_text, TRY_CAST(d.duration AS INTEGER) AS duration_int
+       CAST(r.rating AS VARCHAR) AS rating_text,
+       CAST(round(r.rating * 0.5) AS DECIMAL(18,0)) AS half_rounded,
+       CAST(trunc(r.rating * 0.5) AS INTEGER) AS half_truncated, TRY_CAST(d.duration AS INTEGER) AS duration_int
 FROM pizza_ratings r LEFT JOIN runner_orders d ON r.order_id = d.order_id"""
 

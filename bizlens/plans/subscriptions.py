@@ -53,10 +53,11 @@ class SubsTables:
 def event_groups(events: DataFrame) -> DataFrame:
     """Distinct (customer_id, start_date, plan_id) with count ``n``, the sequence
     number ``first_pos`` of their first copy (events ordered by start_date, then
-    plan_id) and the next distinct event's plan and date."""
+    plan_id), the previous distinct event's plan, and the next one's plan and date."""
     groups = counted(events, ["customer_id", "start_date", "plan_id"])
     w = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
     return (positions(groups, ["customer_id"], ["start_date", "plan_id"])
+            .withColumn("lag_plan_id", F.lag("plan_id").over(w))
             .withColumn("lead_plan_id", F.lead("plan_id").over(w))
             .withColumn("lead_start_date", F.lead("start_date").over(w)))
 
@@ -107,6 +108,15 @@ FROM subscriptions s JOIN subscription_plans p ON s.plan_id = p.plan_id
 WINDOW w AS (PARTITION BY s.customer_id ORDER BY s.start_date, s.plan_id)"""
 
 
+def previous_plans(t: SubsTables) -> DataFrame:
+    """Each journey event with the plan of the event before it (NULL on the first)."""
+    rows = expand_copies(event_groups(known_events(t)), "n", "first_pos", "seq")
+    first_copy = F.col("seq") == F.col("first_pos")
+    return rows.select("customer_id", F.col("seq").cast("int").alias("seq"), "plan_id",
+                       F.when(first_copy, F.col("lag_plan_id")).otherwise(F.col("plan_id"))
+                       .alias("prev_plan_id"))
+
+
 def journey_sample(t: SubsTables, max_customer_id: int = 8) -> DataFrame:
     """The journey of customer ids up to ``max_customer_id`` (the filter is on the
     window's partition key, so it is pushed below the window to the scan)."""
@@ -458,16 +468,16 @@ def _period_end_starts(g: DataFrame, anchored: bool) -> DataFrame:
     return g.where(keep).drop("prev_plan_id", "prev_start_date")
 
 
-def payments(t: SubsTables, horizon: dt.date = HORIZON, anchored: bool = False,
-             period_aware: bool = False) -> DataFrame:
-    """Payment schedule of every customer up to ``horizon``.
+def billing_dates(t: SubsTables, horizon: dt.date = HORIZON, anchored: bool = False,
+                  period_aware: bool = False) -> DataFrame:
+    """When each paid plan event is billed up to ``horizon``: customer_id, plan_id,
+    payment_date, the event's ``first_seq`` and ``mult``, the number of equal payments.
 
     Plans 1 and 2 pay monthly and plan 3 yearly from their start date; later dates are
     strictly before the next event (or before ``horizon`` without one) and kept on or
-    before ``horizon``. A plan 2 or 3 payment right after a plan 1 payment pays its
-    price minus the plan 1 price. Repeated journey rows repeat their first payment.
-    With ``period_aware`` a move from premium monthly to annual starts at the end of
-    the monthly period already paid instead of on the day of the switch.
+    before ``horizon``. Repeated journey rows repeat their first payment. With
+    ``period_aware`` a move from premium monthly to annual starts at the end of the
+    monthly period already paid instead of on the day of the switch.
     """
     g = event_groups(known_events(t))
     if period_aware:
@@ -496,7 +506,15 @@ def payments(t: SubsTables, horizon: dt.date = HORIZON, anchored: bool = False,
     anchors = (g.where(F.col("start_date") <= h)
                .select("customer_id", "plan_id", F.col("start_date").alias("payment_date"),
                        F.col("first_pos").alias("first_seq"), F.col("n").alias("mult")))
-    compact = anchors.unionByName(later).join(
+    return anchors.unionByName(later)
+
+
+def payments(t: SubsTables, horizon: dt.date = HORIZON, anchored: bool = False,
+             period_aware: bool = False) -> DataFrame:
+    """Payment schedule of every customer: the ``billing_dates`` in order, with amounts.
+    A plan 2 or 3 payment right after a plan 1 payment pays its price minus the plan 1
+    price."""
+    compact = billing_dates(t, horizon, anchored, period_aware).join(
         t.plans.select("plan_id", "plan_name", "price"), "plan_id", "inner")
     w = Window.partitionBy("customer_id").orderBy("payment_date", "first_seq")
     ordered = (positions(compact, ["customer_id"], ["payment_date", "first_seq"],
