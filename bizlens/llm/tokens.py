@@ -29,10 +29,11 @@ class Encoder:
     """Encodes texts to little-endian ids of ``dtype``, without adding special tokens.
 
     New pieces go to the faster tiktoken, which reads the same vocabulary as ranks. Texts that
-    spell out a special token go to the tokenizer itself.
+    spell out a special token go to the tokenizer itself; with ``plain`` they are ordinary
+    text, so that no text yields a special token's id.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tiktoken import Encoding
         from tokenizers import Tokenizer
@@ -44,7 +45,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, special))) if special else None
+        self.special = re.compile("|".join(map(re.escape, special))) if special and not plain else None
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)  # bytes of each token
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.known: dict[str, bytes] = {}
@@ -82,6 +83,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """One encoder for each Python worker."""
-    return Encoder(path)
+def encoder(path: str, plain: bool = False) -> Encoder:
+    """One encoder of each kind for each Python worker."""
+    return Encoder(path, plain)
