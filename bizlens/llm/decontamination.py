@@ -1,7 +1,7 @@
 """Benchmark decontamination: documents that contain an item of a benchmark.
 
-A document is compared with an item window by window, each as long as the item. A window
-matches when its words' shingles reach a weighted Jaccard similarity (repeated shingles
+A document is compared with an item window by window, each as long as the item; a document
+shorter than the item is a single window. A window matches when its words' shingles reach a weighted Jaccard similarity (repeated shingles
 count as often as they occur).
 
 1. A filter of fixed size holds, for each hashed shingle of the benchmark, the lengths of the
@@ -71,8 +71,8 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold:
     match don't appear. Words are split at white space, and case is ignored in any script.
     Items shorter than a shingle, null texts and null ids match nothing.
     """
-    # windows of equal length at this similarity share at least this part of their shingles
-    part = 2 * threshold / (1 + threshold) - 1e-9
+    # a window and an item at this similarity share at least this part of the sum of their shingles
+    part = threshold / (1 + threshold) - 1e-9
 
     def read_items(batches):
         for batch in batches:
@@ -108,8 +108,9 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold:
     lengths_of = np.zeros(1 << FILTER_BITS, np.uint64)
     lengths_of[np.asarray(cells.column("cell"))] = np.asarray(cells.column("lengths")).view(np.uint64)
     sizes = [r.n_words for r in known.select("n_words").distinct().collect()]
+    shortest = max(1, min(sizes, default=1) - shingle + 1)
 
-    def windows(batches):
+    def windows(batches):  # n_words is that of the items to compare with
         for batch in batches:
             out = {"doc_id": [], "start_word": [], "n_words": [], "shingles": [], "mark": []}
             for a, b in slices(batch.column("text")):
@@ -118,15 +119,16 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold:
                 held = lengths_of[every & np.uint64((1 << FILTER_BITS) - 1)]
                 hits = np.append(0, np.cumsum(held != 0))
                 last = np.minimum(np.maximum(w.first[1:] - shingle + 1, w.first[:-1]), len(every))
-                some = hits[last] - hits[np.minimum(w.first[:-1], len(every))]
-                for i in np.flatnonzero(some >= part * max(1, min(sizes, default=1) - shingle + 1)):
+                begin = np.minimum(w.first[:-1], len(every))
+                for i in np.flatnonzero(hits[last] - hits[begin] >= part * (shortest + np.minimum(last - begin, shortest))):
                     start, own = w.first[i], held[w.first[i]:last[i]]
                     for n in sizes:
-                        wide = n - shingle + 1
-                        if wide > len(own):
+                        wide = min(n - shingle + 1, len(own))
+                        least = part * (n - shingle + 1 + wide)
+                        if wide < least:
                             continue
                         fits = np.append(0, np.cumsum((own >> np.uint64(n % 64)) & np.uint64(1)).astype(np.int64))
-                        for s in np.flatnonzero(fits[wide:] - fits[:-wide] >= part * wide).tolist():
+                        for s in np.flatnonzero(fits[wide:] - fits[:-wide] >= least).tolist():
                             shingles = every[start + s:start + s + wide]
                             out["doc_id"].append(batch.column("doc_id")[a + i].as_py())
                             out["start_word"].append(s)
@@ -153,14 +155,14 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold:
 
     def confirm(batches):
         for batch in batches:
-            found = [similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
-                     for a, b in zip(batch.column("shingles").to_pylist(), batch.column("item_shingles").to_pylist())]
-            yield pa.record_batch([batch.column(c) for c in ("doc_id", "item_id", "start_word", "n_words")]
-                                  + [pa.array(found, pa.float64())],
+            own = [np.frombuffer(a, np.uint64) for a in batch.column("shingles").to_pylist()]
+            found = [similarity(a, np.frombuffer(b, np.uint64)) for a, b in zip(own, batch.column("item_shingles").to_pylist())]
+            yield pa.record_batch([batch.column(c) for c in ("doc_id", "item_id", "start_word")]
+                                  + [pa.array([len(a) + shingle - 1 for a in own], pa.int32()), pa.array(found, pa.float64())],
                                   names=["doc_id", "item_id", "start_word", "n_words", "similarity"])
 
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("before"), "n_words")).alias("best")
-    return (near.select("doc_id", "item_id", "start_word", "n_words", "shingles", "item_shingles")
+    return (near.select("doc_id", "item_id", "start_word", "shingles", "item_shingles")
             .mapInArrow(confirm, "doc_id long, item_id long, start_word long, n_words int, similarity double")
             .where(F.col("similarity") >= threshold).groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("start_word"), "best.n_words"))

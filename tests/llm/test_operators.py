@@ -108,6 +108,15 @@ def test_benchmark_items_are_found(spark, texts, none):
     assert decontamination.contaminated(docs, items.where("false")).count() == 0
 
 
+def test_texts_shorter_than_a_benchmark_item(spark):
+    """Such a text is compared as a whole: 21 of an item's 26 shingles are enough, 20 are not."""
+    words = [f"w{i}" for i in range(30)]
+    docs = spark.createDataFrame([(n, " ".join(words[:n])) for n in (3, 24, 25, 29)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.similarity, r.start_word, r.n_words) for r in found) == [(25, 21 / 26, 0, 25), (29, 25 / 26, 0, 29)]
+
+
 def test_index_lists_every_fingerprint_in_reach():
     """Whatever bits differ, up to the radius, one block has a key in common."""
     random = np.random.default_rng(3)
