@@ -8,8 +8,8 @@ count as often as they occur).
    items that have it. Windows in which too few shingles belong to an item of their length
    cannot reach the similarity, and are dropped where the text lies.
 2. The others get a SimHash fingerprint. An index over its five blocks lists each item under
-   every block value within three bits, so that every item within a distance of 19 bits is
-   found: one of the five blocks then differs in three bits or fewer. Each distinct
+   every block value within four bits, so that every item within a distance of 24 bits is
+   found: one of the five blocks then differs in four bits or fewer. Each distinct
    fingerprint is looked up once, however many documents have it.
 3. Candidates within that distance are confirmed by their exact weighted similarity.
 """
@@ -29,7 +29,7 @@ from bizlens.llm.hashing import mix, slices, window_hashes, words
 FILTER_BITS = 20
 #: First bit and number of bits of each block of a fingerprint.
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-FLIPS = 3
+FLIPS = 4
 RADIUS = len(BLOCKS) * (FLIPS + 1) - 1
 #: For each block, the masks that change up to FLIPS of its bits.
 MASKS = [np.array([sum(1 << b for b in c) for k in range(FLIPS + 1) for c in combinations(range(size), k)])

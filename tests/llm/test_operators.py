@@ -119,6 +119,7 @@ def test_texts_shorter_than_a_benchmark_item(spark):
 
 def test_index_lists_every_fingerprint_in_reach():
     """Whatever bits differ, up to the radius, one block has a key in common."""
+    assert decontamination.RADIUS >= 24  # at a similarity of 0.8, 3 in a million windows lie further away
     random = np.random.default_rng(3)
     mark = int(random.integers(-2**63, 2**63 - 1))
     listed = set(decontamination.nearby_keys(mark).tolist())
