@@ -20,8 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _matching(docs, exact_dedup.duplicates(docs).where("kept"))
+    """One document of each group of equal texts, and one row of those that repeat its id and text."""
+    return _matching(docs, exact_dedup.duplicates(docs).where("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

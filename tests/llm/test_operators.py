@@ -71,6 +71,13 @@ def test_exact_copies(texts, none, bits):
     assert exact_dedup.duplicates(none).count() == 0
 
 
+def test_rows_loaded_twice_leave_one(spark, texts):
+    import corpus_pipeline
+
+    docs = texts.where("doc_id in (1, 6)")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs.union(docs), "").collect()) == [1, 6]
+
+
 def test_near_copies(texts, none):
     sets = {}
     for doc_id, text in plain(texts):
