@@ -2,7 +2,9 @@
 
 from bizlens.operators.lookup import with_list_names
 from bizlens.operators.ordering import (best_per_group, counted, expand_copies,
-                                        latest_by_date, positions)
+                                        latest_by_date, number_rows, positions,
+                                        quantile_buckets)
+from bizlens.operators.relation import linear_relation
 
-__all__ = ["best_per_group", "counted", "expand_copies", "latest_by_date", "positions",
-           "with_list_names"]
+__all__ = ["best_per_group", "counted", "expand_copies", "latest_by_date", "linear_relation",
+           "number_rows", "positions", "quantile_buckets", "with_list_names"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,3 +79,42 @@ def expand_copies(df: DataFrame, count_col: str = "n", first_col: str | None = N
     if first_col is not None:
         out = out.withColumn(pos_name, F.col(first_col) + F.col("_copy"))
     return out.drop("_copy")
+
+
+def quantile_buckets(df: DataFrame, column: str, buckets: int, rows: DataFrame, name: str = "_bucket") -> DataFrame:
+    """Add ``name``: one of ``buckets`` numbers that rise with the numeric ``column`` (NULLs
+    first), with about equally many ``rows`` each. Equal values share a bucket."""
+    value = F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+    cuts = [i / buckets for i in range(1, buckets)]
+    found = (rows.agg(F.percentile_approx(value, cuts, 20 * buckets)).first()[0] if cuts else None) or []
+    edges = sorted(set(found) - {float("-inf")})
+    if not edges:
+        return df.withColumn(name, F.lit(0.0))
+    cut = Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="_value", outputCol=name)
+    return cut.transform(df.withColumn("_value", value)).drop("_value")
+
+
+def number_rows(df: DataFrame, order: Sequence[str], bucket_rows: int = 1_000_000,
+                rows: DataFrame | None = None, count_col: str = "n",
+                first_name: str = "first_record") -> DataFrame:
+    """On collapsed rows with a multiplicity ``count_col``, the first of their gapless numbers
+    1..N over the whole table, in ``order`` (NULLs first; the first column must be numeric).
+
+    No task sees the whole table. Rows are dealt into buckets of about ``bucket_rows``, cut at
+    quantiles of the first order column, so neither gaps nor outlying values fill one bucket.
+    A window numbers the rows of each bucket, and the buckets' totals (a tiny table) shift
+    them. ``rows`` may name the rows before they were collapsed, which are cheaper to read.
+    """
+    rows = df if rows is None else rows
+    bucketed = quantile_buckets(df, order[0], -(-rows.count() // bucket_rows), rows)
+    totals = bucketed.groupBy("_bucket").agg(F.sum(count_col).alias("_rows"))
+    shifts = totals.select("_bucket", F.coalesce(F.sum("_rows").over(  # one row for each bucket
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_shift"))
+    inside = (Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    positioned = bucketed.withColumn("_within", F.coalesce(F.sum(count_col).over(inside), F.lit(0)))
+    # A left join keeps both branches identical, so the rows are shuffled once and the
+    # exchange is reused for the totals.
+    return (positioned.join(shifts, "_bucket", "left")
+            .withColumn(first_name, F.col("_shift") + F.col("_within") + 1)
+            .drop("_bucket", "_shift", "_within"))

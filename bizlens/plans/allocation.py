@@ -11,10 +11,10 @@ calendar; running balances, month grids and interest all work on those daily row
 per-transaction output is joined back on (customer, day), which spreads the hot
 customer over its days (adaptive execution splits any remaining skewed partition).
 Balances are piecewise constant between transaction days, so daily interest is summed
-per segment and month instead of per calendar day. Only compounding, a true
-day-by-day recurrence, leaves Spark's expressions: Spark groups each customer's
-(calendar-bounded) daily nets into one row, and an Arrow-batched numpy step advances a
-batch of customers one day at a time. Exact percentiles use Spark's ``percentile``,
+per segment and month instead of per calendar day. Only compounding, where each balance
+depends on the one before, leaves Spark's expressions: Spark groups each customer's
+(calendar-bounded) daily nets into one row, and an Arrow-batched numpy step leads a batch
+of customers from transaction to transaction. Exact percentiles use Spark's ``percentile``,
 whose partial buffers hold distinct values with counts.
 """
 
@@ -24,11 +24,12 @@ import datetime as dt
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions import norm_type, trunc_div
+from bizlens.functions import epoch_day, norm_type, trunc_div
 from bizlens.sources import read_table
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -147,6 +148,30 @@ FROM (SELECT region_id, quantile_cont(end_date - start_date, [0.5, 0.8, 0.95]) A
       FROM customer_nodes WHERE end_date <> DATE '9999-12-31' GROUP BY region_id)"""
 
 
+def region_report(t: BankTables, regions: DataFrame) -> DataFrame:
+    """Headline figures of each named region: allocations, distinct nodes and customers, and
+    the exact median, 80th and 95th percentile of closed stays (NULL without any). A customer
+    who moved counts in each region; rows of unknown regions are left out.
+
+    One pass gives all of them. Only customers are counted as a distinct aggregate. A region's
+    few node ids are a set, so no copy of the rows is made for each distinct column."""
+    days = F.when(F.col("end_date") != F.lit(OPEN_END), F.datediff("end_date", "start_date"))
+    figures = t.nodes.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("num_allocations"), F.size(F.collect_set("node_id")).cast("bigint").alias("num_nodes"),
+        F.count_distinct("customer_id").alias("num_customers"), F.percentile(days, list(PERCENTILES)).alias("p"))
+    return figures.join(regions.select(F.col("region_id").cast("int").alias("region_id"), "region_name"), "region_id").select(
+        "region_id", "region_name", "num_allocations", "num_nodes", "num_customers", *_percentile_columns(F.col("p")))
+
+
+REGION_REPORT_SQL = """
+SELECT n.region_id, r.region_name, COUNT(*) AS num_allocations, COUNT(DISTINCT n.node_id) AS num_nodes,
+       COUNT(DISTINCT n.customer_id) AS num_customers,
+       quantile_cont(n.end_date - n.start_date, 0.5) FILTER (WHERE n.end_date <> DATE '9999-12-31') AS median,
+       quantile_cont(n.end_date - n.start_date, 0.8) FILTER (WHERE n.end_date <> DATE '9999-12-31') AS p80,
+       quantile_cont(n.end_date - n.start_date, 0.95) FILTER (WHERE n.end_date <> DATE '9999-12-31') AS p95
+FROM customer_nodes n JOIN regions r ON n.region_id = r.region_id GROUP BY n.region_id, r.region_name"""
+
+
 def stay_percentiles_approx(t: BankTables, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Greenwald-Khanna sketch percentiles (rank error about 1/accuracy); each value
     is one of the region's observed stay lengths."""
@@ -512,38 +537,39 @@ FROM months m LEFT JOIN bal ON CAST(date_trunc('month', bal.d) AS DATE) = m.mont
 GROUP BY m.month"""
 
 
-def _compound_step(annual_rate: float, year_end: dt.date):
-    """Arrow-batch function: for a batch of customers (each row one customer with
-    their whole, calendar-bounded day series) run the daily recurrence for all of them
-    at once, one numpy step per day, and emit the batch's interest per month."""
-    end_day = (year_end - dt.date(1970, 1, 1)).days
+def _compound_months(annual_rate: float, year: int, end_day: int):
+    """Arrow-batch function: the interest of each month of ``year`` over a batch of customers
+    (each row one customer with the days and nets of their transactions, in order).
+
+    Between transactions a balance grows by a fixed factor each day if it is positive, and
+    stays if not. So one step leads from a transaction day to the next, for all customers at
+    once, and the interest of any days in between is a difference of two powers. Memory and
+    time depend on the number of transaction days, not on how far back they go."""
+    growth = 1 + annual_rate / 365.0
+    epoch = np.datetime64("1970-01-01")
+    starts = (np.arange(f"{year}-01", f"{year + 1}-02", dtype="datetime64[M]").astype("datetime64[D]") - epoch).astype(np.int64)
 
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            first = pdf["first_day"].to_numpy(dtype=np.int64)
-            start = int(first.min())
-            width = max(end_day - start + 1, 1)
-            nets = np.zeros((len(pdf), width))
-            for row, (days, amounts) in enumerate(zip(pdf["days"], pdf["nets"])):
-                days = np.asarray(days, dtype=np.int64) - start
-                keep = days < width
-                nets[row, days[keep]] = np.asarray(amounts, dtype=np.float64)[keep]
-            calendar = (np.datetime64("1970-01-01") + np.arange(start, start + width)
-                        .astype("timedelta64[D]"))
-            years = calendar.astype("datetime64[Y]").astype(int) + 1970
-            months = calendar.astype("datetime64[M]").astype(int) % 12 + 1
-            balance = np.zeros(len(pdf))
-            per_month = np.zeros(13)
-            for d in range(width):
-                x = balance + nets[:, d]
-                interest = np.maximum(x, 0.0) * annual_rate / 365.0
-                balance = x + interest
-                if years[d] == year_end.year:
-                    per_month[months[d]] += interest.sum()
-            yield pd.DataFrame({"m": np.arange(1, 13, dtype=np.int32),
-                                "interest": per_month[1:]})
+        for batch in batches:
+            column = batch.column("nets")
+            sizes = np.asarray(pc.list_value_length(column))
+            flat = column.flatten()
+            days, nets = (np.asarray(flat.field(c)) for c in ("day", "net"))
+            begin = np.cumsum(sizes) - sizes
+            until = np.append(days[1:], end_day + 1)
+            until[begin + sizes - 1] = end_day + 1
+            until = np.maximum(np.minimum(until, end_day + 1), days)
+            order = np.argsort(-sizes, kind="stable")
+            base, balance = np.zeros(len(days)), np.zeros(len(order))
+            for step in range(int(sizes.max(initial=0))):
+                at = begin[order[:np.searchsorted(-sizes[order], -step)]] + step  # customers with that many days
+                base[at] = balance[:len(at)] + nets[at]
+                balance[:len(at)] = np.where(base[at] > 0, base[at] * growth ** (until[at] - days[at]), base[at])
+            earning = base > 0
+            days, until, base = days[earning], until[earning], base[earning]
+            grown = [growth ** (np.clip(start, days, until) - days) for start in starts]
+            interest = [float((base * (b - a)).sum()) for a, b in zip(grown, grown[1:])]
+            yield pa.record_batch([pa.array(range(1, 13), pa.int32()), pa.array(interest[:12])], names=["m", "interest"])
     return run
 
 
@@ -553,17 +579,15 @@ def daily_interest_compound(t: BankTables, annual_rate: float = ANNUAL_RATE,
     i(d) = max(0, b(d-1) + net(d)) * rate / 365, from each customer's first
     transaction through ``year_end``.
 
-    The recurrence is sequential per customer and piecewise linear, so no window can
-    express it. Spark groups each customer's daily nets into one row (bounded by the
-    calendar), and an Arrow-batched numpy step advances a whole batch of customers one
-    day at a time; partial monthly sums are then added up by Spark."""
-    epoch = F.lit("1970-01-01").cast("date")
-    per_customer = daily_net(t).groupBy("customer_id").agg(
-        F.min(F.datediff("txn_date", epoch)).alias("first_day"),
-        F.collect_list(F.datediff("txn_date", epoch)).alias("days"),
-        F.collect_list(F.col("net").cast("bigint")).alias("nets"))
-    partial = per_customer.mapInPandas(_compound_step(annual_rate, year_end),
-                                       "m int, interest double")
+    Whether a balance earns depends on all before it, so no window can express the
+    recurrence. Spark groups each customer's daily nets into one row (bounded by the
+    calendar), an Arrow-batched numpy step follows a whole batch of customers from
+    transaction to transaction, and Spark adds up the batches' monthly sums."""
+    per_customer = daily_net(t).groupBy("customer_id").agg(F.sort_array(F.collect_list(
+        F.struct(epoch_day(F.col("txn_date")).alias("day"), F.col("net").cast("double").alias("net")))).alias("nets"))
+    end_day = (year_end - dt.date(1970, 1, 1)).days
+    partial = per_customer.select("nets").mapInArrow(
+        _compound_months(annual_rate, year_end.year, end_day), "m int, interest double")
     per_month = partial.groupBy("m").agg(F.sum("interest").alias("interest"))
     report = report_months(t).withColumn("m", F.month("month"))
     return (report.join(per_month, "m", "left")
@@ -621,6 +645,10 @@ def bank_stay_percentiles(spark, tables_dir):
     return stay_percentiles(_t(spark, tables_dir))
 
 
+def bank_region_report(spark, tables_dir):
+    return region_report(_t(spark, tables_dir), read_table(spark, tables_dir, "regions"))
+
+
 def bank_stay_percentiles_approx(spark, tables_dir):
     return stay_percentiles_approx(_t(spark, tables_dir))
 

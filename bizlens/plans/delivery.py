@@ -10,10 +10,9 @@ cleaned tables can also be stored for other consumers (``store_*`` jobs).
 
 Scale notes. Lines and deliveries join on ``order_id``; an order has a handful of lines,
 so these shuffle joins are balanced, and adaptive execution splits a hot order. Packed
-lists are parsed into arrays in place. Topping names reach the tasks as a map only
-after the lookup's row count is checked (``bizlens.operators.lookup``), otherwise a
-shuffle join is used; recipes join by pizza id and are broadcast by Catalyst's own size
-check. Per-line outputs that depend only on (pizza, exclusions, extras) are computed
+lists are parsed into arrays in place. Toppings are joined to the distinct lists only
+(``bizlens.operators.lookup``), recipes by pizza id; both are broadcast by Catalyst's own
+size check. Per-line outputs that depend only on (pizza, exclusions, extras) are computed
 on collapsed distinct rows with a count and expanded at the end, so repeated lines
 cost nothing.
 """
@@ -29,7 +28,7 @@ from bizlens.functions import (DISTANCE_UNITS, DURATION_UNITS, format_2dp, half_
                                measure, minutes_crossed, null_if_sentinel,
                                parse_id_list, parse_timestamp, sunday_week_of_year,
                                trunc_div)
-from bizlens.operators import counted, expand_copies, with_list_names
+from bizlens.operators import counted, expand_copies, linear_relation, number_rows, with_list_names
 from bizlens.sources import TableStore, read_table
 
 PRICES = {1: 12, 2: 10}
@@ -389,6 +388,30 @@ FROM (SELECT order_id, order_time, COUNT(*) AS num_pizzas FROM pizza_orders
 JOIN deliveries d ON g.order_id = d.order_id"""
 
 
+def prep_relation(t: PizzaTables) -> DataFrame:
+    """Whether larger orders take longer to prepare: correlation of an order's minutes to
+    pickup with its number of pizzas, the minutes each pizza adds, and those without any.
+    Orders without a pickup don't count; an order's earliest line gives its time."""
+    orders = t.lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("pizzas"), F.min("order_time").alias("order_time"))
+    points = orders.join(clean_deliveries(t.deliveries).select("order_id", "pickup_time"), "order_id").select(
+        "pizzas", minutes_crossed(F.col("order_time"), F.col("pickup_time")).alias("minutes"))
+    return linear_relation(points, "pizzas", "minutes").toDF(
+        "num_orders", "correlation", "minutes_per_pizza", "base_minutes")
+
+
+PREP_RELATION_SQL = "WITH " + DELIVERIES_CTE + """,
+points AS (
+  SELECT CAST(o.n AS DOUBLE) AS x, CAST(date_diff('minute', o.order_time, d.pickup_time) AS DOUBLE) AS y
+  FROM (SELECT order_id, COUNT(*) AS n, MIN(order_time) AS order_time FROM pizza_orders GROUP BY order_id) o
+  JOIN deliveries d ON o.order_id = d.order_id WHERE d.pickup_time IS NOT NULL)
+SELECT COUNT(*) AS num_orders,
+       CASE WHEN MIN(x) < MAX(x) AND MIN(y) < MAX(y) THEN corr(y, x) END AS correlation,
+       CASE WHEN MIN(x) < MAX(x) THEN regr_slope(y, x) END AS minutes_per_pizza,
+       CASE WHEN MIN(x) < MAX(x) THEN regr_intercept(y, x) END AS base_minutes
+FROM points"""
+
+
 def avg_distance(t: PizzaTables) -> DataFrame:
     joined = (t.lines.select("order_id", "customer_id")
               .join(clean_deliveries(t.deliveries).select("order_id", "distance"),
@@ -562,44 +585,12 @@ def _recipe_lists(t: PizzaTables) -> DataFrame:
     return folded.join(t.recipes.select("pizza_id", "pizza_name"), "pizza_id", "inner")
 
 
-def number_records(combos: DataFrame, bucket_rows: int = RECORD_BUCKET_ROWS) -> DataFrame:
-    """Give collapsed line rows (one per distinct line, count ``n``) the first of
-    their gapless record numbers over the whole table, ordered by order_id, pizza_id,
-    exclusions, extras (NULLs first).
-
-    Rows are grouped into buckets of consecutive order ids. The bucket width comes
-    from the data (one small aggregate: id range and row count, aiming at
-    ``bucket_rows`` rows per bucket), so the number of buckets stays bounded however
-    sparse the ids are. Bucket totals (a tiny table) give each bucket's offset, and a
-    window inside each bucket gives the position within it, so no step needs the whole
-    table in one task.
-    """
-    stats = combos.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi"),
-                       F.sum("n").alias("rows"))
-    buckets = F.greatest(F.ceil(F.col("rows") / F.lit(bucket_rows)), F.lit(1))
-    width = F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / buckets), F.lit(1))
-    plan = stats.select(F.struct(F.col("lo").alias("lo"),
-                                 width.cast("bigint").alias("width"))).scalar()
-    bucketed = combos.withColumn(
-        "bucket", F.floor((F.col("order_id") - plan["lo"]) / plan["width"]).cast("bigint"))
-    totals = bucketed.groupBy("bucket").agg(F.sum("n").alias("bucket_rows"))
-    # One row per bucket (bounded by rows / bucket_rows), so this window is tiny.
-    offsets = totals.select(
-        "bucket",
-        F.coalesce(F.sum("bucket_rows").over(
-            Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("offset"))
-    inside = (Window.partitionBy("bucket")
-              .orderBy("order_id", "pizza_id", F.col("exclusions").asc_nulls_first(),
-                       F.col("extras").asc_nulls_first())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    positioned = bucketed.withColumn(
-        "within", F.coalesce(F.sum("n").over(inside), F.lit(0)))
-    # A left join keeps both branches identical, so the collapsed rows are shuffled
-    # once and the exchange is reused for the bucket totals.
-    return (positioned.join(offsets, "bucket", "left")
-            .withColumn("first_record", F.col("offset") + F.col("within") + 1)
-            .drop("bucket", "offset", "within"))
+def number_records(lines: DataFrame, bucket_rows: int = RECORD_BUCKET_ROWS) -> DataFrame:
+    """Distinct cleaned lines with their count ``n`` and ``first_record``, the first of their
+    record numbers 1..N over the whole table, ordered by order_id, pizza_id, exclusions and
+    extras (NULLs first). Copies take consecutive numbers."""
+    order = ["order_id", "pizza_id", "exclusions", "extras"]
+    return number_rows(counted(clean_lines(lines), order), order, bucket_rows, rows=lines)
 
 
 def ingredient_list(t: PizzaTables, bucket_rows: int = RECORD_BUCKET_ROWS,
@@ -608,10 +599,9 @@ def ingredient_list(t: PizzaTables, bucket_rows: int = RECORD_BUCKET_ROWS,
     recipe minus exclusions, '2x' on extras, sorted by bare name ignoring case; a line
     left with no topping has no row. Extras outside the recipe are not shown, unless
     ``include_new_extras``: then each is added once by name."""
-    combos = counted(clean_lines(t.lines), ["order_id", "pizza_id", "exclusions", "extras"])
-    labels = _ingredient_labels(t, combos.select("pizza_id", "exclusions", "extras").distinct(),
-                                include_new_extras)
-    numbered = number_records(combos, bucket_rows)
+    changes = clean_lines(t.lines).select("pizza_id", "exclusions", "extras").distinct()
+    labels = _ingredient_labels(t, changes, include_new_extras)
+    numbered = number_records(t.lines, bucket_rows)
     labelled = numbered.join(
         labels,
         (numbered.pizza_id == labels.l_pizza_id)
@@ -957,6 +947,10 @@ def pizza_prep_time(spark, tables_dir):
     return prep_time(_t(spark, tables_dir))
 
 
+def pizza_prep_relation(spark, tables_dir):
+    return prep_relation(_t(spark, tables_dir))
+
+
 def pizza_avg_distance(spark, tables_dir):
     return avg_distance(_t(spark, tables_dir))
 

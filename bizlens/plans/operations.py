@@ -35,9 +35,9 @@ def update_where(df: DataFrame, column: str, value: Column, predicate: Column) -
 
 
 def strip_units(c: Column, units: tuple[str, ...]) -> Column:
-    """Text with a trailing unit (and the spaces around it) removed."""
+    """Text with a trailing unit (in any case, and the spaces around it) removed."""
     alternatives = "|".join(sorted(units, key=len, reverse=True))
-    return F.regexp_replace(strip_ws(c), rf"\s*(?:{alternatives})$", "")
+    return F.regexp_replace(strip_ws(c), rf"(?i)\s*(?:{alternatives})$", "")
 
 
 # ---------------------------------------------------------------- table rewrites
@@ -425,10 +425,7 @@ WINDOW_ROW_NUMBER_SQL = ("SELECT customer_id, plan_id, start_date, seq FROM ("
 
 def window_global_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order line with a gapless number 1..N over the whole table."""
-    t = delivery.PizzaTables.load(spark, tables_dir)
-    combos = counted(delivery.clean_lines(t.lines),
-                     ["order_id", "pizza_id", "exclusions", "extras"])
-    numbered = delivery.number_records(combos)
+    numbered = delivery.number_records(delivery.PizzaTables.load(spark, tables_dir).lines)
     return (expand_copies(numbered, "n", "first_record", "record_id")
             .select("record_id", "order_id", "pizza_id", "exclusions", "extras"))
 

@@ -12,6 +12,7 @@ CASES = [
     (B.bank_customers_by_region, B.CUSTOMERS_BY_REGION_SQL),
     (B.bank_avg_stay, B.AVG_STAY_SQL),
     (B.bank_stay_percentiles, B.STAY_PERCENTILES_SQL),
+    (B.bank_region_report, B.REGION_REPORT_SQL),
     (B.bank_txn_type_summary, B.TXN_TYPE_SUMMARY_SQL),
     (B.bank_avg_deposits, B.AVG_DEPOSITS_SQL),
     (B.bank_monthly_active, B.MONTHLY_ACTIVE_SQL),
@@ -50,6 +51,48 @@ def test_stay_golden_case(spark):
     assert row[0] == 1 and [round(x, 6) for x in row[1:]] == [3.0, 6.4, 9.1]
 
 
+def test_region_report_reads_the_stays_once(spark):
+    d = dt.date
+    stays = [(1, 1, 1, d(2020, 1, 1), d(2020, 1, 2)), (1, 1, 2, d(2020, 1, 3), d(2020, 1, 5)),
+             (2, 1, 1, d(2020, 1, 6), d(2020, 1, 10)), (2, 1, 1, d(2020, 1, 11), d(2020, 1, 21)),
+             (1, 2, 1, d(2020, 1, 6), d(9999, 12, 31)), (3, 9, 1, d(2020, 1, 6), d(2020, 1, 7))]
+    nodes = spark.createDataFrame(stays, "customer_id bigint, region_id int, node_id int, start_date date, end_date date")
+    regions = spark.createDataFrame([(1, "Africa"), (2, "Africa"), (3, "Asia")], "region_id bigint, region_name string")
+    report = B.region_report(B.BankTables(nodes, None), regions)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+    ok, why = rows_equal(spark_rows(report), [(1, "Africa", 4, 2, 2, 3.0, 6.4, 9.1), (2, "Africa", 1, 1, 1, None, None, None)])
+    assert ok, why
+
+
+def _daily_steps(txns, rate, end):
+    """Compound interest by month, one day at a time."""
+    months = {}
+    for customer in {c for c, *_ in txns}:
+        own = [(d, a if kind == "deposit" else -a) for c, d, kind, a in txns if c == customer]
+        day, balance = min(d for d, _ in own), 0.0
+        while day <= end:
+            balance += sum(a for d, a in own if d == day)
+            interest = max(0.0, balance) * rate / 365
+            balance += interest
+            if day.year == end.year:
+                months[day.month] = months.get(day.month, 0.0) + interest
+            day += dt.timedelta(days=1)
+    return months
+
+
+def test_compound_interest_of_old_accounts(spark):
+    d = dt.date
+    txns = [(1, d(1900, 5, 1), "deposit", 3), (1, d(2020, 3, 31), "withdrawal", 900_000), (1, d(2020, 6, 1), "deposit", 2_000_000),
+            (2, d(2020, 1, 1), "deposit", 100), (2, d(2020, 1, 31), "purchase", 250), (2, d(2020, 2, 29), "deposit", 500),
+            (2, d(2021, 1, 5), "deposit", 9_999), (3, d(2020, 12, 31), "deposit", 70), (4, d(2022, 1, 1), "deposit", 1)]
+    table = spark.createDataFrame(txns, "customer_id bigint, txn_date date, txn_type string, txn_amount bigint")
+    found = {r.month.month: r.interest for r in B.daily_interest_compound(B.BankTables(None, table)).collect()}
+    expected = _daily_steps(txns, 0.06, d(2020, 12, 31))
+    assert sorted(found) == [1, 2, 3, 6, 12]
+    assert all(found[m] == pytest.approx(expected[m], rel=1e-9) for m in found)
+
+
 def test_approx_percentiles_within_rank_error(spark):
     t = B.BankTables.load(spark, data_dir("sf0.001"))
     days = {}

@@ -18,6 +18,7 @@ CASES = [
     (P.pizza_by_week, P.BY_WEEK_SQL),
     (P.pizza_avg_pickup, P.AVG_PICKUP_SQL),
     (P.pizza_prep_time, P.PREP_TIME_SQL),
+    (P.pizza_prep_relation, P.PREP_RELATION_SQL),
     (P.pizza_avg_distance, P.AVG_DISTANCE_SQL),
     (P.pizza_duration_range, P.DURATION_RANGE_SQL),
     (P.pizza_delivery_speed, P.DELIVERY_SPEED_SQL),

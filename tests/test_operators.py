@@ -1,7 +1,8 @@
 from compare import data_dir, rows_equal, spark_rows
 from pyspark.sql import functions as F
 
-from bizlens.operators import best_per_group, latest_by_date, with_list_names
+from bizlens.operators import (best_per_group, latest_by_date, linear_relation, quantile_buckets,
+                               with_list_names)
 from bizlens.plans import delivery
 
 
@@ -29,7 +30,7 @@ def test_record_numbers_tile_the_table_with_sparse_ids(spark):
     lines = delivery.clean_lines(t.lines).withColumn(
         "order_id", F.col("order_id") * F.lit(1_000_000_007) + F.lit(123))
     combos = counted(lines, ["order_id", "pizza_id", "exclusions", "extras"])
-    numbered = delivery.number_records(combos, bucket_rows=500).collect()
+    numbered = delivery.number_records(lines, bucket_rows=500).collect()
 
     def key(r):
         return (r.order_id, r.pizza_id, r.exclusions is not None, r.exclusions or "",
@@ -41,3 +42,25 @@ def test_record_numbers_tile_the_table_with_sparse_ids(spark):
         start += r.n
     assert {key(r): r.first_record for r in numbered} == expected
     assert len({r.first_record for r in numbered}) == len(numbered)
+
+
+def test_an_outlying_id_does_not_fill_one_bucket(spark):
+    ids = spark.range(10_000).select("id").union(spark.createDataFrame([(10**15,), (None,)], "id long"))
+    found = sorted(quantile_buckets(ids, "id", 10, ids).groupBy("_bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).collect())
+    assert len(found) == 10 and max(r.n for r in found) < 1100
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+    hot = spark.range(1000).select((F.col("id") % 1).alias("id"))
+    assert quantile_buckets(hot, "id", 4, hot).select("_bucket").distinct().count() == 1
+
+
+def test_a_line_through_points(spark):
+    def relation(*points):
+        rows = spark.createDataFrame(points, "x long, y long")
+        return tuple(linear_relation(rows, "x", "y").first())
+
+    assert relation((1, 10), (2, 14), (3, 18)) == (3, 1.0, 4.0, 6.0)
+    assert relation((1, 5), (2, 5), (None, 9)) == (2, None, 0.0, 5.0)  # y doesn't vary
+    assert relation((7, 1), (7, 2)) == (2, None, None, None)
+    assert relation((None, None)) == (0, None, None, None)
+    assert relation((0, 3), (1, 1), (2, -1))[1:] == (-1.0, -2.0, 3.0)

@@ -3,12 +3,12 @@
 import pytest
 from compare import data_dir
 
-from bizlens.plans import allocation, delivery, loyalty, subscriptions
+from bizlens.plans import allocation, delivery, loyalty, retention, subscriptions
 
 READ_ONLY_JOBS = [
     getattr(module, name)
     for module, prefix in ((loyalty, "diner_"), (delivery, "pizza_"),
-                           (subscriptions, "subs_"), (allocation, "bank_"))
+                           (subscriptions, "subs_"), (retention, "subs_"), (allocation, "bank_"))
     for name in dir(module)
     if name.startswith(prefix) and callable(getattr(module, name))
 ]
@@ -28,7 +28,7 @@ def test_plan_has_no_cartesian_or_python_rows(spark, job):
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
     if job.__name__ not in ARROW_BATCH_JOBS:
-        assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan
+        assert "MapInPandas" not in plan and "MapInArrow" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_scans_are_pruned_and_year_filter_pushed(spark):
