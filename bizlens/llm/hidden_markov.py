@@ -44,55 +44,99 @@ def _start() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=1, keepdims=True)
 
 
+class Pieces:
+    """Texts cut into pieces of ``SEGMENT`` words, so that long ones take no more steps.
+
+    Nothing is lost at the cuts. What a whole piece does to the state is a small matrix;
+    multiplying these along a text gives each piece the state's distribution before it, and
+    how likely all words after it are from each state. Within a piece, the usual recursions
+    start from there, and give what they would give over the whole text.
+    """
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, model: tuple):
+        self.first, self.move, self.emit = model
+        self.symbols, count = symbols, -(-lengths // SEGMENT)
+        self.head = np.cumsum(count) - count  # each text's first piece
+        self.text = np.repeat(np.arange(len(lengths)), count)
+        number = np.arange(len(self.text)) - self.head[self.text]
+        begin = (np.cumsum(lengths) - lengths)[self.text] + number * SEGMENT
+        size = np.minimum(SEGMENT, lengths[self.text] - number * SEGMENT)
+        self.order = np.argsort(-size, kind="stable")
+        self.begin, size = begin[self.order], size[self.order]
+        self.live = np.searchsorted(-size, -np.arange(SEGMENT + 1), side="left")  # pieces longer than t
+
+        self.before = np.repeat(self.first[:, None], len(begin), axis=1)
+        self.later = np.ones_like(self.before)  # up to a factor for each piece
+        across = self._across(count)
+        for k in range(int(count.max(initial=0)) - 1):
+            at = self.head[count > k + 1] + k
+            after = np.einsum("in,ijn->jn", self.before[:, at], across[..., at])
+            self.before[:, at + 1] = after / after.sum(axis=0)
+        for k in range(int(count.max(initial=0)) - 1, 0, -1):
+            at = self.head[count > k] + k
+            later = np.einsum("ijn,jn->in", across[..., at], self.later[:, at])
+            self.later[:, at - 1] = later / later.sum(axis=0)
+
+    def _across(self, count: np.ndarray) -> np.ndarray:
+        """From each state before a piece to each state after it, up to a factor; only for
+        texts of several pieces."""
+        states = len(self.first)
+        out = np.ones((states, states, len(self.order)))
+        several = (count > 1)[self.text[self.order]]
+        begin, live = self.begin[several], np.append(0, np.cumsum(several))[self.live]
+        if not len(begin):
+            return out
+        held = np.repeat(np.eye(states)[..., None], len(begin), axis=2)
+        for t in range(SEGMENT):
+            n = live[t]
+            if not n:
+                break
+            step = np.matmul(self.move.T, held[..., :n] * self.emit.take(self.symbols[begin[:n] + t], axis=1))
+            held[..., :n] = step / step.max(axis=(0, 1)) if t % 8 == 7 else step
+        out[..., self.order[several]] = held / held.max(axis=(0, 1))
+        return out
+
+    def forward(self):
+        """For each step, the scaled state probabilities of the pieces that reach it, and their scales."""
+        alpha = self.before[:, self.order]
+        for t, n in enumerate(self.live[:-1].tolist()):
+            if not n:
+                break
+            alpha = (self.move.T @ alpha[:, :n] if t else alpha) * self.emit.take(self.symbols[self.begin[:n] + t], axis=1)
+            scale = alpha.sum(axis=0)
+            alpha = alpha / scale
+            yield alpha, scale
+
+
 def expected_counts(symbols: np.ndarray, lengths: np.ndarray, model: tuple) -> tuple:
-    """Baum-Welch counts of texts: long ones are cut into segments of ``SEGMENT`` words."""
-    first, move, emit = model
-    starts = np.cumsum(lengths) - lengths
-    pieces = -(-lengths // SEGMENT)
-    text = np.repeat(np.arange(len(lengths)), pieces)
-    k = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begin, size = starts[text] + k * SEGMENT, np.minimum(SEGMENT, lengths[text] - k * SEGMENT)
-    order = np.argsort(-size, kind="stable")
-    begin, size = begin[order], size[order]
-    live = np.searchsorted(-size, -np.arange(SEGMENT), side="left")  # segments longer than t
-    alphas, scales = [], []  # one column for each segment
-    for t in range(SEGMENT):
-        n = live[t]
-        if not n:
-            break
-        alpha = first[:, None] if t == 0 else move.T @ alphas[-1][:, :n]
-        alpha = alpha * emit.take(symbols[begin[:n] + t], axis=1)
-        scales.append(alpha.sum(axis=0))
-        alphas.append(alpha / scales[-1])
+    """Baum-Welch counts of whole texts: first states, transitions and emissions."""
+    p, (first, move, emit) = Pieces(symbols, lengths, model), model
+    steps = list(p.forward())
     moves, emits = np.zeros_like(move), np.zeros_like(emit)
-    beta = np.ones((STATES, len(begin)))
-    for t in range(len(alphas) - 1, -1, -1):
-        n, seen = live[t], symbols[begin[:live[t]] + t]
-        gamma = alphas[t] * beta[:, :n]
-        for s in range(STATES):
-            emits[s] += np.bincount(seen, gamma[s], CLASSES)
+    beta, ends = move @ p.later[:, p.order], np.empty_like(p.before)
+    for t in range(len(steps) - 1, -1, -1):
+        (alpha, scale), n, stay = steps[t], p.live[t], p.live[t + 1]
+        ends[:, p.order[stay:n]] = alpha[:, stay:]
+        beta[:, stay:n] /= (alpha[:, stay:] * beta[:, stay:n]).sum(axis=0)  # pieces that end here
+        seen, gamma = symbols[p.begin[:n] + t], alpha * beta[:, :n]
+        for s in range(len(first)):
+            emits[s] += np.bincount(seen, gamma[s], emit.shape[1])
+        ahead = emit.take(seen, axis=1) * beta[:, :n] / scale
         if t:
-            ahead = emit.take(seen, axis=1) * beta[:, :n] / scales[t]
-            moves += move * (alphas[t - 1][:, :n] @ ahead.T)
+            moves += move * (steps[t - 1][0][:, :n] @ ahead.T)
             beta[:, :n] = move @ ahead
-    return gamma.sum(axis=1), moves, emits
+    opening = np.isin(p.order, p.head)
+    moves += move * (ends[:, p.order[~opening] - 1] @ ahead[:, ~opening].T)  # from one piece to the next
+    return gamma[:, opening].sum(axis=1), moves, emits
 
 
 def log_likelihoods(symbols: np.ndarray, lengths: np.ndarray, model: tuple) -> np.ndarray:
     """The exact natural-log probability of each text's classes."""
-    first, move, emit = model
-    order = np.argsort(-lengths, kind="stable")
-    begin, size = (np.cumsum(lengths) - lengths)[order], lengths[order]
-    total, alpha = np.zeros(len(order)), first[:, None]
-    live = np.searchsorted(-size, -np.arange(int(size[0]) if len(size) else 0), side="left")
-    for t, n in enumerate(live.tolist()):
-        alpha = (move.T @ alpha[:, :n] if t else alpha) * emit.take(symbols[begin[:n] + t], axis=1)
-        scale = alpha.sum(axis=0)
-        total[:n] += np.log(scale)
-        alpha = alpha / scale
-    out = np.empty(len(order))
-    out[order] = total
-    return out
+    p = Pieces(symbols, lengths, model)
+    total = np.zeros(len(p.order))
+    for alpha, scale in p.forward():
+        total[:len(scale)] += np.log(scale)
+    return np.bincount(p.text[p.order], total, len(lengths))
 
 
 def score(docs: DataFrame, training: Column, rounds: int = 4) -> DataFrame:

@@ -3,7 +3,8 @@
 A flat token file is nothing but little-endian token ids, each document followed by an end
 id, with no index. The files are read in blocks, each by its own task, which finds all end
 ids of its block at once. A document that crosses blocks is stitched together afterwards: a
-running maximum over the blocks gives each one the last separator before it.
+running maximum over the blocks' last separators, one row for each block, gives each block
+the last separator before it.
 """
 
 from __future__ import annotations
@@ -54,10 +55,12 @@ def document_tokens(files: DataFrame, end_id: int, width: int = 2, block_bytes:
     blocks = whole.select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))).alias("start")) \
         .select("path", F.col("start").cast("long").alias("start"),
                 F.least(F.lit(step), F.col("length") - F.col("start")).cast("long").alias("size"))
-    ends = (blocks.repartition("path", "start").mapInArrow(scan, "path string, start long, ends array<long>"))
+    ends = blocks.repartition("path", "start").mapInArrow(scan, "path string, start long, ends array<long>").checkpoint()
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = ends.select("path", "ends", F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)).alias("last"),
-                           F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"))
+    edges = ends.select("path", "start", F.array_max("ends").alias("last"), F.size("ends").alias("count")).select(
+        "path", "start", F.coalesce(F.max("last").over(before), F.lit(-1)).alias("last"),
+        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    stitched = ends.join(edges, ["path", "start"])
     starts = F.concat(F.array("last"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0))))
     documents = stitched.where(F.size("ends") > 0).select(
         "path", "earlier", F.posexplode(F.arrays_zip(F.col("ends").alias("end"), starts.alias("start")))) \

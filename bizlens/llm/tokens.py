@@ -2,7 +2,8 @@
 
 Most of a corpus is the same words again, so each task keeps the ids of the words it has
 met. Byte-level BPE never joins the end of a word with a single blank after it, so a text is
-divided there, and the ids are those of the whole text.
+divided there, and the ids are those of the whole text. The exception is a blank amid other
+white space: a text with a word that begins with white space is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ KEPT_WORDS = 500_000
 
 #: How the tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The tokenizer in ``folder`` (without a file ending), by default in TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -76,7 +79,11 @@ class Encoder:
             first, *words = text.split(" ")
             ids = list(map(self.known.get, words))
             if None in ids:
-                self._learn(list({w for w, i in zip(words, ids) if i is None}))
+                new = {w for w, i in zip(words, ids) if i is None}
+                if any(w[:1].isspace() for w in new):  # never kept, so always new
+                    out.append(self._whole(text))
+                    continue
+                self._learn(list(new))
                 ids = map(self.known.__getitem__, words)
             out.append(self._whole(first) + b"".join(ids))
         return out

@@ -17,6 +17,13 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 
+def domains(host: Column) -> Column:
+    """A host and its parent domains, down to two labels (a single label stands alone)."""
+    labels = F.split(host, r"\.")
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
+                       lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+
+
 def intervals(entries: DataFrame) -> DataFrame:
     """When each host was listed: host, since (inclusive) and until (exclusive, null: still).
 
@@ -40,10 +47,7 @@ def listed_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     all captures is combined before the join.
     """
     own = captures.select("page_id", "url", "fetched_at", host_of(F.col("url")).alias("host"))
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    asked = own.select("host", "fetched_at").dropna().distinct().withColumn("name", F.explode(parents))
+    asked = own.select("host", "fetched_at").dropna().distinct().withColumn("name", F.explode(domains(F.col("host"))))
     active = asked.join(intervals(entries).withColumnRenamed("host", "name"), "name").where(
         (F.col("since") <= F.col("fetched_at")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until"))))
     decided = active.groupBy("host", "fetched_at").agg(

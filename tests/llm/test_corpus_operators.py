@@ -1,6 +1,7 @@
 """Each operator against a plain computation of the same result on small rows."""
 
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -151,12 +152,66 @@ def test_scores_are_probabilities(texts, none):
     assert hidden_markov.score(none, training).count() == 0
 
 
-def test_forward_recursion_against_all_paths():
-    first, move, emit = hidden_markov._start()
-    total = sum(first[a] * emit[a, 5] * move[a, b] * emit[b, 9] * move[b, c] * emit[c, 0]
-                for a in range(6) for b in range(6) for c in range(6))
-    found = hidden_markov.log_likelihoods(np.array([3, 5, 9, 0]), np.array([1, 3]), (first, move, emit))
-    assert found[1] == pytest.approx(math.log(total))
+def small_model(states, kinds):
+    random = np.random.default_rng(4)
+    first, move, emit = random.random(states), random.random((states, states)), random.random((states, kinds))
+    return first / first.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True)
+
+
+def test_training_counts_against_all_state_paths():
+    first, move, emit = model = small_model(3, 5)
+    text, total, firsts, moves, emits = [4, 0, 2, 2], 0, np.zeros(3), np.zeros((3, 3)), np.zeros((3, 5))
+    for path in itertools.product(range(3), repeat=len(text)):
+        p = first[path[0]] * math.prod(emit[s, w] for s, w in zip(path, text)) * math.prod(move[a, b] for a, b in zip(path, path[1:]))
+        total += p
+        firsts[path[0]] += p
+        for a, b in zip(path, path[1:]):
+            moves[a, b] += p
+        for s, w in zip(path, text):
+            emits[s, w] += p
+    found = hidden_markov.expected_counts(np.array(text), np.array([4]), model)
+    assert all(np.allclose(f, e / total) for f, e in zip(found, (firsts, moves, emits)))
+    assert hidden_markov.log_likelihoods(np.array([1, *text]), np.array([1, 4]), model)[1] == pytest.approx(math.log(total))
+
+
+def test_long_texts_are_learned_as_a_whole():
+    """Texts of up to several pieces, against the recursions taken word by word."""
+    first, move, emit = model = small_model(4, 9)
+    lengths = np.array([1, 63, 64, 65, 128, 700, 2])
+    symbols = np.random.default_rng(6).integers(0, 9, lengths.sum())
+    firsts, moves, emits, logs = np.zeros(4), np.zeros((4, 4)), np.zeros((4, 9)), []
+    for text in np.split(symbols, np.cumsum(lengths)[:-1]):
+        alphas, scales = [], []
+        for word in text:
+            alpha = (alphas[-1] @ move if alphas else first) * emit[:, word]
+            scales.append(alpha.sum())
+            alphas.append(alpha / scales[-1])
+        beta = np.ones(4)
+        for t in range(len(text) - 1, -1, -1):
+            emits[:, text[t]] += alphas[t] * beta
+            if t:
+                ahead = emit[:, text[t]] * beta / scales[t]
+                moves += move * np.outer(alphas[t - 1], ahead)
+                beta = move @ ahead
+        firsts += alphas[0] * beta
+        logs.append(np.log(scales).sum())
+    found = hidden_markov.expected_counts(symbols, lengths, model)
+    assert all(np.allclose(f, e) for f, e in zip(found, (firsts, moves, emits)))
+    assert np.allclose(hidden_markov.log_likelihoods(symbols, lengths, model), logs)
+
+
+def test_ids_of_texts_with_any_white_space():
+    from tokenizers import Tokenizer
+
+    from bizlens.llm.tokens import Encoder, tokenizer_path
+
+    tokenizer = Tokenizer.from_file(f"{tokenizer_path()}.json")
+    random, parts = np.random.default_rng(8), ["word", "a", "'s", "12", "é", "!", " ", " ", " ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\x85"]
+    texts = ["word \xa0 \xa0 next"] + ["".join(random.choice(parts, int(random.integers(0, 14)))) for _ in range(4000)]
+    code = Encoder(tokenizer_path())
+    found = [np.frombuffer(ids, code.dtype).tolist() for ids in code.encode(texts)]
+    wrong = [t for t, ids in zip(texts, found) if ids != tokenizer.encode(t, add_special_tokens=False).ids]
+    assert wrong == []
 
 
 def test_packing_restores_every_text(texts, none):
@@ -201,3 +256,26 @@ def test_dated_lists(spark):
                                     "host string, changed_at int, listed boolean")
     found = url_filter.listed_captures(pages, entries).collect()
     assert {r.page_id for r in found if r.blocked} == {1, 3} and len(found) == 7
+    assert url_filter.listed_captures(pages.where("false"), entries).count() == 0
+    assert not any(r.blocked for r in url_filter.listed_captures(pages, entries.where("false")).collect())
+
+
+def test_dated_lists_against_a_replay_of_the_log(spark):
+    """Random captures, some twice and one host often, with columns named like the operator's own."""
+    random, names = np.random.default_rng(9), ["a.b.c", "b.c", "x.b.c", "c", "d.e", "z.d.e"]
+    pages = [(i % 190, f"https://{names[0] if i % 3 else random.choice(names)}/p", int(random.integers(0, 40)), "clash", 1) for i in range(200)]
+    log = [(str(random.choice(names)), int(random.integers(0, 40)), bool(random.integers(0, 2)), "clash") for _ in range(60)]
+    expected = []
+    for page, url, time, *_ in pages:
+        host, active = url[8:-2], {}
+        for name, at, listed, _ in sorted(log, key=lambda e: (e[1], e[2])):  # on one day, adding comes last
+            if at <= time:
+                active[name] = at if listed and not (active.get(name, -1) == at) else active.get(name) if listed else None
+        parents = [host[i:] for i in range(len(host)) if i == 0 or host[i - 1] == "."]
+        hit = next((p for p in parents if ("." in p or p == host) and active.get(p) is not None), None)
+        expected.append((page, time, hit is not None, hit or "", active[hit] if hit else -1))
+    found = url_filter.listed_captures(
+        spark.createDataFrame(pages, "page_id int, url string, fetched_at int, host string, until int"),
+        spark.createDataFrame(log, "host string, changed_at int, listed boolean, since string")).collect()
+    assert sorted((r.page_id, r.fetched_at, r.blocked, r.listed_host or "", -1 if r.listed_since is None else r.listed_since)
+                  for r in found) == sorted(expected)
