@@ -7,13 +7,18 @@ everything it can reach over links.
 1. Each document is reduced to MinHash samples, their bands, and an *odd sketch*: a bitmap
    in which every sample flips one bit. The bits in which two sketches differ tell how many
    samples differ, most precisely where similarity is high.
-2. Documents with equal sets are one node from here on.
-3. Nodes that share a band belong to one *family*. This takes one link from each node to
-   the smallest node of its band, never all pairs. At a similarity of 0.8, two documents
+2. Documents with equal sets are one node from here on. At a similarity of 0.8, two nodes
    share none of the 32 bands once in twenty million times.
-4. In each family, sketches rule out the pairs that are clearly apart. The rest are
-   confirmed on the full sets, by multiplying the family's document-by-shingle matrix with
-   itself. A large family is divided into blocks, and each pair of blocks is a task.
+3. Each band picks one of its nodes as hub, and each node joins the cells of the two hubs
+   nearest to it by sketch. Nodes of a cell are compared on their full sets. A large cell is
+   dealt into small ones, which suffices: a node needs one link to a group, not all, and
+   its two cells tie the parts of a large group together.
+4. Only bands whose nodes aren't all connected by then are compared in full, by sketches and
+   sizes alone, in blocks if they are large. This ties nodes that can still be links between
+   components into families. In each, the nodes outside its main component meet all others,
+   again in cells.
+
+So most texts move twice, however large their group is.
 """
 
 from __future__ import annotations
@@ -31,9 +36,11 @@ from bizlens.llm.hashing import mix, slices, tally, window_hashes, words
 BANDS, ROWS = 32, 4
 SKETCH_BITS = 512
 #: Sketches of documents at a similarity of 0.8 differ in about 46 bits, and in more than
-#: this many with a probability below 1e-9.
-FAR_BITS = 140
-BLOCK_DOCS, BLOCK_SHINGLES = 1000, 2_000_000
+#: this many with a probability of 2e-9.
+FAR_BITS = 96
+#: How many cells a node joins, and how many nodes a cell has at most (about).
+HUBS, CELL_NODES = 2, 250
+BLOCK_NODES, TASK_SHINGLES = 2000, 2_000_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FLIP = _RANDOM.integers(0, 2**64 - 1, BANDS * ROWS, dtype=np.uint64)
@@ -65,50 +72,142 @@ def _sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(bool).reshape(len(bit), SKETCH_BITS), axis=1)
 
 
-def _linked(sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of a block reach ``percent`` similarity, as a square matrix."""
-    sketches = np.ascontiguousarray(sketches).view(np.uint64)
-    apart = np.zeros((len(sets), len(sets)), np.uint16)
-    for column in sketches.T:
-        apart += np.bitwise_count(column[:, None] ^ column[None, :])
-    near = apart <= FAR_BITS
-    sizes = np.array([len(s) for s in sets])
-    near &= 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
-    np.fill_diagonal(near, False)
-    some = np.flatnonzero(near.any(axis=1))
-    linked = np.zeros_like(near)
-    if not len(some):
-        return linked
-    owner = np.repeat(np.arange(len(some)), sizes[some])
-    _, column = np.unique(np.concatenate([sets[i] for i in some]), return_inverse=True)
-    shared = np.bincount(column)[column] > 1
-    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
-    order = np.argsort(column)
-    owner, column = owner[order], column[order]
-    common = np.zeros((len(some), len(some)), np.float32)
-    width = 4096
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        a, b = np.searchsorted(column, [start, start + width])
-        part = np.zeros((len(some), width), np.float32)
-        part[owner[a:b], column[a:b] - start] = 1
-        common += part @ part.T
-    common = common.astype(np.int64)
-    union = np.add.outer(sizes[some], sizes[some]) - common
-    linked[np.ix_(some, some)] = near[np.ix_(some, some)] & (100 * common >= percent * union)
-    return linked
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The smallest index that each row of a link matrix can reach."""
-    root = np.arange(len(linked))
-    a, b = np.nonzero(linked)
-    while len(a):
+def _apart(one: pa.Array, other: pa.Array) -> np.ndarray:
+    """In how many bits each two sketches differ."""
+    a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(len(one), -1) for c in (one, other))
+    return np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+
+
+def cells(near: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Small sets of nodes that are likely alike: cell, doc_id and n_shingles."""
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch([batch.column("doc_id"), batch.column("hub"),
+                                   pa.array(_apart(batch.column("sketch"), batch.column("hub_sketch")))],
+                                  names=["doc_id", "hub", "apart"])
+
+    hubs = nodes.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch"), F.col("n_shingles").alias("hub_shingles"))
+    close = near.where("doc_id <> hub").select("doc_id", "hub").distinct().join(nodes, "doc_id").join(hubs, "hub") \
+        .where(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles")) \
+        .select("doc_id", "hub", "sketch", "hub_sketch").mapInArrow(measure, "doc_id long, hub long, apart long") \
+        .where(F.col("apart") <= FAR_BITS)
+    best = F.slice(F.sort_array(F.collect_list(F.struct("apart", "hub"))), 1, HUBS)  # of at most one for each band
+    joined = close.groupBy("doc_id").agg(best["hub"].alias("hubs")).select("doc_id", F.explode("hubs").alias("hub"))
+    joined = joined.union(joined.select("hub", "hub")).distinct()
+    parts = joined.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / CELL_NODES).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id", "hub"), "parts")
+    return joined.join(parts, "hub").select(F.xxhash64("hub", part).alias("cell"), "doc_id") \
+        .join(nodes.select("doc_id", "n_shingles"), "doc_id").select("cell", "doc_id", "n_shingles")
+
+
+def _ties(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Pairs that connect the same nodes as the pairs (one, other), but each node only once."""
+    names, at = np.unique(np.append(one, other), return_inverse=True)
+    a, b, root = at[:len(one)], at[len(one):], np.arange(len(names))
+    while True:
         before = root.copy()
         np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
         root = root[root]
         if (root == before).all():
-            break
-    return root
+            inner = root != np.arange(len(root))
+            return np.stack([names[root[inner]], names[inner]])
+
+
+def open_cells(near: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Cells (cell, doc_id, n_shingles) in which all nodes meet that share a band, aren't yet
+    in one of the ``groups``, and may be similar enough."""
+    named = groups.withColumnRenamed("node", "doc_id")
+    placed = near.join(named, "doc_id", "left").select("band", "doc_id", "hub", F.coalesce("component", "doc_id").alias("component"))
+    split = placed.groupBy("band").agg(
+        F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("component"))).alias("main")).where("low < high") \
+        .select("band", "main", F.ceil(F.col("members") / BLOCK_NODES).cast("int").alias("blocks"), "members").checkpoint()
+    tasks = -(-(split.agg(F.sum("members")).first()[0] or 0) // (10 * BLOCK_NODES)) or 1
+    rows = placed.join(split, "band").join(nodes, "doc_id").select(
+        "band", "doc_id", "component", "n_shingles", "sketch", (F.col("component") != F.col("main")).alias("asks"), "blocks",
+        F.col("blocks").alias("ask_blocks"),
+        F.pmod(F.xxhash64("band"), F.lit(tasks)).alias("task"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("band")
+        band, node, group, size = (np.asarray(table.column(c)) for c in ("band", "doc_id", "component", "n_shingles"))
+        asks = np.asarray(table.column("asks"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(band), -1)
+        cuts, out = np.flatnonzero(np.append(True, band[1:] != band[:-1])), [np.zeros((2, 0), np.int64)]
+        for start, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(band)]):
+            one, other = start + np.flatnonzero(asks[start:end]), start + np.flatnonzero(~asks[start:end])
+            small, large = np.minimum.outer(size[one], size[other]), np.maximum.outer(size[one], size[other])
+            x, y = np.nonzero((group[one][:, None] != group[other]) & (100 * small >= percent * large))
+            for a in range(0, len(x), 1 << 17):
+                i, j = one[x[a:a + (1 << 17)]], other[y[a:a + (1 << 17)]]
+                fits = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64) <= FAR_BITS
+                if fits.any():
+                    out.append(_ties(node[i[fits]], node[j[fits]]))
+        return pa.table(list(np.hstack(out)), names=["a", "b"])
+
+    ties = _meeting(rows).groupBy("task", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    family = components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    members = family.join(named, "doc_id", "left").select("family", "doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint()
+    main = members.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("family").agg(
+        F.max_by("component", "n").alias("main"), F.ceil(F.sum("n") / (2 * CELL_NODES)).cast("int").alias("blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / (2 * CELL_NODES)).cast("int").alias("ask_blocks"))
+    rows = members.join(main, "family").join(nodes.select("doc_id", "n_shingles"), "doc_id") \
+        .withColumn("asks", F.col("component") != F.col("main"))
+    return _meeting(rows).select(F.xxhash64("family", "i", "j").alias("cell"), "doc_id", "n_shingles").distinct()
+
+
+def _meeting(rows: DataFrame) -> DataFrame:
+    """Rows dealt to tasks (i, j), so that each one that ``asks`` meets all others: asking rows
+    lie in one of ``ask_blocks`` rows of tasks, and all rows in one of ``blocks`` columns."""
+    i, j = (F.pmod(F.xxhash64("doc_id"), n).cast("int") for n in ("ask_blocks", "blocks"))
+    every_i, every_j = (F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("ask_blocks", "blocks"))
+    return rows.where("asks").select("*", i.alias("i"), every_j.alias("j")).unionByName(
+        rows.withColumn("asks", F.lit(False)).select("*", every_i.alias("i"), j.alias("j")))
+
+
+def _linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of the sets that reach ``percent`` similarity."""
+    sizes = np.array([len(s) for s in sets])
+    if len(sets) == 2:
+        common = np.array([[0, len(np.intersect1d(*sets, assume_unique=True))], [0, 0]])
+    else:
+        owner, common = np.repeat(np.arange(len(sets)), sizes), np.zeros((len(sets), len(sets)), np.float32)
+        _, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = often[column] > 1
+        column, owner = (np.cumsum(often > 1) - 1)[column[shared]], owner[shared]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, [start, start + 4096])
+            part = np.zeros((len(sets), min(4096, int(column[-1]) + 1 - start)), np.float32)
+            part[owner[a:b], column[a:b] - start] = 1
+            common += part @ part.T
+        common = np.triu(common, 1).astype(np.int64)
+    return np.nonzero((common > 0) & (100 * common >= percent * (np.add.outer(sizes, sizes) - common)))
+
+
+def links_within(text: DataFrame, cells: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) within a cell whose full shingle sets reach ``percent`` similarity.
+    Many cells share a task, which is sized by their shingles."""
+    tasks = -(-(cells.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_SHINGLES) or 1
+    dealt = cells.select("cell", "doc_id", F.pmod(F.xxhash64("cell"), F.lit(tasks)).alias("task"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("cell", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
+        cell, node = (np.asarray(table.column(c)) for c in ("cell", "doc_id"))
+        first = np.append(True, (cell[1:] != cell[:-1]) | (node[1:] != node[:-1]))  # of rows that share an id
+        table, cell, node = table.filter(pa.array(first)), cell[first], node[first]
+        column, sets, out = table.column("text").combine_chunks(), [], []
+        for a, b in slices(column):
+            sets += shingle_sets(column[a:b], shingle)
+        cuts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])).tolist()
+        for start, end in zip(cuts, [*cuts[1:], len(cell)]):
+            if end - start > 1:
+                out.append(node[start + np.stack(_linked(sets[start:end], percent))])
+        return pa.table(list(np.hstack([np.zeros((2, 0), np.int64), *out])), names=["a", "b"])
+
+    return text.join(dealt, "doc_id").select("task", "cell", "doc_id", "text").groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -148,43 +247,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     nodes = (reduced_docs.where("digest is not null and doc_id is not null").groupBy("digest")
              .agg(F.min("doc_id").alias("node")))
     single = reduced_docs.join(nodes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi") \
-        .dropDuplicates(["doc_id"])
+        .dropDuplicates(["doc_id"]).checkpoint()
+    nodes_of = single.select("doc_id", "n_shingles", "sketch")
     banded = single.select("doc_id", F.explode("bands").alias("band"))
-    smallest = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    # A node and the first nodes of its bands (32 at most) are tied to the smallest of them.
-    # Members of a large family mostly share these, so few distinct links remain.
-    near = (banded.join(smallest.select("band", "a"), "band").where("a < doc_id")
-            .groupBy("doc_id").agg(F.collect_set("a").alias("firsts")))
-    families = components(near.select(
-        F.array_min("firsts").alias("a"),
-        F.explode(F.array_append("firsts", F.col("doc_id"))).alias("b")).where("a < b"))
-
-    members = families.join(single.select("doc_id", "n_shingles", "sketch"), families.node == F.col("doc_id")) \
-        .select("doc_id", "component", "n_shingles", "sketch")
-    blocks = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    tasks = members.join(blocks, "component").withColumn("own", own).select(
-        "doc_id", "component", "sketch", "own",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")) \
-        .select("doc_id", "component", "sketch", F.least("own", "other").alias("low"),
-                F.greatest("own", "other").alias("high"))
-
-    def confirm(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids = np.asarray(table.column("doc_id"))
-        table = table.filter(pa.array(np.append(True, ids[1:] != ids[:-1])))  # rows that share an id
-        column, sets = table.column("text").combine_chunks(), []
-        for a, b in slices(column):
-            sets += shingle_sets(column[a:b], shingle)
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(sets), -1)
-        root, ids = _roots(_linked(sets, sketches, percent)), np.asarray(table.column("doc_id"))
-        other = root != np.arange(len(root))
-        return pa.table({"a": ids[root[other]], "b": ids[other]})
-
-    links = (text.where("doc_id is not null").join(tasks.hint("shuffle_hash"), "doc_id")
-             .groupBy("component", "low", "high").applyInArrow(confirm, "a long, b long"))
-    groups = components(links)
+    hubs = banded.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("hub"), F.count(F.lit(1)).alias("members"))
+    near = banded.join(hubs.where("members > 1").drop("members"), "band").checkpoint()
+
+    first = cells(near, nodes_of, percent).checkpoint()
+    groups = components(links_within(text, first, shingle, percent))
+    rest = open_cells(near, nodes_of, groups, percent).checkpoint()
+    if not rest.isEmpty():
+        links = links_within(text, rest, shingle, percent)
+        groups = components(links.union(groups.where("node <> component").select("component", "node")))
     return (reduced_docs.select("doc_id", "n_shingles", "digest").join(nodes, "digest", "left")
             .join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))

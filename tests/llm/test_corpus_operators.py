@@ -98,12 +98,32 @@ def test_near_copies(texts, none):
 
 def test_near_copies_in_several_blocks(spark, monkeypatch):
     """A chain in which only neighbours are similar enough, dealt over blocks of a few."""
-    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 4)
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 4)
     docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(i * 8, i * 8 + 100))) for i in range(20)],
                                  "doc_id long, text string")
     assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+def test_a_large_group_moves_few_texts(spark, monkeypatch):
+    """600 edited copies of one text, most pairs of which are just below the limit, over many
+    cells, blocks and tasks: the group is whole, and each text moves a few times only."""
+    monkeypatch.setattr(near_dedup, "CELL_NODES", 100)
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 100)
+    monkeypatch.setattr(near_dedup, "TASK_SHINGLES", 20_000)
+    moved, links_within = [], near_dedup.links_within
+    monkeypatch.setattr(near_dedup, "links_within", lambda text, cells, *rest: moved.append(cells.count()) or links_within(text, cells, *rest))
+    random, base = np.random.default_rng(1), [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(600):
+        words = list(base)
+        for at in random.integers(0, 400, 5):
+            words[at] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 600 and {r.component_id for r in found} == {0}
+    assert sum(moved) < 5 * 600, moved
+
+
 def test_benchmark_items_are_found(spark, texts, none):
     item = " ".join(f"qé{i}" for i in range(30))
     edited = item.replace("qé29", "other")
