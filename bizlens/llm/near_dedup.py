@@ -188,8 +188,8 @@ def _linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarra
 
 
 def links_within(text: DataFrame, cells: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) within a cell whose full shingle sets reach ``percent`` similarity.
-    Many cells share a task, which is sized by their shingles."""
+    """Links (a, b) that connect the same nodes as all pairs within a cell whose full shingle
+    sets reach ``percent`` similarity. Many cells share a task, which is sized by their shingles."""
     tasks = -(-(cells.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_SHINGLES) or 1
     dealt = cells.select("cell", "doc_id", F.pmod(F.xxhash64("cell"), F.lit(tasks)).alias("task"))
 
@@ -204,7 +204,7 @@ def links_within(text: DataFrame, cells: DataFrame, shingle: int, percent: int)
         cuts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])).tolist()
         for start, end in zip(cuts, [*cuts[1:], len(cell)]):
             if end - start > 1:
-                out.append(node[start + np.stack(_linked(sets[start:end], percent))])
+                out.append(_ties(*node[start + np.stack(_linked(sets[start:end], percent))]))
         return pa.table(list(np.hstack([np.zeros((2, 0), np.int64), *out])), names=["a", "b"])
 
     return text.join(dealt, "doc_id").select("task", "cell", "doc_id", "text").groupBy("task").applyInArrow(compare, "a long, b long")
