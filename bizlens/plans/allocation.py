@@ -615,6 +615,32 @@ FROM months m LEFT JOIN rec r ON CAST(date_trunc('month', r.d) AS DATE) = m.mont
 GROUP BY m.month"""
 
 
+def provisioning_report(t: BankTables) -> DataFrame:
+    """Data to provision in each month under every option side by side; an option that needs
+    nothing in a month shows 0.
+
+    The transactions are read once. What all options need is each customer's net of a day,
+    so these are stored in the checkpoint folder, and stand in for the transactions from
+    then on."""
+    nets = daily_net(t).select("customer_id", "txn_date", F.lit("deposit").alias("txn_type"),
+                               F.col("net").cast("bigint").alias("txn_amount")).checkpoint()
+    daily = BankTables(t.nodes, nets)
+    options = {"prev_month": allocation_prev_month, "avg_30d": allocation_avg_30d, "realtime": allocation_realtime,
+               "simple_interest": daily_interest, "compound_interest": daily_interest_compound}
+    report = report_months(daily)
+    for name, option in options.items():
+        report = report.join(option(daily).toDF("month", name), "month", "left")  # at most twelve rows
+    return report
+
+
+PROVISIONING_REPORT_SQL = f"""
+SELECT a.month, a.data_required AS prev_month, b.data_required AS avg_30d, c.data_required AS realtime,
+       d.interest AS simple_interest, e.interest AS compound_interest
+FROM ({ALLOCATION_PREV_MONTH_SQL}) a JOIN ({ALLOCATION_AVG_30D_SQL}) b ON a.month = b.month
+JOIN ({ALLOCATION_REALTIME_SQL}) c ON a.month = c.month JOIN ({DAILY_INTEREST_SQL}) d ON a.month = d.month
+JOIN ({DAILY_INTEREST_COMPOUND_SQL}) e ON a.month = e.month"""
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _t(spark: SparkSession, tables_dir: str) -> BankTables:
@@ -707,3 +733,7 @@ def bank_daily_interest(spark, tables_dir):
 
 def bank_daily_interest_compound(spark, tables_dir):
     return daily_interest_compound(_t(spark, tables_dir))
+
+
+def bank_provisioning_report(spark, tables_dir):
+    return provisioning_report(_t(spark, tables_dir))

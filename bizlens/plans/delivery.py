@@ -765,6 +765,81 @@ FROM (SELECT SUM(CASE pizza_id WHEN 1 THEN 12 WHEN 2 THEN 10 END) AS revenue
      (SELECT SUM(CAST(distance AS DECIMAL(20,6))) AS km FROM deliveries) k"""
 
 
+def _km(distance: Column) -> Column:
+    """Distances as exact numbers, so that sums don't depend on their order."""
+    return F.coalesce(distance.cast("decimal(20,6)"), F.lit(0).cast("decimal(20,6)"))
+
+
+def runner_scorecard(t: PizzaTables, runners: DataFrame, rate_per_km: float = RATE_PER_KM) -> DataFrame:
+    """Each runner who signed up or has a delivery: sign-up date, orders, delivered orders,
+    kilometres and pay over all deliveries, and the mean rating of delivered orders (NULL
+    without any; an order rated twice counts twice).
+
+    Ratings are added up per order before they meet the deliveries, so they never multiply
+    orders or pay, and everything is added up per runner before runners are joined."""
+    ratings = t.ratings.groupBy("order_id").agg(F.sum("rating").alias("rating"), F.count("rating").alias("n"))
+    delivered = F.col("cancellation").isNull()
+    totals = clean_deliveries(t.deliveries).join(ratings, "order_id", "left").groupBy("runner_id").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.count_if(delivered).alias("delivered_orders"),
+        F.sum(_km(F.col("distance"))).cast("double").alias("total_km"),
+        (F.sum(F.when(delivered, F.col("rating"))) / F.sum(F.when(delivered, F.col("n")))).alias("avg_rating"))
+    every = runners.select("runner_id", "registration_date").join(totals, "runner_id", "full")
+    km = F.coalesce("total_km", F.lit(0.0))
+    return every.select(
+        "runner_id", "registration_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total_orders", "delivered_orders")],
+        km.alias("total_km"), (F.lit(rate_per_km) * km).alias("pay"), "avg_rating")
+
+
+RUNNER_SCORECARD_SQL = "WITH " + DELIVERIES_CTE + """,
+ids AS (SELECT runner_id FROM runners UNION SELECT runner_id FROM deliveries),
+rated AS (SELECT d.runner_id, AVG(r.rating) AS avg_rating FROM deliveries d JOIN pizza_ratings r ON r.order_id = d.order_id
+          WHERE d.cancellation IS NULL GROUP BY d.runner_id),
+totals AS (SELECT runner_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE cancellation IS NULL) AS delivered,
+                  CAST(SUM(CAST(distance AS DECIMAL(20,6))) AS DOUBLE) AS km FROM deliveries GROUP BY runner_id)
+SELECT i.runner_id, u.registration_date, COALESCE(t.n, 0) AS total_orders, COALESCE(t.delivered, 0) AS delivered_orders,
+       COALESCE(t.km, 0) AS total_km, 0.3 * COALESCE(t.km, 0) AS pay, r.avg_rating
+FROM ids i LEFT JOIN runners u ON u.runner_id = i.runner_id LEFT JOIN totals t ON t.runner_id = i.runner_id
+LEFT JOIN rated r ON r.runner_id = i.runner_id"""
+
+
+def order_mart(t: PizzaTables, prices: dict[int, int] = PRICES, extra_price: int = EXTRA_PRICE,
+               rate_per_km: float = RATE_PER_KM) -> DataFrame:
+    """One row for each order with lines: time, pizzas, runner, status ('delivered',
+    'cancelled', or 'unassigned' without a delivery), revenue (0 unless delivered), the
+    runner's pay whatever the status, margin, and the mean rating.
+
+    Lines and ratings are added up per order first, so the joins are one to one."""
+    charged = _price(F.col("pizza_id"), prices) + F.lit(extra_price) * F.size(parse_id_list(F.col("extras")))
+    orders = clean_lines(t.lines).groupBy("order_id").agg(
+        F.min("order_time").alias("order_time"), F.count(F.lit(1)).alias("num_pizzas"), F.sum(charged).alias("charged"))
+    ratings = t.ratings.groupBy("order_id").agg(F.avg("rating").alias("avg_rating"))
+    status = (F.when(F.col("runner_id").isNull(), "unassigned").when(F.col("cancellation").isNull(), "delivered")
+              .otherwise("cancelled"))
+    pay = F.round(_km(F.col("distance")) * F.lit(str(rate_per_km)).cast("decimal(10,4)"), 2).cast("decimal(18,2)")
+    revenue = F.when(F.col("status") == "delivered", F.coalesce("charged", F.lit(0))).otherwise(0).cast("bigint")
+    return (orders.join(clean_deliveries(t.deliveries), "order_id", "left").join(ratings, "order_id", "left")
+            .select("order_id", "order_time", "num_pizzas", "runner_id", status.alias("status"), "charged", pay.alias("pay"), "avg_rating")
+            .select("order_id", "order_time", "num_pizzas", "runner_id", "status", revenue.alias("revenue"), "pay",
+                    (revenue - F.col("pay")).cast("decimal(18,2)").alias("margin"), "avg_rating"))
+
+
+ORDER_MART_SQL = "WITH " + LINES_CTE + ", " + DELIVERIES_CTE + f""",
+orders AS (
+  SELECT order_id, MIN(order_time) AS order_time, COUNT(*) AS num_pizzas,
+         SUM(CASE pizza_id WHEN 1 THEN 12 WHEN 2 THEN 10 END + len({ids_sql('extras')})) AS charged
+  FROM lines GROUP BY order_id),
+mart AS (
+  SELECT o.*, d.runner_id, CASE WHEN d.order_id IS NULL THEN 'unassigned' WHEN d.cancellation IS NULL THEN 'delivered'
+                                ELSE 'cancelled' END AS status,
+         CAST(round(CAST(COALESCE(d.distance, 0) AS DECIMAL(14,6)) * CAST(0.3 AS DECIMAL(2,1)), 2) AS DECIMAL(18,2)) AS pay
+  FROM orders o LEFT JOIN deliveries d ON d.order_id = o.order_id)
+SELECT order_id, order_time, num_pizzas, runner_id, status,
+       CAST(CASE WHEN status = 'delivered' THEN COALESCE(charged, 0) ELSE 0 END AS BIGINT) AS revenue, pay,
+       CASE WHEN status = 'delivered' THEN COALESCE(charged, 0) ELSE 0 END - pay AS margin,
+       (SELECT AVG(r.rating) FROM pizza_ratings r WHERE r.order_id = mart.order_id) AS avg_rating
+FROM mart"""
+
+
 def delivery_report(t: PizzaTables) -> DataFrame:
     """One row per rated, delivered order (and per distinct rating, and per distinct
     order time within the order) with times, duration, km/h and pizza count."""
@@ -1042,3 +1117,12 @@ def pizza_add_menu_item(spark, tables_dir, store_root=None, new_id: int = 5,
     store.replace(t.recipes.select("pizza_id", "pizza_name"), NAMES_TABLE)
     store_recipe_bridge(t, store)
     return add_menu_item(store, new_id, new_name, t.toppings)
+
+
+def pizza_runner_scorecard(spark, tables_dir):
+    return runner_scorecard(_t(spark, tables_dir), read_table(spark, tables_dir, "runners"))
+
+
+def pizza_order_mart(spark, tables_dir, store_root=None):
+    """Build and store the order table that reports read."""
+    return TableStore(spark, store_root).replace(order_mart(_t(spark, tables_dir)), "pizza_order_mart")

@@ -24,6 +24,7 @@ CASES = [
     (B.bank_allocation_avg_30d, B.ALLOCATION_AVG_30D_SQL),
     (B.bank_allocation_realtime, B.ALLOCATION_REALTIME_SQL),
     (B.bank_daily_interest, B.DAILY_INTEREST_SQL),
+    (B.bank_provisioning_report, B.PROVISIONING_REPORT_SQL),
     (B.bank_daily_interest_compound, B.DAILY_INTEREST_COMPOUND_SQL),
 ]
 

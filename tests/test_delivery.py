@@ -18,6 +18,8 @@ CASES = [
     (P.pizza_by_week, P.BY_WEEK_SQL),
     (P.pizza_avg_pickup, P.AVG_PICKUP_SQL),
     (P.pizza_prep_time, P.PREP_TIME_SQL),
+    (P.pizza_runner_scorecard, P.RUNNER_SCORECARD_SQL),
+    (P.pizza_order_mart, P.ORDER_MART_SQL),
     (P.pizza_prep_relation, P.PREP_RELATION_SQL),
     (P.pizza_avg_distance, P.AVG_DISTANCE_SQL),
     (P.pizza_duration_range, P.DURATION_RANGE_SQL),
@@ -48,3 +50,14 @@ def test_matches_duckdb(spark, folder, job, sql):
     tables = data_dir(folder)
     ok, why = rows_equal(spark_rows(job(spark, tables)), duckdb_result(sql, tables))
     assert ok, why
+
+
+def test_mart_and_scorecard_agree_with_the_totals(spark):
+    t = P.PizzaTables.load(spark, data_dir("odd"))
+    mart = P.order_mart(t).agg({"num_pizzas": "sum", "revenue": "sum"}).first()
+    assert mart["sum(num_pizzas)"] == P.count_pizzas(t).first()[0]
+    assert mart["sum(revenue)"] == P.revenue_with_extras(t).first()[0]
+    cards = P.runner_scorecard(t, spark.read.parquet(data_dir("odd") + "/runners.parquet")).agg(
+        {"pay": "sum", "total_orders": "sum"}).first()
+    assert cards["sum(total_orders)"] == t.deliveries.count()
+    assert cards["sum(pay)"] == pytest.approx(P.revenue(t).first()[0] - P.net_revenue(t).first()[0])

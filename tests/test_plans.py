@@ -13,8 +13,8 @@ READ_ONLY_JOBS = [
     if name.startswith(prefix) and callable(getattr(module, name))
 ]
 
-# The one job whose step is a vectorised per-batch function (a sequential recurrence).
-ARROW_BATCH_JOBS = {"bank_daily_interest_compound"}
+# Compounding is a vectorised per-batch function (a sequential recurrence).
+ARROW_BATCH_JOBS = {"bank_daily_interest_compound", "bank_provisioning_report"}
 
 
 def _plan_text(df):
