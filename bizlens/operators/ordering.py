@@ -106,15 +106,18 @@ def number_rows(df: DataFrame, order: Sequence[str], bucket_rows: int = 1_000_00
     them. ``rows`` may name the rows before they were collapsed, which are cheaper to read.
     """
     rows = df if rows is None else rows
-    bucketed = quantile_buckets(df, order[0], -(-rows.count() // bucket_rows), rows)
+    ranked = [F.col(c).asc_nulls_first() for c in order]
+    before = F.coalesce(F.sum(count_col).over(
+        Window.partitionBy("_bucket").orderBy(*ranked).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    buckets = -(-rows.count() // bucket_rows)
+    if buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0)).withColumn(first_name, before + 1).drop("_bucket")
+    bucketed = quantile_buckets(df, order[0], buckets, rows)
     totals = bucketed.groupBy("_bucket").agg(F.sum(count_col).alias("_rows"))
     shifts = totals.select("_bucket", F.coalesce(F.sum("_rows").over(  # one row for each bucket
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_shift"))
-    inside = (Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    positioned = bucketed.withColumn("_within", F.coalesce(F.sum(count_col).over(inside), F.lit(0)))
     # A left join keeps both branches identical, so the rows are shuffled once and the
     # exchange is reused for the totals.
-    return (positioned.join(shifts, "_bucket", "left")
+    return (bucketed.withColumn("_within", before).join(shifts, "_bucket", "left")
             .withColumn(first_name, F.col("_shift") + F.col("_within") + 1)
             .drop("_bucket", "_shift", "_within"))
