@@ -1,11 +1,11 @@
-"""Removal of repeated byte strings, with a logarithmic family of suffix indexes.
+"""Removal of repeated byte strings, by hashes of substrings at sampled places.
 
 A byte goes if a string of ``width`` bytes covers it that also starts anywhere else in the
 corpus, in the same document or another. Matches never cross documents, and strings are
 judged on the input.
 
-Indexing every suffix would take many times the space of the text. The index holds a
-sample instead: of the suffixes that start inside a ``width``-byte string, the one whose
+No suffix array is built: indexing every suffix would take many times the space of the
+text. The index holds hashes that begin at a sample of the suffixes: of the suffixes that start inside a ``width``-byte string, the one whose
 first ``ANCHOR`` bytes have the smallest hash. The choice depends on the string alone, so
 equal strings sample the same suffix wherever they occur. Consecutive strings share their
 sampled suffix, which leaves about one entry for every 80 bytes.
