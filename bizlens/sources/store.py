@@ -66,7 +66,8 @@ class TableStore:
         return self.read(name)
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Drop the table if present, create it again and load ``df`` into it."""
+        """Drop the table if present, create it again and load ``df`` into it. A stop between
+        these two leaves no table, but the new version's files; running it again mends that."""
         location = self._write_version(df, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self._register(name, location)
