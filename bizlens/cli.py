@@ -14,10 +14,12 @@ import argparse
 import inspect
 import sys
 
-from bizlens.plans import allocation, delivery, loyalty, operations, subscriptions
+from bizlens.plans import (allocation, churn_risk, delivery, dispatch, loyalty, node_load, offers, operations,
+                           retention, subscriptions)
 from bizlens.streaming import jobs
 
-MODULES = (loyalty, delivery, subscriptions, allocation, operations, jobs)
+MODULES = (loyalty, offers, delivery, dispatch, subscriptions, retention, churn_risk, allocation, node_load,
+           operations, jobs)
 
 
 def available_jobs() -> dict[str, object]:

@@ -9,6 +9,7 @@ def test_every_registered_domain_job_is_listed():
     names = cli.available_jobs()
     assert "diner_total_spend" in names and "bank_daily_interest_compound" in names
     assert "pizza_orders_stream_ingest" in names and "join_anti" in names
+    assert "subs_monthly_metrics" in names and "subs_churn_risk" in names and "bank_node_load" in names
     assert "total_spend" not in names
 
 
