@@ -1,12 +1,12 @@
-"""Restaurant marketing: what membership changes, and which items sell together.
+"""Restaurant marketing: what membership changes, which items sell together, and who buys most.
 
-Both jobs first fold sales to visits (a customer on a day), which the calendar and the menu
+All jobs first fold sales to visits (a customer on a day), which the calendar and the menu
 bound however many rows a customer has. What follows works on counts of equal visits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.plans.loyalty import DinerTables, priced_sales
@@ -116,6 +116,41 @@ JOIN each x ON x.product_id = a.product_id JOIN each y ON y.product_id = b.produ
 GROUP BY a.product_id, b.product_id"""
 
 
+def customer_scores(t: DinerTables) -> DataFrame:
+    """Every customer's last visit, number of visits and spending, each with a score from 1 to 5:
+    one more than the number of quintile limits (over all customers) that it exceeds. Customers
+    who are equal in something get the same score for it. Undated sales are ignored."""
+    customers = (priced_sales(t).where(F.col("order_date").isNotNull())
+                 .groupBy("customer_id", "order_date").agg(F.sum("price").alias("spend"))
+                 .groupBy("customer_id").agg(F.max("order_date").alias("last_visit"), F.count(F.lit(1)).alias("visits"),
+                                             F.coalesce(F.sum("spend"), F.lit(0)).alias("spend")))
+    measures = {"recency": F.unix_date("last_visit"), "frequency": F.col("visits"), "monetary": F.col("spend")}
+    limits = customers.agg(F.struct(*[F.percentile(c, [0.2, 0.4, 0.6, 0.8]).alias(name) for name, c in measures.items()])).scalar()
+
+    def score(name: str, value: Column) -> Column:
+        return (F.size(F.filter(F.col("limits")[name], lambda limit: value > limit)) + 1).alias(name)
+
+    return customers.withColumn("limits", limits).select(
+        "customer_id", "last_visit", "visits", "spend", *[score(name, value) for name, value in measures.items()])
+
+
+CUSTOMER_SCORES_SQL = """
+WITH c AS (
+  SELECT s.customer_id, MAX(s.order_date) AS last_visit, COUNT(DISTINCT s.order_date) AS visits,
+         CAST(COALESCE(SUM(m.price), 0) AS BIGINT) AS spend, MAX(s.order_date) - DATE '1970-01-01' AS day
+  FROM diner_sales s LEFT JOIN diner_menu m ON m.product_id = s.product_id WHERE s.order_date IS NOT NULL GROUP BY s.customer_id),
+limits AS (
+  SELECT UNNEST(quantile_cont(day, [0.2, 0.4, 0.6, 0.8])) AS r, UNNEST(quantile_cont(visits, [0.2, 0.4, 0.6, 0.8])) AS f,
+         UNNEST(quantile_cont(spend, [0.2, 0.4, 0.6, 0.8])) AS m FROM c)
+SELECT customer_id, last_visit, visits, spend, 1 + (SELECT COUNT(*) FROM limits WHERE day > r) AS recency,
+       1 + (SELECT COUNT(*) FROM limits WHERE visits > f) AS frequency, 1 + (SELECT COUNT(*) FROM limits WHERE spend > m) AS monetary
+FROM c"""
+
+
+def diner_customer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_scores(DinerTables.load(spark, tables_dir))
+
+
 def diner_join_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_effect(DinerTables.load(spark, tables_dir))
 

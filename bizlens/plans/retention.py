@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import epoch_day
-from bizlens.plans.subscriptions import ANNUAL, CHURN, HORIZON, PAYMENTS_SQL, SubsTables, known_events, payments
+from bizlens.plans.subscriptions import (ANNUAL, AS_OF, CHURN, HORIZON, PAYMENTS_SQL, SubsTables, known_events,
+                                         payments)
 
 #: Monthly revenue is summed in twelfths of a cent, so that annual prices stay exact.
 UNITS = 1200
@@ -168,6 +169,95 @@ SELECT cohort_month, month, n AS cohort_customers, revenue, CAST(SUM(revenue) OV
 FROM revenue WINDOW w AS (PARTITION BY cohort_month ORDER BY month)"""
 
 
+def revenue_bridge(t: SubsTables) -> DataFrame:
+    """Why monthly recurring revenue changed, for each month in which any event starts: from
+    customers who pay for the first time (new), pay again after a break (returned), pay more
+    (expansion), pay less (contraction) or stop paying (lost; both negative).
+
+    The five parts add up to the change in revenue; each amount is rounded on its own. A free
+    trial brings nothing, so its customer is new in the month of the first paid plan."""
+    steps = monthly_steps(t)
+    earlier = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.withColumn("before", F.coalesce(F.sum("revenue_step").over(earlier), F.lit(0)))
+    paid_before = F.coalesce(F.max(F.col("before") + F.col("revenue_step") > 0).over(earlier), F.lit(False))
+    step, before = F.col("revenue_step"), F.col("before")
+    kinds = {
+        "new_revenue": (before == 0) & ~F.col("paid_before"), "returned_revenue": (before == 0) & F.col("paid_before"),
+        "expansion_revenue": (before > 0) & (step > 0), "contraction_revenue": (step < 0) & (before + step > 0),
+        "lost_revenue": (before > 0) & (before + step == 0)}
+    months = steps.withColumn("paid_before", paid_before).groupBy("month").agg(
+        F.sum(step).alias("change"), *[F.sum(F.when(test, step).otherwise(0)).alias(name) for name, test in kinds.items()])
+    closing = F.sum("change").over(Window.orderBy("month"))  # one row for each month
+    columns = {"opening_revenue": closing - F.col("change"), **{name: F.col(name) for name in kinds}, "closing_revenue": closing}
+    return months.select("month", *[F.round(c / UNITS, 2).cast("decimal(18,2)").alias(name) for name, c in columns.items()])
+
+
+REVENUE_BRIDGE_SQL = "WITH " + _EVENTS_CTE + """,
+states AS (
+  SELECT m.month, c.customer_id,
+         CAST(COALESCE(CASE WHEN h.plan_id = 3 THEN h.price ELSE h.price * 12 END, 0) * 100 AS BIGINT) AS pays
+  FROM months m CROSS JOIN cohorts c LEFT JOIN held h ON h.month = m.month AND h.customer_id = c.customer_id),
+moves AS (
+  SELECT month, pays, COALESCE(LAG(pays) OVER w, 0) AS before, COALESCE(MAX(pays) OVER (
+           PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS most
+  FROM states WINDOW w AS (PARTITION BY customer_id ORDER BY month)),
+sums AS (
+  SELECT month, SUM(before) AS o, SUM(CASE WHEN most = 0 THEN pays ELSE 0 END) AS n,
+         SUM(CASE WHEN most > 0 AND before = 0 THEN pays ELSE 0 END) AS r,
+         SUM(CASE WHEN before > 0 AND pays > before THEN pays - before ELSE 0 END) AS e,
+         SUM(CASE WHEN pays > 0 AND pays < before THEN pays - before ELSE 0 END) AS c,
+         SUM(CASE WHEN pays = 0 THEN -before ELSE 0 END) AS l, SUM(pays) AS z
+  FROM moves GROUP BY month)
+SELECT month, """ + ", ".join(f"CAST(sign({c}) * ((abs({c}) + 6) // 12) / 100.0 AS DECIMAL(18,2))" for c in "onrecl" + "z") + """
+FROM sums"""
+
+
+def plan_survival(t: SubsTables, as_of: dt.date = AS_OF) -> DataFrame:
+    """For each plan, the share of customers still on it so many days after they took it, by the
+    Kaplan-Meier estimate: customers who are still on the plan on ``as_of`` count for as long as
+    they have been watched.
+
+    One row for each plan and number of days after which anyone left it: at_risk (customers who
+    stayed at least that long), left_plan and still_on_plan (a share). Taking the same plan again
+    continues it, and leaving for any other plan or churn ends it.
+    """
+    days = known_events(t).where(F.col("start_date") <= F.lit(as_of)) \
+        .groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
+    w = Window.partitionBy("customer_id").orderBy("start_date")
+    taken = days.withColumn("last_plan", F.lag("plan_id").over(w)).where("last_plan IS NULL OR last_plan <> plan_id")
+    stays = taken.withColumn("until", F.lead("start_date").over(w)).where(F.col("plan_id") != CHURN).groupBy(
+        "plan_id", F.datediff(F.coalesce("until", F.lit(as_of)), "start_date").alias("days")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count("until").alias("left_plan"))
+    # from here on, one row for each plan and number of days
+    by_days = Window.partitionBy("plan_id").orderBy("days")
+    longer = by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = stays.withColumn("at_risk", F.sum("customers").over(longer)).where("left_plan > 0")
+    stayed = 1 - F.col("left_plan") / F.col("at_risk")
+    return rows.select("plan_id", "days", "at_risk", "left_plan", F.product(stayed).over(by_days).alias("still_on_plan"))
+
+
+PLAN_SURVIVAL_SQL = "WITH " + _EVENTS_CTE + """,
+daily AS (SELECT customer_id, start_date, MAX(plan_id) AS plan_id FROM ev
+          WHERE start_date <= DATE '2020-12-31' GROUP BY customer_id, start_date),
+taken AS (SELECT * FROM daily QUALIFY plan_id IS DISTINCT FROM LAG(plan_id) OVER (PARTITION BY customer_id ORDER BY start_date)),
+stays AS (SELECT plan_id, start_date, LEAD(start_date) OVER (PARTITION BY customer_id ORDER BY start_date) AS until FROM taken),
+spans AS (SELECT plan_id, COALESCE(until, DATE '2020-12-31') - start_date AS days, until IS NOT NULL AS gone
+          FROM stays WHERE plan_id <> 4),
+risk AS (SELECT l.plan_id, l.days, l.n, (SELECT COUNT(*) FROM spans s WHERE s.plan_id = l.plan_id AND s.days >= l.days) AS at_risk
+         FROM (SELECT plan_id, days, COUNT(*) AS n FROM spans WHERE gone GROUP BY plan_id, days) l)
+SELECT plan_id, days, at_risk, n AS left_plan,
+       (SELECT product(1 - b.n / CAST(b.at_risk AS DOUBLE)) FROM risk b WHERE b.plan_id = a.plan_id AND b.days <= a.days)
+FROM risk a"""
+
+
+def subs_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_bridge(SubsTables.load(spark, tables_dir))
+
+
+def subs_plan_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan_survival(SubsTables.load(spark, tables_dir))
+
+
 def subs_monthly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_metrics(SubsTables.load(spark, tables_dir))
 

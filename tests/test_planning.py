@@ -12,6 +12,7 @@ from bizlens.plans import allocation, churn_risk, delivery, dispatch, loyalty, n
 CASES = [
     (offers.diner_join_effect, offers.JOIN_EFFECT_SQL),
     (offers.diner_bought_together, offers.BOUGHT_TOGETHER_SQL),
+    (offers.diner_customer_scores, offers.CUSTOMER_SCORES_SQL),
     (dispatch.pizza_order_audit, dispatch.ORDER_AUDIT_SQL),
     (dispatch.pizza_runners_needed, dispatch.RUNNERS_NEEDED_SQL),
     (node_load.bank_node_load, node_load.NODE_LOAD_SQL),
@@ -53,6 +54,14 @@ def test_join_effect_has_equal_days_on_both_sides(spark):
     assert spark_rows(offers.join_effect(diner(spark, []))) == []
 
 
+def test_equal_customers_get_equal_scores(spark):
+    sales = [(c, f"2021-01-0{day}", 1) for c, days in {"A": "1", "B": "1", "C": "12", "D": "123", "E": "1239"}.items() for day in days]
+    found = {r.customer_id: r[1:] for r in offers.customer_scores(diner(spark, sales)).collect()}
+    assert found["A"] == found["B"] == (dt.date(2021, 1, 1), 1, 12, 1, 1, 1)
+    assert found["E"] == (dt.date(2021, 1, 9), 4, 48, 5, 5, 5)
+    assert spark_rows(offers.customer_scores(diner(spark, []))) == []
+
+
 def pizza_tables(spark, lines=(), deliveries=(), ratings=()):
     def at(text):
         return dt.datetime.fromisoformat(text)

@@ -12,6 +12,8 @@ CASES = [
     (R.subs_retention_cohorts, R.RETENTION_COHORTS_SQL),
     (R.subs_journey_paths, R.JOURNEY_PATHS_SQL),
     (R.subs_cohort_revenue, R.COHORT_REVENUE_SQL),
+    (R.subs_revenue_bridge, R.REVENUE_BRIDGE_SQL),
+    (R.subs_plan_survival, R.PLAN_SURVIVAL_SQL),
 ]
 
 
@@ -48,6 +50,26 @@ def test_a_customer_who_returns_counts_again(small):
         (feb, feb, 1, 1, 100.0), (feb, may, 1, 1, 100.0), (may, may, 1, 0, 0.0)]
 
 
+def test_revenue_moves_from_opening_to_closing(small):
+    def row(month, *amounts):
+        return (dt.date(2020, month, 1), *(Decimal(a) for a in amounts))
+
+    # opening, new, returned, expansion, contraction, lost, closing
+    assert sorted(spark_rows(R.revenue_bridge(small))) == [
+        row(1, "0", "9.50", "0", "0", "0", "0", "9.50"), row(2, "9.50", "21.50", "0", "0", "0", "-9.50", "21.50"),
+        row(5, "21.50", "0", "17.50", "0", "0", "0", "39.00")]
+
+
+def test_customers_still_on_a_plan_count_while_watched(spark, small):
+    def d(day):
+        return dt.date(2020, 1, day)
+
+    # on plan 1: left after 2 and 4 days, watched for 3 days and for 9 (taken twice)
+    events = [(1, 1, d(1)), (1, 4, d(3)), (2, 1, d(1)), (2, 2, d(5)), (3, 1, d(7)), (4, 1, d(1)), (4, 1, d(4)), (5, 1, d(20))]
+    t = SubsTables(spark.createDataFrame(events, "customer_id bigint, plan_id int, start_date date"), small.plans)
+    assert sorted(spark_rows(R.plan_survival(t, as_of=d(10)))) == [(1, 2, 4, 1, 0.75), (1, 4, 2, 1, 0.375)]
+
+
 def test_routes_keep_order_and_drop_repeats(small):
     assert sorted(spark_rows(R.journey_paths(small))) == [
         ("churn", 1), ("trial > premium", 1), ("trial > starter > churn > annual", 1)]
@@ -55,7 +77,7 @@ def test_routes_keep_order_and_drop_repeats(small):
 
 def test_no_events_give_no_rows(small):
     none = SubsTables(small.subscriptions.where("false"), small.plans)
-    for report in (R.monthly_metrics, R.retention_cohorts, R.journey_paths, R.cohort_revenue):
+    for report in (R.monthly_metrics, R.retention_cohorts, R.journey_paths, R.cohort_revenue, R.revenue_bridge, R.plan_survival):
         assert spark_rows(report(none)) == []
 
 
@@ -65,6 +87,8 @@ def test_reports_agree_with_each_other(spark, folder):
     metrics = {r.month: r for r in R.monthly_metrics(t).collect()}
     retained = R.retention_cohorts(t).groupBy("month").sum("retained_customers").collect()
     assert {m: r.active_customers for m, r in metrics.items()} == dict(map(tuple, retained))
+    bridge = {r.month: r.closing_revenue for r in R.revenue_bridge(t).collect()}
+    assert bridge == {m: r.recurring_revenue for m, r in metrics.items()}
     customers = t.subscriptions.join(t.plans, "plan_id").select("customer_id").distinct().count()
     assert sum(r.new_customers for r in metrics.values()) == customers
     assert R.journey_paths(t).agg({"customers": "sum"}).first()[0] == customers
