@@ -1,8 +1,8 @@
 """Benchmark decontamination: documents that contain an item of a benchmark.
 
 A document is compared with an item window by window, each as long as the item; a document
-shorter than the item is a single window. A window matches when its words' shingles reach a weighted Jaccard similarity (repeated shingles
-count as often as they occur).
+shorter than the item is a single window. A window matches when its words' shingles reach a
+weighted Jaccard similarity (repeated shingles count as often as they occur).
 
 1. A filter of fixed size holds, for each hashed shingle of the benchmark, the lengths of the
    items that have it. Windows in which too few shingles belong to an item of their length

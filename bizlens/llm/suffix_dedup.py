@@ -5,10 +5,11 @@ corpus, in the same document or another. Matches never cross documents, and stri
 judged on the input.
 
 No suffix array is built: indexing every suffix would take many times the space of the
-text. The index holds hashes that begin at a sample of the suffixes: of the suffixes that start inside a ``width``-byte string, the one whose
-first ``ANCHOR`` bytes have the smallest hash. The choice depends on the string alone, so
-equal strings sample the same suffix wherever they occur. Consecutive strings share their
-sampled suffix, which leaves about one entry for every 80 bytes.
+text. The index holds hashes that begin at a sample of the suffixes: of the suffixes that
+start inside a ``width``-byte string, the one whose first ``ANCHOR`` bytes have the smallest
+hash. The choice depends on the string alone, so equal strings sample the same suffix
+wherever they occur. Consecutive strings share their sampled suffix, which leaves about one
+entry for every 80 bytes.
 
 Each bucket of documents sends its sorted sample to the owners of the key space. An owner
 keeps a family of sorted levels: a new sample is merged with levels of its own size or
