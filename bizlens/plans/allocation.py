@@ -6,10 +6,11 @@ subtract; types are compared trimmed and lower-cased; a NULL amount changes noth
 
 Scale notes. One customer may hold a large share of all transactions, so nothing here
 runs a window over a customer's raw rows. Transactions are first aggregated to a daily
-net per (customer, day) with map-side combining, which bounds every customer by the
-calendar; running balances, month grids and interest all work on those daily rows, and
-per-transaction output is joined back on (customer, day), which spreads the hot
-customer over its days (adaptive execution splits any remaining skewed partition).
+net per (customer, day), which bounds every customer by the calendar, in as many partitions
+as the size of the table asks for, so that a task's memory does not grow with it; running
+balances, month grids and interest all work on those daily rows, and per-transaction output
+is joined back on (customer, day), which spreads the hot customer over its days (adaptive
+execution splits any remaining skewed partition).
 Balances are piecewise constant between transaction days, so daily interest is summed
 per segment and month instead of per calendar day. Only compounding, where each balance
 depends on the one before, leaves Spark's expressions: Spark groups each customer's
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ YEAR_END = dt.date(2020, 12, 31)
 ANNUAL_RATE = 0.06
 PERCENTILES = (0.5, 0.8, 0.95)
 APPROX_ACCURACY = 10_000
+TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,19 @@ class BankTables:
         return cls(read_table(spark, tables_dir, "customer_nodes"),
                    read_table(spark, tables_dir, "customer_transactions"))
 
+    @cached_property
+    def num_txns(self) -> int:
+        return self.txns.count()
+
+
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt out by its keys. From ``rows``, the size of the table that it comes from,
+    follow so many partitions that each task has about ``TASK_ROWS`` rows to sort or group,
+    however large the table is. A small table gets the session's number of partitions."""
+    parts = -(-rows // TASK_ROWS)
+    small = parts <= df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(*keys) if small else df.repartition(parts, *keys)
+
 
 # ---------------------------------------------------------------- node allocation
 
@@ -195,15 +211,22 @@ def typed_txns(t: BankTables) -> DataFrame:
 
 def daily_net(t: BankTables) -> DataFrame:
     """Signed total per (customer, day): at most one row per customer and day."""
-    return typed_txns(t).groupBy("customer_id", "txn_date") \
+    txns = typed_txns(t).select("customer_id", "txn_date", "signed_amount")
+    return dealt(txns, t.num_txns, "customer_id", "txn_date").groupBy("customer_id", "txn_date") \
         .agg(F.sum("signed_amount").alias("net"))
 
 
+def customer_nets(t: BankTables) -> DataFrame:
+    """The daily nets with all days of a customer in one partition, so that windows and sums
+    by customer need no further shuffle."""
+    return dealt(daily_net(t), t.num_txns, "customer_id")
+
+
 def daily_balances(t: BankTables) -> DataFrame:
     """End-of-day balance on each day a customer has a transaction."""
     w = (Window.partitionBy("customer_id").orderBy("txn_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily_net(t).withColumn("balance", F.sum("net").over(w).cast("bigint"))
+    return customer_nets(t).withColumn("balance", F.sum("net").over(w).cast("bigint"))
 
 
 def report_months(t: BankTables, year: int = YEAR) -> DataFrame:
@@ -583,7 +606,7 @@ def daily_interest_compound(t: BankTables, annual_rate: float = ANNUAL_RATE,
     recurrence. Spark groups each customer's daily nets into one row (bounded by the
     calendar), an Arrow-batched numpy step follows a whole batch of customers from
     transaction to transaction, and Spark adds up the batches' monthly sums."""
-    per_customer = daily_net(t).groupBy("customer_id").agg(F.sort_array(F.collect_list(
+    per_customer = customer_nets(t).groupBy("customer_id").agg(F.sort_array(F.collect_list(
         F.struct(epoch_day(F.col("txn_date")).alias("day"), F.col("net").cast("double").alias("net")))).alias("nets"))
     end_day = (year_end - dt.date(1970, 1, 1)).days
     partial = per_customer.select("nets").mapInArrow(

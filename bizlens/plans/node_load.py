@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.plans.allocation import TXNS_CTE, YEAR, BankTables, daily_balances, report_months
+from bizlens.plans.allocation import TXNS_CTE, YEAR, BankTables, daily_balances, dealt, report_months
 
 NODE = ["region_id", "node_id"]
 
 
-def _by_month(spans: DataFrame, months: DataFrame, year: int) -> DataFrame:
-    """Spans of days (``first`` to ``last``) cut at the months of the year that are reported."""
+def _by_month(spans: DataFrame, reported: Column, year: int) -> DataFrame:
+    """Spans of days (``first`` to ``last``) cut at the months of the year that are reported.
+    The months are one value, so no rows are shuffled by month, of which there are few."""
     first = F.greatest("first", F.lit(dt.date(year, 1, 1)))
     last = F.least("last", F.lit(dt.date(year, 12, 31)))
     cut = spans.withColumn("first", first).withColumn("last", last).where("first <= last").withColumn(
         "month", F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))))
-    return cut.join(months, "month", "left_semi").withColumn("first", F.greatest("first", "month")) \
+    return cut.where(F.array_contains(reported, F.col("month"))).withColumn("first", F.greatest("first", "month")) \
         .withColumn("last", F.least("last", F.last_day("month")))
 
 
@@ -31,10 +32,12 @@ def node_load(t: BankTables, year: int = YEAR) -> DataFrame:
     meet month by month. No row is made for a day: a balance held on a node adds to its load
     when it begins and is taken off when it ends, and running sums over these steps give the load.
     """
-    months = report_months(t, year)
+    reported = report_months(t, year).agg(F.collect_set("month")).scalar()  # twelve at most
+    rows = max(t.num_txns, t.nodes.count())
     # repeated stays, and all but the longest of those that start together, go before the window
     stays = _by_month(t.nodes.select("customer_id", *NODE, F.col("start_date").alias("first"), F.col("end_date").alias("last"))
-                      .where("first <= last"), months, year) \
+                      .where("first <= last"), reported, year)
+    stays = dealt(stays, rows, "customer_id", "month") \
         .groupBy("customer_id", "month", *NODE, "first").agg(F.max("last").alias("last"))
     earlier = Window.partitionBy("customer_id", "month", *NODE).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     stays = stays.withColumn("first", F.greatest("first", F.date_add(F.max("last").over(earlier), 1))).where("first <= last")
@@ -43,16 +46,15 @@ def node_load(t: BankTables, year: int = YEAR) -> DataFrame:
     held = daily_balances(t).select(
         "customer_id", F.col("balance").alias("data"), F.col("txn_date").alias("first"),
         F.coalesce(F.date_sub(following, 1), F.lit(dt.date(year, 12, 31))).alias("last")).where("data > 0")
-    held = _by_month(held, months, year).select(
+    held = _by_month(held, reported, year).select(
         "customer_id", "month", "data", F.col("first").alias("since"), F.col("last").alias("until"))
 
-    both = stays.join(held, ["customer_id", "month"]).where("since <= last AND first <= until")
+    both = stays.join(dealt(held, rows, "customer_id", "month"), ["customer_id", "month"]).where("since <= last AND first <= until")
     steps = both.select(*NODE, "month", F.explode(F.array(
         F.struct(F.greatest("first", "since").alias("day"), F.col("data").alias("step")),
         F.struct(F.date_add(F.least("last", "until"), 1).alias("day"), (-F.col("data")).alias("step")))).alias("at")) \
         .select(*NODE, "month", "at.day", "at.step").where("day <= last_day(month)")
     # every node starts each month from zero, also one that holds nothing
-    reported = months.agg(F.collect_set("month")).scalar()  # twelve at most
     zero = t.nodes.select(*NODE).distinct().select(*NODE, F.explode(reported).alias("month")) \
         .select(*NODE, "month", F.col("month").alias("day"), F.lit(0).alias("step"))
     days = steps.unionByName(zero).groupBy(*NODE, "month", "day").agg(F.sum("step").alias("step"))

@@ -1,6 +1,7 @@
 """Offers, order audit, runners needed, node load and churn risk."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -119,6 +120,24 @@ def test_load_moves_with_the_customer(spark):
         (2, 7, jan, 0, jan), (2, 7, mar, 0, mar)]
 
 
+def test_load_of_a_large_table_is_worked_out_in_many_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(allocation, "TASK_ROWS", 10, raising=False)
+    day = dt.date(2020, 1, 1)
+    t = allocation.BankTables(
+        spark.createDataFrame([(c, 1, c % 2, day, dt.date(9999, 12, 31)) for c in range(50)],
+                              "customer_id long, region_id int, node_id int, start_date date, end_date date"),
+        spark.createDataFrame([(c, day + dt.timedelta(k), "deposit", 1) for c in range(50) for k in range(4)],
+                              "customer_id long, txn_date date, txn_type string, txn_amount long"))
+    load = node_load.node_load(t)
+    load.explain()
+    plan = capsys.readouterr().out.partition("Subqueries")[0]
+    # a month alone is no key to deal rows by: there are twelve at most
+    assert not re.search(r"hashpartitioning\(month#\d+, \d+\)", plan)
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, month#\d+, 20\)", plan)
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, 20\)", plan)
+    assert sorted(spark_rows(load)) == [(1, n, day, 100, dt.date(2020, 1, 4)) for n in (0, 1)]
+
+
 def plain_churn_risk(rows, plans, as_of, horizon):
     """The same model from plain loops and full matrices."""
     histories = defaultdict(set)
