@@ -346,22 +346,18 @@ def _in_report_months(df: DataFrame, t: BankTables) -> DataFrame:
 def month_grid(t: BankTables) -> DataFrame:
     """Per customer, every calendar month from their first transaction month to the
     table's last report month, with the closing balance at each month end (months
-    without transactions carry the balance over). Bounded by months per customer."""
-    monthly = typed_txns(t).groupBy("customer_id",
-                                    F.trunc("txn_date", "month").alias("month")) \
-        .agg(F.sum("signed_amount").alias("net"))
-    first = monthly.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+    without transactions carry the balance over: each row of a month with transactions is
+    repeated until the next). Bounded by months per customer."""
+    monthly = customer_nets(t).where("txn_date IS NOT NULL") \
+        .groupBy("customer_id", F.trunc("txn_date", "month").alias("since")).agg(F.sum("net").alias("net"))
     # Customers who start after the last report month have no months.
     last = _last_report_month(t)
-    grid = first.select("customer_id", F.explode(F.sequence(
-        F.col("first_month"), F.greatest(F.col("first_month"), last),
-        F.expr("INTERVAL 1 MONTH"))).alias("month")).where(F.col("month") <= last)
-    w = (Window.partitionBy("customer_id").orderBy("month")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (grid.join(monthly, ["customer_id", "month"], "left")
-            .withColumn("closing_balance",
-                        F.sum(F.coalesce(F.col("net"), F.lit(0))).over(w).cast("bigint"))
-            .drop("net"))
+    w = Window.partitionBy("customer_id").orderBy("since")
+    held = monthly.select(
+        "customer_id", "since", F.add_months(F.lead("since").over(w), -1).alias("until"),
+        F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint").alias("closing_balance"))
+    return held.where(F.col("since") <= last).select("customer_id", F.explode(F.sequence(
+        F.col("since"), F.least(F.col("until"), last), F.expr("INTERVAL 1 MONTH"))).alias("month"), "closing_balance")
 
 
 def closing_balance(t: BankTables) -> DataFrame:
@@ -444,15 +440,16 @@ def allocation_avg_30d(t: BankTables, window_days: int = 30) -> DataFrame:
         "customer_id", F.add_months("month", 1).alias("month"),
         (F.col("closing_balance") * F.lit(window_days)).alias("part"))
     month_of_day = F.trunc("txn_date", "month")
-    recent = daily_net(t).select(
+    recent = customer_nets(t).select(
         "customer_id", "txn_date", "net",
         F.explode(F.array(F.add_months(month_of_day, 1), F.add_months(month_of_day, 2)))
         .alias("month"))
     gap = F.datediff(F.col("month"), F.col("txn_date"))
     recent = recent.where(gap < window_days).select(
-        "customer_id", "month", (-F.col("net") * (F.lit(window_days) - gap)).alias("part"))
-    per = (_in_report_months(carried.unionByName(recent), t)
-           .groupBy("month", "customer_id").agg(F.sum("part").alias("s")))
+        "customer_id", "month", (-F.col("net") * (F.lit(window_days) - gap)).alias("part")) \
+        .groupBy("customer_id", "month").agg(F.sum("part").alias("part"))
+    parts = dealt(_in_report_months(carried.unionByName(recent), t), t.num_txns, "customer_id")
+    per = parts.groupBy("month", "customer_id").agg(F.sum("part").alias("s"))
     contrib = per.select("month", F.greatest(F.col("s") / F.lit(float(window_days)),
                                              F.lit(0.0)).alias("c"))
     per_month = contrib.groupBy("month").agg(F.sum("c").alias("data_required"))

@@ -107,3 +107,16 @@ def test_approx_percentiles_within_rank_error(spark):
             low = sum(1 for x in values if x < v) / len(values)
             high = sum(1 for x in values if x <= v) / len(values)
             assert low - 0.01 <= p <= high + 0.01
+
+
+def test_months_of_a_large_table_are_worked_out_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(B, "TASK_ROWS", 10, raising=False)
+    days = [dt.date(2020, 1, 17), dt.date(2020, 1, 31), dt.date(2020, 4, 1), dt.date(2020, 5, 2)]
+    t = B.BankTables(None, spark.createDataFrame([(c, day, "deposit", 30) for c in range(50) for day in days],
+                                                 "customer_id long, txn_date date, txn_type string, txn_amount long"))
+    grid = B.month_grid(t)
+    assert grid.rdd.getNumPartitions() == 20
+    assert {(r.month.month, r.closing_balance) for r in grid.collect()} == {(1, 60), (2, 60), (3, 60), (4, 90), (5, 120)}
+    # February and March have no transactions; 30 days of 60 come before April, 30 of 90 before May
+    found = {r.month.month: r.data_required for r in B.allocation_avg_30d(t).collect()}
+    assert found == {1: 0, 4: pytest.approx(50 * 60), 5: pytest.approx(50 * 90)}
